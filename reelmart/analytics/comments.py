@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.functions.dates import midnight_of, whole_periods
+from reelmart.functions.dates import midnight_of, seconds_between
 from reelmart.functions.sentiment import (
     DEFAULT_LEXICON,
     NEGATIVE,
@@ -79,13 +79,12 @@ def comment_coverage(stats: DataFrame, raw_comments: DataFrame) -> DataFrame:
 def comment_response_curve(stats: DataFrame, comments: DataFrame) -> DataFrame:
     """How soon after publishing each video draws its comments, with exact percentiles."""
     delay, rows = F.col("delay"), F.col("rows")
-    micros = F.timestamp_diff("MICROSECOND", F.col("video_published_at"), F.col("published_at"))
     delays = (
         comments.join(stats.select("video_id", "video_published_at"), "video_id")
-        .select("video_id", micros.alias("micros"))
-        .dropna()
-        .groupBy("video_id", whole_periods(F.col("micros"), 1).alias("delay"))
-        .agg(F.count("*").alias("rows"))
+        .withColumn("delay", seconds_between("video_published_at", "published_at"))
+        .groupBy("video_id", "delay")
+        .agg(F.count(delay).alias("rows"))
+        .where(rows > 0)
     )
     percentiles = [
         F.min(F.when(100 * F.col("rows_so_far") >= pct * F.col("rows_in_all"), delay)).alias(name)

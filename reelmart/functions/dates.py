@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from reelmart.functions.columns import ColumnOrName, as_column
 
 RUN_STAMP_FORMAT = "%Y%m%d_%H%M%S"
-MICROS_PER_SECOND = 1_000_000
 
 
 def utc_wall_time(moment: datetime) -> datetime:
@@ -46,15 +45,17 @@ def weekday_from_sunday(time: ColumnOrName) -> Column:
     return F.dayofweek(date_of(time)) - 1
 
 
-def epoch_micros(time: ColumnOrName) -> Column:
-    """Microseconds since the start of 1970."""
-    return F.timestamp_diff("MICROSECOND", time_literal(datetime(1970, 1, 1)), as_column(time))
+def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """The seconds from one time to another, rounded down.
 
+    Spark's `timestamp_diff` would follow the clock changes of the session's zone.
+    """
+    return F.floor((as_column(end) - as_column(start)).cast("decimal(18,6)")).cast("long")
 
-def whole_periods(micros: Column, seconds: int) -> Column:
-    """A span in microseconds as a number of periods of so many seconds, rounded down exactly."""
-    period = F.lit(seconds * MICROS_PER_SECOND)
-    return F.call_function("div", micros - F.pmod(micros, period), period)
+
+def period_number(time: ColumnOrName, seconds: int) -> Column:
+    """Which period of so many seconds a time falls in, counted from the start of 1970."""
+    return F.floor(seconds_between(time_literal(datetime(1970, 1, 1)), time) / seconds)
 
 
 def run_stamp(run_time: datetime) -> str:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.columns import ColumnOrName
+from reelmart.functions.dates import seconds_between
 from reelmart.functions.sentiment import NEGATIVE, POSITIVE
 from reelmart.learning.models import fit_classifier, published_before
 
@@ -26,7 +27,7 @@ def examples(comments: DataFrame, stats: DataFrame, cutoff: datetime) -> DataFra
         F.col("view_count").alias("video_views"),
         F.col("like_count").alias("video_likes"),
     )
-    delay = F.timestamp_diff("MINUTE", F.col("video_published_at"), F.col("published_at"))
+    minutes = seconds_between("video_published_at", "published_at") / 60
     features = {
         "length": _log("comment_length"),
         "emojis": _log("emoji_count"),
@@ -34,9 +35,9 @@ def examples(comments: DataFrame, stats: DataFrame, cutoff: datetime) -> DataFra
         "numbers": _log("number_count"),
         "positive": F.col("sentiment") == POSITIVE,
         "negative": F.col("sentiment") == NEGATIVE,
-        "delay": _log(delay),
-        "delay_unknown": delay.isNull(),
-        "first_day": (delay < 24 * 60).eqNullSafe(True),
+        "delay": _log(minutes),
+        "delay_unknown": minutes.isNull(),
+        "first_day": (minutes < 24 * 60).eqNullSafe(True),
         "views": _log("video_views"),
         "views_unknown": F.isnull("video_views"),
         "video_likes": _log("video_likes"),

@@ -39,7 +39,15 @@ def fit(profiles: DataFrame, segments: int = SEGMENTS) -> PipelineModel:
     """Fit the scaling and the k-means centres to commenter profiles."""
     stages = [
         StandardScaler(inputCol="point", outputCol="features", withMean=True),
-        KMeans(k=segments, maxIter=MAX_ITERATIONS, tol=TOLERANCE, seed=0, predictionCol="segment"),
+        # The block solver fails if there are fewer distinct points than segments.
+        KMeans(
+            k=segments,
+            solver="row",
+            maxIter=MAX_ITERATIONS,
+            tol=TOLERANCE,
+            seed=0,
+            predictionCol="segment",
+        ),
     ]
     return Pipeline(stages=stages).fit(_with_points(profiles))
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.analytics import audience, channels, comments, growth, playlists, sketches
+from reelmart.layers.comment_marts import TOP_AUTHORS
 from reelmart.layers.silver import with_channel
 from reelmart.plans.dataset import Dataset
 from reelmart.sources.inputs import read_input
@@ -35,10 +36,12 @@ def channel_sentiment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return channels.channel_sentiment_trend(data.channel_videos, data.comments)
 
 
-def channel_top_commenters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each channel's own hundred most active commenters."""
+def channel_top_commenters(
+    spark: SparkSession, data_dir: str, limit: int = TOP_AUTHORS
+) -> DataFrame:
+    """Each channel's own most active commenters."""
     data = Dataset(spark, data_dir)
-    return audience.channel_top_commenters(data.channel_videos, data.comments)
+    return audience.channel_top_commenters(data.channel_videos, data.comments, limit=limit)
 
 
 def channel_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,3 +63,12 @@ class Versions:
     def _numbers(self) -> list[int]:
         matches = map(VERSION_NAME.fullmatch, self._files.names_in(self.path))
         return [int(match[1]) for match in matches if match]
+
+
+def superseded_under(spark: SparkSession, path: str) -> list[str]:
+    """The superseded version folders of everything that is kept below a path."""
+    versions, files = Versions(spark, path), Files(spark, path)
+    if versions.current():
+        return versions.superseded()
+    entries = (f"{path}/{name}" for name in sorted(files.names_in(path)))
+    return [old for entry in entries if files.is_folder(entry) for old in superseded_under(spark, entry)]

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from reelmart.functions.dates import epoch_micros, whole_periods
+from reelmart.functions.dates import period_number
 from reelmart.layers.bronze import with_comment_times
 from reelmart.layers.silver import authored, dated, valid_comments
 from reelmart.operators.lineage import materialize_with_totals
@@ -82,7 +82,7 @@ class CommenterSessions(Stream):
 
 
 def _slot(time: str) -> Column:
-    return whole_periods(epoch_micros(time), MAX_SILENCE_SECONDS)
+    return period_number(time, MAX_SILENCE_SECONDS)
 
 
 def _chain(spans: DataFrame) -> DataFrame:
