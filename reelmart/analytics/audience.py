@@ -12,8 +12,8 @@ from reelmart.layers.comment_marts import AUTHOR, MIN_AUTHOR_COMMENTS, TOP_AUTHO
 from reelmart.layers.silver import authored, dated
 from reelmart.operators.communities import find_communities, links_by_common_visitors
 from reelmart.operators.graphs import apply_labels
+from reelmart.operators.joins import lookup
 from reelmart.operators.lineage import materialize
-from reelmart.operators.merging import lookup, union_all
 from reelmart.operators.pagerank import pagerank
 from reelmart.operators.ranking import top_per_group
 from reelmart.operators.similarity import similar_sets
@@ -30,44 +30,34 @@ def channel_top_commenters(
 ) -> DataFrame:
     """Each channel's authors with the most distinct comments on its videos.
 
-    Distinct comments add up over videos, except for an id that turns up under several videos.
-    Such strays keep their id and are counted per channel. An author who reaches a channel only
-    through pooled videos can be in its chart only if they are in that of its lineup.
+    An author who reaches a channel only through pooled videos can be in its chart only if they
+    are in that of its lineup, so no others of them are brought to the channel.
     """
-    is_stray = F.count("*").over(Window.partitionBy("comment_id", *AUTHOR)) > 1
-    activity = materialize(
-        comments.groupBy("video_id", *AUTHOR, "comment_id")
-        .agg(F.max("published_at").alias("last_comment_at"))
-        .withColumn("stray_id", F.when(is_stray, F.col("comment_id")))
-        .groupBy("video_id", *AUTHOR, "stray_id")
-        .agg(
-            F.count_if(F.isnull("stray_id")).alias("total_comments"),
-            F.max("last_comment_at").alias("last_comment_at"),
+
+    def activity(rows: DataFrame, key: list[str], comment_id: Column) -> DataFrame:
+        return rows.groupBy(*key, *AUTHOR).agg(
+            F.count_distinct(comment_id).alias("total_comments"),
+            F.count_distinct("video_id").alias("videos_commented"),
+            F.max("published_at").alias("last_comment_at"),
         )
-    )
-    per_video = _add_up([activity], "video_id").withColumn("videos_commented", F.lit(1))
-    lineups = Lineups(channel_videos, per_video)
-    channels = materialize(lineups.of_channels())
-    pooled = materialize(_add_up([lineups.pooled_rows()], "lineup"))
 
+    def with_pool(name: str) -> Column:
+        return (F.col(name) + F.zeroifnull(f"pool.{name}")).alias(name)
+
+    lineups, comment_id = Lineups(channel_videos, comments), F.col("comment_id")
+    pooled = activity(lineups.pooled_rows, ["lineup"], comment_id)
     pooled_leaders = top_per_group(pooled, ["lineup"], author_order(), limit, "place")
-    strays = (
-        activity.where(F.col("stray_id").isNotNull())
-        .join(channel_videos, "video_id")
-        .groupBy("channel_id", *AUTHOR)
-        .agg(F.count_distinct("stray_id").alias("total_comments"))
+    contenders = lineups.direct_rows([*AUTHOR, "comment_id"]).unionByName(
+        lineups.channels.join(pooled_leaders.select("lineup", *AUTHOR), "lineup"),
+        allowMissingColumns=True,
     )
-    invited = channels.join(pooled_leaders, "lineup").select("channel_id", *AUTHOR)
-    contenders = _add_up([lineups.direct_rows(), strays, invited], "channel_id")
-
-    through_pool = pooled.select("lineup", *AUTHOR, F.struct(*pooled.columns).alias("pool"))
-    totals = lookup(
-        lookup(contenders, channels, ["channel_id"], "left"), through_pool, ["lineup", *AUTHOR], "left"
-    ).select(
+    direct = activity(contenders, ["channel_id", "lineup"], F.when(~F.col("pooled_too"), comment_id))
+    pools = pooled.select("lineup", *AUTHOR, F.struct(*pooled.columns).alias("pool"))
+    totals = lookup(direct, pools, ["lineup", *AUTHOR], "left").select(
         "channel_id",
         *AUTHOR,
-        (F.col("total_comments") + F.zeroifnull("pool.total_comments")).alias("total_comments"),
-        (F.col("videos_commented") + F.zeroifnull("pool.videos_commented")).alias("videos_commented"),
+        with_pool("total_comments"),
+        with_pool("videos_commented"),
         F.greatest("last_comment_at", "pool.last_comment_at").alias("last_comment_at"),
     )
     regulars = totals.where(F.col("total_comments") >= min_comments)
@@ -87,16 +77,14 @@ def channel_audience_overlap(
     """
     author = "author_channel_id"
     lineups = Lineups(channel_videos, authored(comments).select("video_id", author).distinct())
-    channels = materialize(lineups.of_channels())
-    pooled = lineups.pooled_rows().select("lineup", author).distinct()
-    direct = lineups.direct_rows().select("channel_id", author).distinct()
-    rest = direct.join(channels, "channel_id", "left").join(pooled, ["lineup", author], "left_anti")
+    pooled = lineups.pooled_rows.select("lineup", author).distinct()
+    rest = lineups.direct_rows([author]).where("NOT pooled_too").select("channel_id", author).distinct()
 
     def part(kind: str) -> Column:
         return F.concat_ws(" ", F.lit(kind), kind).alias("part")
 
     members = pooled.select(part("lineup"), author).union(rest.select(part("channel_id"), author))
-    parts = channels.select("channel_id", part("lineup")).union(
+    parts = lineups.channels.select("channel_id", part("lineup")).union(
         channel_videos.select("channel_id", part("channel_id")).distinct()
     )
     pairs = similar_sets(members, min_shared, min_jaccard, parts)
@@ -178,22 +166,3 @@ def mention_influence(comments: DataFrame) -> DataFrame:
     )
     scores = pagerank(nodes, mentions, INFLUENCE_ITERATIONS, INFLUENCE_DAMPING)
     return scores.toDF("handle", "mentioned_by", "mentions", "influence")
-
-
-def _add_up(tables: list[DataFrame], key: str) -> DataFrame:
-    """Total the activity per key and author. A table may lack any of the three measures."""
-    blanks = {"total_comments": F.lit(0), "videos_commented": F.lit(0), "last_comment_at": F.lit(None)}
-
-    def measures(rows: DataFrame) -> DataFrame:
-        absent = {name: blank for name, blank in blanks.items() if name not in rows.columns}
-        return rows.withColumns(absent).select(key, *AUTHOR, *blanks)
-
-    return (
-        union_all(map(measures, tables))
-        .groupBy(key, *AUTHOR)
-        .agg(
-            F.sum("total_comments").alias("total_comments"),
-            F.sum("videos_commented").alias("videos_commented"),
-            F.max("last_comment_at").alias("last_comment_at"),
-        )
-    )

@@ -9,7 +9,8 @@ from reelmart.functions.metrics import ratio
 from reelmart.functions.videos import video_type
 from reelmart.layers.silver import dated
 from reelmart.layers.video_marts import video_means
-from reelmart.operators.merging import lookup
+from reelmart.operators.joins import BLOCK_ROWS, join_in_blocks, lookup
+from reelmart.operators.lineage import materialize
 from reelmart.operators.ranking import RANKING, of_ranking, running_totals, stack_rankings
 
 TREND_DAYS = 7
@@ -100,8 +101,15 @@ def content_rollup(channel_videos: DataFrame, stats: DataFrame) -> DataFrame:
 def channel_sentiment_trend(channel_videos: DataFrame, comments: DataFrame) -> DataFrame:
     """Each channel's daily comments and its net sentiment over the last seven calendar days."""
     days = dated(comments).withColumn("comment_date", date_of("published_at"))
+    widely_listed = materialize(
+        channel_videos.groupBy("video_id").count().where(F.col("count") > BLOCK_ROWS)
+    )
+    video_days, listings = (
+        rows.join(widely_listed, "video_id", "left")
+        for rows in (count_comments(days, "video_id", "comment_date"), channel_videos)
+    )
     daily = (
-        channel_videos.join(count_comments(days, "video_id", "comment_date"), "video_id")
+        join_in_blocks(video_days, listings, "video_id", "count")
         .groupBy("channel_id", "comment_date")
         .agg(*[F.sum(name).alias(name) for name in COMMENT_COUNTS])
     )

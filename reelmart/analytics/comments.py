@@ -13,6 +13,7 @@ from reelmart.functions.sentiment import (
 )
 from reelmart.functions.text import has_text
 from reelmart.layers.silver import dated, valid_comments
+from reelmart.operators.joins import lookup
 from reelmart.operators.lineage import materialize
 from reelmart.operators.ranking import running_totals
 
@@ -80,7 +81,7 @@ def comment_response_curve(stats: DataFrame, comments: DataFrame) -> DataFrame:
     """How soon after publishing each video draws its comments, with exact percentiles."""
     delay, rows = F.col("delay"), F.col("rows")
     delays = (
-        comments.join(stats.select("video_id", "video_published_at"), "video_id")
+        lookup(comments, stats.select("video_id", "video_published_at"), ["video_id"])
         .withColumn("delay", seconds_between("video_published_at", "published_at"))
         .groupBy("video_id", "delay")
         .agg(F.count(delay).alias("rows"))

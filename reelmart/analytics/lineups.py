@@ -7,60 +7,68 @@ once for all channels that have it. All other videos are joined in the ordinary
 choice of pooled videos never affects a result.
 """
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.operators.lineage import materialize, materialize_with_totals
+from reelmart.operators.joins import lookup
+from reelmart.operators.lineage import materialize
 
 # One bit of a 64-bit integer each.
 MAX_POOLED_VIDEOS = 62
-# A video is pooled if it alone would add this share to the rows going into the join.
-POOLING_SHARE = 0.05
+# A video that adds fewer rows than this to a plain join is not worth pooling.
+MIN_ADDED_ROWS = 100_000
 
 
 class Lineups:
-    """Rows about videos, and the two ways by which they reach channels."""
-
-    def __init__(self, channel_videos: DataFrame, video_rows: DataFrame):
-        self.rows, totals = materialize_with_totals(video_rows, rows=F.count("*"))
-        self._listings = materialize(channel_videos)
-        bits = materialize(self._choose_pooled(POOLING_SHARE * totals["rows"]))
-        self._bits = F.broadcast(bits)
-
-    def of_channels(self) -> DataFrame:
-        """The `lineup` of each channel that lists a pooled video."""
-        pooled = self._listings.join(self._bits, "video_id")
-        return pooled.groupBy("channel_id").agg(F.bit_or("bit").alias("lineup"))
-
-    def pooled_rows(self) -> DataFrame:
-        """The rows of pooled videos, once per distinct `lineup` that has the video."""
-        positions = F.explode(F.sequence(F.lit(0), F.lit(MAX_POOLED_VIDEOS - 1)))
-        lineup_videos = (
-            self.of_channels()
-            .select("lineup")
-            .distinct()
-            .withColumn("position", positions)
-            .join(self._bits, "position")
-            .where(F.col("lineup").bitwiseAND(F.col("bit")) != 0)
-            .select("lineup", "video_id")
-        )
-        return self.rows.join(materialize(lineup_videos), "video_id")
-
-    def direct_rows(self) -> DataFrame:
-        """The rows of all other videos, once per `channel_id` that lists the video."""
-        return self.rows.join(self._listings.join(self._bits, "video_id", "left_anti"), "video_id")
-
-    def _choose_pooled(self, min_added_rows: float) -> DataFrame:
-        channels = self._listings.groupBy("video_id").agg(F.count("*").alias("channels"))
-        costliest_first = [F.desc("added_rows"), "video_id"]
-        return (
-            self.rows.groupBy("video_id")
-            .count()
-            .join(channels.where("channels > 1"), "video_id")
-            .withColumn("added_rows", F.col("count") * (F.col("channels") - 1.0))
-            .where(F.col("added_rows") >= min_added_rows)
-            .orderBy(*costliest_first)
-            .limit(MAX_POOLED_VIDEOS)
-            .withColumn("position", F.row_number().over(Window.orderBy(*costliest_first)) - 1)
-            .selectExpr("video_id", "position", "shiftleft(1L, position) AS bit")
+    """Rows about videos, and the two ways by which they reach channels.
+
+    `channels` has the `lineup` of each channel that lists a pooled video. `pooled_rows` has the
+    rows of the pooled videos, once per distinct `lineup` that holds the video.
+    """
+
+    def __init__(self, channel_videos: DataFrame, rows: DataFrame):
+        listings = materialize(channel_videos)
+        pooled = _videos_to_pool(listings, rows)
+        is_pooled = F.col("video_id").isin(pooled) if pooled else F.lit(False)
+        place = F.array_position(F.lit(pooled).cast("array<string>"), F.col("video_id"))
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), place.cast("int"))
+
+        self.channels = listings.where(is_pooled).groupBy("channel_id").agg(F.sum(bit).alias("lineup"))
+        listings = lookup(listings, self.channels, ["channel_id"], "left")
+        lineup_videos = listings.where(is_pooled).select("lineup", "video_id").distinct()
+        self.pooled_rows = lookup(rows.where(is_pooled), lineup_videos, ["video_id"])
+        self._direct_rows = lookup(rows.where(~is_pooled), listings.where(~is_pooled), ["video_id"])
+
+    def direct_rows(self, identity: Sequence[str]) -> DataFrame:
+        """The rows of all other videos, once per `channel_id` that lists the video.
+
+        `pooled_too` marks those whose `identity` also reaches the channel through its `lineup`.
+        """
+        key = ["lineup", *identity]
+        pooled = self.pooled_rows.select(key).distinct().withColumn("pooled_too", F.lit(True))
+        return lookup(self._direct_rows, pooled, key, "left").fillna({"pooled_too": False})
+
+
+def _videos_to_pool(listings: DataFrame, rows: DataFrame) -> list[str]:
+    """The costliest videos, as many as pay off: each one more may double the lineups."""
+    channels = listings.groupBy("video_id").agg(F.count("*").alias("channels")).where("channels > 1")
+    added_rows = F.col("rows") * (F.col("channels") - 1.0)
+    costliest = (
+        rows.groupBy("video_id")
+        .agg(F.count("*").alias("rows"))
+        .join(channels, "video_id")
+        .where(added_rows >= MIN_ADDED_ROWS)
+        .orderBy(added_rows.desc(), "video_id")
+        .take(MAX_POOLED_VIDEOS)
+    )
+
+    def rows_at_worst(n_pooled: int) -> int:
+        return sum(
+            video.rows * (min(video.channels, 2 ** (n_pooled - 1)) if place < n_pooled else video.channels)
+            for place, video in enumerate(costliest)
         )
+
+    n_pooled = min(range(len(costliest) + 1), key=rows_at_worst)
+    return [video.video_id for video in costliest[:n_pooled]]

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from reelmart.operators.components import connected_components
 from reelmart.operators.graphs import apply_labels
+from reelmart.operators.joins import lookup
 from reelmart.operators.lineage import materialize
-from reelmart.operators.merging import lookup
 from reelmart.operators.similarity import similar_sets
 
 

@@ -1,13 +1,12 @@
 """Keyword sentiment of comments."""
 
-import operator
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from reelmart.functions.columns import ColumnOrName
+from reelmart.functions.text import contains_any
 
 POSITIVE = "POSITIVE"
 NEGATIVE = "NEGATIVE"
@@ -38,13 +37,9 @@ DEFAULT_LEXICON = Lexicon(
 def sentiment(text: ColumnOrName, lexicon: Lexicon = DEFAULT_LEXICON) -> Column:
     """Label a text by the terms it holds, even inside a word. A positive term outweighs the rest."""
     lowered = F.lower(text)
-
-    def holds_any(terms: tuple[str, ...]) -> Column:
-        return reduce(operator.or_, map(lowered.contains, terms), F.lit(False))
-
     return (
-        F.when(holds_any(lexicon.positive), POSITIVE)
-        .when(holds_any(lexicon.negative), NEGATIVE)
+        F.when(contains_any(lowered, lexicon.positive), POSITIVE)
+        .when(contains_any(lowered, lexicon.negative), NEGATIVE)
         .otherwise(NEUTRAL)
     )
 

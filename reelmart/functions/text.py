@@ -1,4 +1,12 @@
-"""Tidying text and counting what it holds."""
+"""Tidying text and counting what it holds.
+
+A regular expression costs several times as much as a search for bytes, so where most texts cannot
+match, such a search rules them out first.
+"""
+
+import operator
+from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,8 +19,8 @@ MISSING_MARKER = "nan"
 HANDLE_PATTERN = r"@\w+"
 # Pictographs and emoticons, then transport and map symbols.
 EMOJI_PATTERN = r"[\x{1F300}-\x{1F64F}\x{1F680}-\x{1F6FF}]"
-# Lone spaces are left unmatched, so that most texts need no replacement at all.
-UNTIDY_SPACE_PATTERN = r"\s{2,}|[\t-\r]"
+EMOJI_UTF8_PREFIX = b"\xf0\x9f"
+UNTIDY_SPACES = ("  ", "\t", "\n", "\v", "\f", "\r")
 UNICODE_SPACE_PATTERN = r"[\p{IsWhite_Space}\x1c-\x1f]+"
 
 
@@ -22,6 +30,11 @@ def has_text(text: ColumnOrName) -> Column:
     return column.isNotNull() & ~column.isin("", MISSING_MARKER)
 
 
+def contains_any(text: ColumnOrName, parts: Iterable[str]) -> Column:
+    """Whether a text holds at least one of the parts anywhere."""
+    return reduce(operator.or_, map(as_column(text).contains, parts), F.lit(False))
+
+
 def empty_as_null(text: ColumnOrName) -> Column:
     """The text, or null if it is empty."""
     return F.nullif(as_column(text), F.lit(""))
@@ -29,7 +42,8 @@ def empty_as_null(text: ColumnOrName) -> Column:
 
 def normalize_whitespace(text: ColumnOrName) -> Column:
     """Collapse each run of ASCII white space to one space and trim the ends."""
-    return F.trim(F.regexp_replace(text, UNTIDY_SPACE_PATTERN, " "))
+    collapsed = F.regexp_replace(text, r"\s+", " ")
+    return F.trim(F.when(contains_any(text, UNTIDY_SPACES), collapsed).otherwise(as_column(text)))
 
 
 def clean_text(text: ColumnOrName) -> Column:
@@ -45,12 +59,13 @@ def text_length(text: ColumnOrName) -> Column:
 
 def mention_count(text: ColumnOrName) -> Column:
     """The number of @handles. The tail of an e-mail address looks like one and counts too."""
-    return _count_matches(text, HANDLE_PATTERN)
+    return F.when(~as_column(text).contains("@"), 0).otherwise(_count_matches(text, HANDLE_PATTERN))
 
 
 def emoji_count(text: ColumnOrName) -> Column:
     """The number of emoji code points. A skin tone counts as one of its own."""
-    return _count_matches(text, EMOJI_PATTERN)
+    possible = F.contains(as_column(text).cast("binary"), F.lit(EMOJI_UTF8_PREFIX))
+    return F.when(~possible, 0).otherwise(_count_matches(text, EMOJI_PATTERN))
 
 
 def number_count(text: ColumnOrName) -> Column:

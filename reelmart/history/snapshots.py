@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmart.functions.dates import date_of, time_literal
+from reelmart.operators.joins import rows_with_keys
 from reelmart.operators.lineage import materialize
-from reelmart.operators.merging import differs, greatest_rows, rows_with_keys
+from reelmart.operators.merging import differs, greatest_rows
 from reelmart.sources.tables import Table
 
 

@@ -7,7 +7,7 @@ from reelmart.functions.dates import days_between, midnight_of
 from reelmart.functions.metrics import percent
 from reelmart.functions.sentiment import SENTIMENTS, sentiment_counts
 from reelmart.layers.silver import dated
-from reelmart.operators.merging import rows_with_keys
+from reelmart.operators.joins import rows_with_keys
 from reelmart.operators.ranking import number_rows, with_sort_position
 
 AUTHOR = ("author_name", "author_channel_id")

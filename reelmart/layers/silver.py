@@ -127,7 +127,9 @@ def authored(comments: DataFrame) -> DataFrame:
 
 def dated(comments: DataFrame) -> DataFrame:
     """The comments whose publish time is known."""
-    return comments.where(F.col("published_at").isNotNull())
+    # A filter stays above an explode. Pushed below the typing, it would parse each time again.
+    typed = comments.withColumn("published_at", F.explode(F.array("published_at")))
+    return typed.where(F.col("published_at").isNotNull())
 
 
 def _video_facts(as_of: datetime) -> list[Column | str]:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reelmart.functions.dates import date_of, weekday_from_sunday
 from reelmart.functions.metrics import ratio
 from reelmart.functions.videos import bucket_order
-from reelmart.operators.merging import lookup
+from reelmart.operators.joins import lookup
 from reelmart.operators.ranking import rank_by_each, with_sort_position
 
 COUNTERS = ("view_count", "like_count", "comment_count")

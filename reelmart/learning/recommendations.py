@@ -15,8 +15,8 @@ from reelmart.functions.metrics import ratio
 from reelmart.layers.silver import authored
 from reelmart.operators.communities import find_communities, links_by_common_visitors
 from reelmart.operators.graphs import apply_labels
+from reelmart.operators.joins import lookup
 from reelmart.operators.lineage import materialize
-from reelmart.operators.merging import lookup
 from reelmart.operators.ranking import running_totals, top_per_group
 
 AUTHOR = "author_channel_id"

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelmart.operators.merging import lookup
+from reelmart.operators.joins import lookup
 from reelmart.operators.ranking import with_sort_position
 
 TOPICS = 12

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.operators.graphs import both_directions, relabel, resolve
+from reelmart.operators.joins import lookup
 from reelmart.operators.lineage import materialize, materialize_with_totals
-from reelmart.operators.merging import lookup
 
 
 def links_by_common_visitors(visits: DataFrame) -> DataFrame:

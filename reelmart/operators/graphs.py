@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.operators.merging import lookup
+from reelmart.operators.joins import lookup
 
 
 def both_directions(edges: DataFrame) -> DataFrame:

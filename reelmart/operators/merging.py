@@ -1,4 +1,4 @@
-"""Combining tables and choosing among rows that share a key. A null key equals a null key."""
+"""Combining tables and choosing among rows that share a key."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -22,28 +22,6 @@ def greatest_rows(rows: DataFrame, key: Sequence[str], order: Sequence[str] = ()
     return greatest.select([name if name in key else f"_row.{name}" for name in rows.columns])
 
 
-def lookup(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join on equally named columns in a way that lets Spark split a hot key across tasks.
-
-    Adaptive execution splits a skewed partition only if both sides are shuffled for that join
-    alone, which they are not when an aggregate by the same key comes before or after it. A
-    null-safe comparison always gets shuffles of its own.
-    """
-    aliases = {name: f"_right_{name}" for name in key}
-    matches = [F.col(name).eqNullSafe(F.col(alias)) for name, alias in aliases.items()]
-    return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
-
-
-def rows_with_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in the other table."""
-    return lookup(rows, others.select(*key), key, "left_semi")
-
-
-def rows_without_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key does not occur in the other table."""
-    return lookup(rows, others.select(*key), key, "left_anti")
-
-
 def differs(left: Column, right: Column) -> Column:
     """Whether two values or structs differ, with null equal only to null."""
     return ~left.eqNullSafe(right)

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.operators.joins import lookup
 from reelmart.operators.lineage import materialize, materialize_with_totals
-from reelmart.operators.merging import lookup
 
 
 def pagerank(nodes: DataFrame, links: DataFrame, iterations: int, damping: float) -> DataFrame:

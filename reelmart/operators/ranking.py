@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmart.functions.columns import ColumnOrName
+from reelmart.operators.joins import lookup
 from reelmart.operators.lineage import materialize
-from reelmart.operators.merging import lookup
 
 Order = Sequence[ColumnOrName]
 

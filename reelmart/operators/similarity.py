@@ -15,14 +15,13 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelmart.operators.joins import join_in_blocks, lookup, rows_without_keys
 from reelmart.operators.lineage import materialize
-from reelmart.operators.merging import lookup, rows_without_keys
 from reelmart.operators.ranking import top_per_group
 
-# These three steer the work only; the result is the same for any values.
+# These steer the work only; the result is the same for any values.
 WIDESPREAD_ABOVE = 32
 MAX_HELD_BACK = 1000
-BLOCK_ROWS = 256
 
 
 def similar_sets(
@@ -106,7 +105,7 @@ def _part_overlaps(
         F.col("largest_b") * min_jaccard.denominator >= F.col("smallest_a") * min_jaccard.numerator
     )
     between = (
-        _join_in_blocks(
+        join_in_blocks(
             _side(probes, "a", described, keep=["member", "spread"]),
             _side(common, "b", described, keep=["member", "spread"]),
             "member",
@@ -125,7 +124,7 @@ def _set_overlaps(part_overlaps: DataFrame, sets: DataFrame) -> DataFrame:
     pairs = part_overlaps
     for side in "ab":
         own = _side(holders, side, ("part", "holders", "set", "size", "spare"))
-        pairs = _join_in_blocks(pairs, own, f"part_{side}", f"holders_{side}")
+        pairs = join_in_blocks(pairs, own, f"part_{side}", f"holders_{side}")
     return (
         pairs.where("size_a > size_b OR (size_a = size_b AND set_a < set_b)")
         .groupBy("set_a", "size_a", "spare_a", "set_b", "size_b")
@@ -150,14 +149,3 @@ def _held_back_overlaps(
 
 def _side(rows: DataFrame, side: str, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     return rows.select(*keep, *[F.col(name).alias(f"{name}_{side}") for name in names])
-
-
-def _join_in_blocks(left: DataFrame, right: DataFrame, key: str, matches: str) -> DataFrame:
-    """A many-to-many join in which no task meets more than a block of one key's right rows.
-
-    Both sides carry `matches`, the key's number of right rows.
-    """
-    blocks = F.ceil(F.col(matches) / BLOCK_ROWS)
-    repeated = left.withColumn("_block", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    divided = right.withColumn("_block", F.pmod(F.xxhash64(*right.columns), blocks)).drop(matches)
-    return repeated.join(divided, [key, "_block"]).drop("_block")

@@ -11,15 +11,7 @@ from reelmart.quality.suite import LAYER_CHECKS, SUITE, Check
 from reelmart.sources.tables import Store
 from reelmart.warehouse.catalog import Warehouse
 from reelmart.warehouse.refresh import Refresh, check_published
-from reelmart.warehouse.relations import (
-    BRONZE,
-    GOLD,
-    LAYERS,
-    NARROW_ITEMS,
-    SILVER,
-    WIDE_ITEMS,
-    Run,
-)
+from reelmart.warehouse.relations import BRONZE, GOLD, LAYERS, NARROW_ITEMS, SILVER, WIDE_ITEMS, Run
 
 
 def refresh_warehouse(

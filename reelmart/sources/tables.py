@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from reelmart.operators.merging import greatest_rows, rows_with_keys, rows_without_keys
+from reelmart.operators.joins import rows_with_keys, rows_without_keys
+from reelmart.operators.merging import greatest_rows
 from reelmart.sources.files import scratch_folder
 from reelmart.sources.versions import Versions
 

@@ -9,7 +9,7 @@ from random import Random
 import pytest
 
 from reelmart.analytics import lineups
-from reelmart.operators import similarity
+from reelmart.operators import joins, similarity
 from reelmart.operators.components import connected_components
 from reelmart.operators.similarity import similar_sets
 from reelmart.plans import reports, reports_sql
@@ -20,9 +20,10 @@ from tests.inputs import comment, frame, item
 
 @pytest.fixture
 def everything_is_hot(monkeypatch):
-    """Make small inputs take the routes meant for widespread members and large blocks."""
+    """Make small inputs take the routes meant for widespread members and viral videos."""
     monkeypatch.setattr(similarity, "WIDESPREAD_ABOVE", 2)
-    monkeypatch.setattr(similarity, "BLOCK_ROWS", 3)
+    monkeypatch.setattr(joins, "BLOCK_ROWS", 3)
+    monkeypatch.setattr(lineups, "MIN_ADDED_ROWS", 0)
 
 
 def similar_pairs(sets: dict[str, set], min_shared: int, min_jaccard: Fraction) -> list[tuple]:
@@ -67,9 +68,13 @@ def test_similar_sets_that_share_parts(spark, everything_is_hot):
     assert_rows(result, similar_pairs(sets, 4, Fraction(1, 3)))
 
 
-@pytest.mark.parametrize("share", [0, 10**6], ids=["all pooled", "none pooled"])
-def test_pooling_videos_changes_no_result(spark, odd_dir, everything_is_hot, monkeypatch, share):
-    monkeypatch.setattr(lineups, "POOLING_SHARE", share)
+def test_the_routes_for_viral_videos_change_no_result(spark, odd_dir, everything_is_hot):
+    data = Dataset(spark, odd_dir)
+    pooling = lineups.Lineups(data.channel_videos, data.comments)
+    assert pooling.channels.select("lineup").distinct().count() > 2
+
+    trend = reports.channel_sentiment_trend(spark, odd_dir)
+    assert_matches_sql(trend, reports_sql.CHANNEL_SENTIMENT_TREND, odd_dir)
     overlap = reports.channel_audience_overlap(spark, odd_dir)
     assert_matches_sql(overlap, reports_sql.CHANNEL_AUDIENCE_OVERLAP, odd_dir)
     top_three = f"FROM ({reports_sql.CHANNEL_TOP_COMMENTERS}) WHERE author_rank <= 3"
