@@ -51,7 +51,9 @@ def channel_top_commenters(
         lineups.channels.join(pooled_leaders.select("lineup", *AUTHOR), "lineup"),
         allowMissingColumns=True,
     )
-    direct = activity(contenders, ["channel_id", "lineup"], F.when(~F.col("pooled_too"), comment_id))
+    direct = activity(
+        contenders, ["channel_id", "lineup"], F.when(~F.col("pooled_too"), comment_id)
+    )
     pools = pooled.select("lineup", *AUTHOR, F.struct(*pooled.columns).alias("pool"))
     totals = lookup(direct, pools, ["lineup", *AUTHOR], "left").select(
         "channel_id",
@@ -78,7 +80,8 @@ def channel_audience_overlap(
     author = "author_channel_id"
     lineups = Lineups(channel_videos, authored(comments).select("video_id", author).distinct())
     pooled = lineups.pooled_rows.select("lineup", author).distinct()
-    rest = lineups.direct_rows([author]).where("NOT pooled_too").select("channel_id", author).distinct()
+    direct_only = lineups.direct_rows([author]).where(~F.col("pooled_too"))
+    rest = direct_only.select("channel_id", author).distinct()
 
     def part(kind: str) -> Column:
         return F.concat_ws(" ", F.lit(kind), kind).alias("part")
@@ -96,24 +99,38 @@ def channel_audience_overlap(
 def audience_communities(entries: DataFrame, comments: DataFrame) -> DataFrame:
     """Split channels into communities that share many commenters with each other and few outside.
 
-    `entries` are playlist items with their channel. A video counts for the channel that listed it
-    first: listing another's hit says nothing about one's own audience. Returns one row per channel
-    with a video: its community, named after the smallest channel id in it, and both their numbers
-    of distinct commenters.
+    `entries` are playlist items with their channel. Returns one row per channel with a video: its
+    community, named after the smallest channel id in it, and both their numbers of commenters.
+
+    A video's commenters are those of the channel that listed it first. They also tie that channel
+    to the others that list the video, more weakly the more these are: that everyone lists a hit
+    says nothing about who belongs together.
     """
     listed = entries.where(F.col("channel_id").isNotNull())
     added = F.col("added_to_playlist_at")
-    first_to_list = F.min(F.struct(added.isNull(), added, "channel_id"))["channel_id"]
-    homes = listed.groupBy("video_id").agg(first_to_list.alias("place"))
-    per_video = authored(comments).groupBy("video_id", "author_channel_id").count()
+    listings = materialize(
+        listed.groupBy("video_id", "channel_id").agg(F.min(added).alias("added"))
+    )
+    commenters = materialize(authored(comments).groupBy("video_id", "author_channel_id").count())
+    homes = listings.groupBy("video_id").agg(
+        F.min(F.struct(F.isnull("added"), "added", "channel_id"))["channel_id"].alias("place"),
+        F.count("*").alias("channels"),
+    )
     visits = materialize(
-        lookup(per_video, homes, ["video_id"])
+        lookup(commenters, homes, ["video_id"])
         .groupBy(F.col("author_channel_id").alias("visitor"), "place")
         .agg(F.sum("count").alias("strength"))
     )
-    labels = find_communities(links_by_common_visitors(visits))
+    audiences = commenters.groupBy("video_id").agg(F.count("*").alias("audience"))
+    shared_videos = homes.where("channels > 1").join(audiences, "video_id")
+    by_shared_videos = (
+        lookup(listings, shared_videos, ["video_id"])
+        .where("place != channel_id")
+        .selectExpr("place AS src", "channel_id AS dst", "audience / (channels - 1) AS weight")
+    )
+    labels = find_communities(links_by_common_visitors(visits).unionByName(by_shared_videos))
 
-    channels = listed.selectExpr("channel_id AS place", "channel_id AS label").distinct()
+    channels = listings.selectExpr("channel_id AS place", "channel_id AS label").distinct()
     placed = materialize(apply_labels(channels, "label", labels))
     communities = placed.groupBy("label").agg(
         F.min("place").alias("community_id"), F.count("*").alias("community_channels")

@@ -36,7 +36,7 @@ def channel_scorecard(
 
 
 def channel_video_rankings(channel_videos: DataFrame, stats: DataFrame) -> DataFrame:
-    """Rank titled videos within each channel, unknown values last, with their share of its views."""
+    """Rank titled videos within each channel, nulls last, with a running share of its views."""
     titled = stats.where(F.col("video_title").isNotNull()).withColumn(
         "like_rate", ratio("like_count", "view_count")
     )
@@ -57,7 +57,10 @@ def channel_video_rankings(channel_videos: DataFrame, stats: DataFrame) -> DataF
         totals.withColumn("share", ratio("views_so_far", "views_in_all"))
         .groupBy(*video)
         .agg(
-            *[of_ranking(index, "videos_so_far").alias(name) for index, name in enumerate(measures)],
+            *[
+                of_ranking(index, "videos_so_far").alias(name)
+                for index, name in enumerate(measures)
+            ],
             of_ranking(0, "share").alias("cumulative_view_share"),
         )
     )

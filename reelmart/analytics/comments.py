@@ -64,10 +64,14 @@ def comment_coverage(stats: DataFrame, raw_comments: DataFrame) -> DataFrame:
         raw_comments.groupBy("video_id", "comment_id")
         .agg(F.bool_or(has_text("comment_text")).alias("usable"))
         .groupBy("video_id")
-        .agg(F.count("*").alias("collected_comments"), F.count_if("usable").alias("usable_comments"))
+        .agg(
+            F.count("*").alias("collected_comments"), F.count_if("usable").alias("usable_comments")
+        )
     )
     reported = stats.select(
-        "video_id", F.lit(True).alias("has_stats"), F.col("comment_count").alias("reported_comments")
+        "video_id",
+        F.lit(True).alias("has_stats"),
+        F.col("comment_count").alias("reported_comments"),
     )
     expected = F.col("reported_comments")
     return (

@@ -49,7 +49,12 @@ def trending_videos(history: DataFrame, stats: DataFrame, size: int = CHART_SIZE
         chart.withColumn("previous_rank", F.max("chart_rank").over(day_before))
         .join(stats.select("video_id", "video_title"), "video_id", "left")
         .select(
-            "snapshot_date", "chart_rank", "video_id", "video_title", "views_per_day", "previous_rank"
+            "snapshot_date",
+            "chart_rank",
+            "video_id",
+            "video_title",
+            "views_per_day",
+            "previous_rank",
         )
     )
 

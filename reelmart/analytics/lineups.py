@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from reelmart.operators.joins import lookup
 from reelmart.operators.lineage import materialize
 
-# One bit of a 64-bit integer each.
-MAX_POOLED_VIDEOS = 62
+# There are then at most 2^14 lineups, and 14 × 2^13 pairs of a lineup and a video to broadcast.
+MAX_POOLED_VIDEOS = 14
 # A video that adds fewer rows than this to a plain join is not worth pooling.
 MIN_ADDED_ROWS = 100_000
 
@@ -35,10 +35,11 @@ class Lineups:
         place = F.array_position(F.lit(pooled).cast("array<string>"), F.col("video_id"))
         bit = F.call_function("shiftleft", F.lit(1).cast("long"), place.cast("int"))
 
-        self.channels = listings.where(is_pooled).groupBy("channel_id").agg(F.sum(bit).alias("lineup"))
+        lineup = F.sum(bit).alias("lineup")
+        self.channels = listings.where(is_pooled).groupBy("channel_id").agg(lineup)
         listings = lookup(listings, self.channels, ["channel_id"], "left")
         lineup_videos = listings.where(is_pooled).select("lineup", "video_id").distinct()
-        self.pooled_rows = lookup(rows.where(is_pooled), lineup_videos, ["video_id"])
+        self.pooled_rows = rows.where(is_pooled).join(F.broadcast(lineup_videos), "video_id")
         self._direct_rows = lookup(rows.where(~is_pooled), listings.where(~is_pooled), ["video_id"])
 
     def direct_rows(self, identity: Sequence[str]) -> DataFrame:
@@ -53,22 +54,21 @@ class Lineups:
 
 def _videos_to_pool(listings: DataFrame, rows: DataFrame) -> list[str]:
     """The costliest videos, as many as pay off: each one more may double the lineups."""
-    channels = listings.groupBy("video_id").agg(F.count("*").alias("channels")).where("channels > 1")
+    channels = listings.groupBy("video_id").agg(F.count("*").alias("channels"))
     added_rows = F.col("rows") * (F.col("channels") - 1.0)
     costliest = (
         rows.groupBy("video_id")
         .agg(F.count("*").alias("rows"))
-        .join(channels, "video_id")
+        .join(channels.where("channels > 1"), "video_id")
         .where(added_rows >= MIN_ADDED_ROWS)
         .orderBy(added_rows.desc(), "video_id")
         .take(MAX_POOLED_VIDEOS)
     )
 
     def rows_at_worst(n_pooled: int) -> int:
-        return sum(
-            video.rows * (min(video.channels, 2 ** (n_pooled - 1)) if place < n_pooled else video.channels)
-            for place, video in enumerate(costliest)
-        )
+        lineups = 2 ** (n_pooled - 1)
+        pooled = sum(video.rows * min(video.channels, lineups) for video in costliest[:n_pooled])
+        return pooled + sum(video.rows * video.channels for video in costliest[n_pooled:])
 
     n_pooled = min(range(len(costliest) + 1), key=rows_at_worst)
     return [video.video_id for video in costliest[:n_pooled]]

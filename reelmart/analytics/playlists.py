@@ -17,7 +17,9 @@ def playlist_overlap(
 ) -> DataFrame:
     """Every pair of playlists that hold largely the same videos."""
     pairs = similar_sets(_contents(items), min_shared, min_jaccard)
-    return pairs.toDF("playlist_a", "playlist_b", "videos_a", "videos_b", "shared_videos", "jaccard")
+    return pairs.toDF(
+        "playlist_a", "playlist_b", "videos_a", "videos_b", "shared_videos", "jaccard"
+    )
 
 
 def playlist_families(items: DataFrame) -> DataFrame:

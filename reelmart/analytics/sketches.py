@@ -53,12 +53,17 @@ def audience_reach(sketches: DataFrame) -> DataFrame:
         period("all", F.lit(None).cast("date"), day),
     )
     estimates = [
-        F.hll_sketch_estimate(F.hll_union_agg(name)).alias(f"approx_{name}") for name in REACH_COLUMNS
+        F.hll_sketch_estimate(F.hll_union_agg(name)).alias(f"approx_{name}")
+        for name in REACH_COLUMNS
     ]
     return (
         sketches.select("*", F.inline(periods))
         .groupBy("grain", "key")
-        .agg(F.min("start").alias("period_start"), F.sum("n_comments").alias("n_comments"), *estimates)
+        .agg(
+            F.min("start").alias("period_start"),
+            F.sum("n_comments").alias("n_comments"),
+            *estimates,
+        )
         .drop("key")
     )
 
@@ -88,7 +93,11 @@ def engagement_quantiles(comments: DataFrame) -> DataFrame:
 def heavy_hitters(comments: DataFrame) -> DataFrame:
     """The videos and authors that dominate the comments, from one pass with bounded memory."""
     keys = F.create_map(
-        *[part for name, column in HEAVY_DIMENSIONS.items() for part in (F.lit(name), F.col(column))]
+        *[
+            part
+            for name, column in HEAVY_DIMENSIONS.items()
+            for part in (F.lit(name), F.col(column))
+        ]
     )
     frequent = F.expr(f"approx_top_k(key_value, {HEAVY_CANDIDATES}, {HEAVY_COUNTERS})")
     return (

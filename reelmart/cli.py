@@ -74,7 +74,9 @@ def build_parser() -> argparse.ArgumentParser:
             name.replace("_", "-"), help=summary.splitlines()[0], description=summary
         )
         command.set_defaults(run=partial(_run_job, job))
-        command.add_argument("--input", dest="data_dir", required=True, help="folder of input tables")
+        command.add_argument(
+            "--input", dest="data_dir", required=True, help="folder of input tables"
+        )
         command.add_argument("--output", help="folder to write to; without it nothing is kept")
         command.add_argument("--show", type=int, default=25, help="rows of the result to print")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:

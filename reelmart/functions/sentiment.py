@@ -35,7 +35,7 @@ DEFAULT_LEXICON = Lexicon(
 
 
 def sentiment(text: ColumnOrName, lexicon: Lexicon = DEFAULT_LEXICON) -> Column:
-    """Label a text by the terms it holds, even inside a word. A positive term outweighs the rest."""
+    """Label a text by the terms it holds, even inside a word. Any positive term prevails."""
     lowered = F.lower(text)
     return (
         F.when(contains_any(lowered, lexicon.positive), POSITIVE)

@@ -85,10 +85,9 @@ def merge_load(table: Table, load: DataFrame, snapshot: Snapshot, run_time: date
         table.replace(versions_from_loads(load.withColumn("loaded_at", now), snapshot))
         return
 
-    current = (
-        table.read()
-        .where(F.col("valid_to").isNull())
-        .select(key, F.struct(*snapshot.tracked).alias("before"), F.col("valid_from").alias("since"))
+    open_versions = table.read().where(F.col("valid_to").isNull())
+    current = open_versions.select(
+        key, F.struct(*snapshot.tracked).alias("before"), F.col("valid_from").alias("since")
     )
     since = F.col("since")
     opened = _version(F.col("state"), now, F.lit(None).cast("timestamp_ntz"))

@@ -7,7 +7,7 @@ from reelmart.functions.dates import date_of, midnight_of
 from reelmart.functions.metrics import percent, ratio
 from reelmart.functions.sentiment import SENTIMENTS, sentiment_counts
 from reelmart.layers.silver import dated
-from reelmart.operators.lineage import materialize_with_totals
+from reelmart.operators.lineage import cached
 from reelmart.sources.tables import Store
 
 # The exact distinct counts of a day, and the comment column whose values each counts.
@@ -42,22 +42,11 @@ class StoredTimeline:
         if self.days.has_batch(batch_id):
             return
         rows = dated(comments).withColumn("day", date_of("published_at"))
-        sums, totals = materialize_with_totals(_daily_sums(rows), days=F.collect_list("day"))
-        touched = _on_days(totals["days"])
-        if not self.members.has_batch(batch_id):
-            self._add_members(rows, touched, batch_id)
-
-        newcomers = (
-            self.members.read()
-            .where(F.col("batch_id") == batch_id)
-            .groupBy("day")
-            .agg(*[F.count_if(F.col("of") == of).alias(name) for name, of in DISTINCT_COUNTS.items()])
-        )
-        parts = sums.unionByName(newcomers, allowMissingColumns=True)
-        if self.days.exists():
-            parts = parts.unionByName(self.days.read().where(touched).drop("batch_id"))
-        updated = parts.groupBy("day").agg(*[F.sum(name).alias(name) for name in parts.columns[1:]])
-        self.days.upsert(updated.withColumn("batch_id", F.lit(batch_id)), ["day"], batch_id=batch_id)
+        with cached(_daily_sums(rows)) as sums:
+            touched = _on_days_of(sums)
+            if not self.members.has_batch(batch_id):
+                self._add_members(rows, touched, batch_id)
+            self._add_sums(sums, touched, batch_id)
 
     def read(self) -> DataFrame:
         """The timeline. `refreshed` marks the days that the latest batch touched."""
@@ -90,6 +79,16 @@ class StoredTimeline:
         numbered = members.withColumn("batch_id", F.lit(batch_id)).sortWithinPartitions("day")
         self.members.append(numbered, batch_id=batch_id)
 
+    def _add_sums(self, sums: DataFrame, touched: Column, batch_id: int) -> None:
+        counts = [F.count_if(F.col("of") == of).alias(name) for name, of in DISTINCT_COUNTS.items()]
+        newcomers = self.members.read().where(F.col("batch_id") == batch_id)
+        parts = sums.unionByName(newcomers.groupBy("day").agg(*counts), allowMissingColumns=True)
+        if self.days.exists():
+            parts = parts.unionByName(self.days.read().where(touched).drop("batch_id"))
+        totals = [F.sum(name).alias(name) for name in parts.columns if name != "day"]
+        updated = parts.groupBy("day").agg(*totals, F.lit(batch_id).alias("batch_id"))
+        self.days.upsert(updated, ["day"], batch_id=batch_id)
+
 
 def _daily_sums(rows: DataFrame) -> DataFrame:
     return rows.groupBy("day").agg(
@@ -106,7 +105,8 @@ def _daily_sums(rows: DataFrame) -> DataFrame:
     )
 
 
-def _on_days(days: list) -> Column:
+def _on_days_of(sums: DataFrame) -> Column:
     """A filter that Parquet scans can apply. Its length is bounded by the calendar."""
+    days = sums.select(F.collect_list("day")).first()[0]
     literals = ", ".join(f"DATE '{day.isoformat()}'" for day in days)
     return F.expr(f"day IN ({literals})") if days else F.lit(False)

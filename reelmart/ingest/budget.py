@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.operators.ranking import top_per_group
+from reelmart.operators.ranking import number_rows, top_per_group
 
 # The comment budget of a crawl.
 VIDEOS_PER_CHANNEL = 20
 COMMENTS_PER_VIDEO = 100
+# The most video ids that the API takes in one request.
+IDS_PER_REQUEST = 50
 
 
 def videos_to_fetch(items: DataFrame, stats: DataFrame) -> DataFrame:
@@ -17,6 +19,15 @@ def videos_to_fetch(items: DataFrame, stats: DataFrame) -> DataFrame:
     return listed.join(known, "video_id", "left").fillna({"has_stats": False})
 
 
+def video_requests(items: DataFrame, size: int = IDS_PER_REQUEST) -> DataFrame:
+    """The listed videos packed in id order into the fewest requests, as ids joined by commas."""
+    numbered = number_rows(items.select("video_id").distinct(), ["video_id"], "place")
+    return numbered.groupBy(F.ceil(F.col("place") / size).alias("request_no")).agg(
+        F.array_join(F.sort_array(F.collect_list("video_id")), ",").alias("request_id"),
+        F.count("*").alias("n_videos"),
+    )
+
+
 def most_viewed(videos: DataFrame, limit: int = VIDEOS_PER_CHANNEL) -> DataFrame:
     """Each channel's most viewed videos, from one row per channel and video."""
     order = [F.desc("view_count"), "video_id"]

@@ -52,7 +52,10 @@ def examples(comments: DataFrame, stats: DataFrame, cutoff: datetime) -> DataFra
             liked.alias("liked"),
             published_before(cutoff).alias("is_training"),
             liked.cast("double").alias("label"),
-            *[value.cast("double").alias(FEATURE_PREFIX + name) for name, value in features.items()],
+            *[
+                value.cast("double").alias(FEATURE_PREFIX + name)
+                for name, value in features.items()
+            ],
         )
     )
 

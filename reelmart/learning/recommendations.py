@@ -16,7 +16,7 @@ from reelmart.layers.silver import authored
 from reelmart.operators.communities import find_communities, links_by_common_visitors
 from reelmart.operators.graphs import apply_labels
 from reelmart.operators.joins import lookup
-from reelmart.operators.lineage import materialize
+from reelmart.operators.lineage import materialize, materialize_with_totals
 from reelmart.operators.ranking import running_totals, top_per_group
 
 AUTHOR = "author_channel_id"
@@ -47,60 +47,78 @@ class Recommender:
     def __init__(self, pairs: DataFrame):
         self.pairs = pairs
         visits = pairs.selectExpr(f"{AUTHOR} AS visitor", "video_id AS place", "1 AS strength")
-        labels = find_communities(links_by_common_visitors(visits))
+        neighbourhoods = find_communities(links_by_common_visitors(visits))
         popularity = pairs.groupBy("video_id").agg(F.count("*").alias("authors"))
-        self.videos = materialize(
-            apply_labels(popularity.withColumn("chart", F.col("video_id")), "chart", labels)
+        self.videos, totals = materialize_with_totals(
+            apply_labels(
+                popularity.withColumn("chart", F.col("video_id")), "chart", neighbourhoods
+            ),
+            pairs=F.sum("authors"),
         )
-        # Every video is in its neighbourhood's chart and in the overall one, which is null.
-        entries = self.videos.withColumn("chart", F.explode(F.array("chart", F.lit(None))))
         ranked = running_totals(
-            entries.withColumn("videos", F.lit(1)),
+            _in_both_charts(self.videos).withColumn("videos", F.lit(1)),
             ["chart"],
             [F.desc("authors"), "video_id"],
             ["videos", "authors"],
         )
         self.charts = materialize(
-            ranked.selectExpr(
-                "chart", "videos_so_far AS place", "video_id", "authors / authors_in_all AS share"
+            ranked.select(
+                "chart",
+                F.col("videos_so_far").alias("place"),
+                "video_id",
+                ratio("authors", "authors_in_all").alias("chart_share"),
+                ratio("authors", F.lit(totals["pairs"])).alias("overall_share"),
             )
         )
 
-    def recommend(
-        self, authors: DataFrame, length: int = LIST_LENGTH, popularity: float = POPULARITY_WEIGHT
-    ) -> DataFrame:
-        """The best videos that are new to each author. A `popularity` of 1 gives the baseline."""
-        own = self.pairs.join(authors.select(AUTHOR), AUTHOR)
-        in_charts = (
-            own.join(self.videos, "video_id")
-            .withColumn("chart", F.explode(F.array("chart", F.lit(None))))
+    def recommend(self, authors: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
+        """The best videos that are new to each author, with their `score` and `rec_rank`."""
+        own = lookup(self.pairs, authors.select(AUTHOR), [AUTHOR])
+        interests = lookup(
+            _in_both_charts(own.join(self.videos, "video_id"))
             .groupBy(AUTHOR, "chart")
-            .agg(F.count("*").alias("own_videos"))
+            .agg(F.count("*").alias("known")),
+            own.groupBy(AUTHOR).agg(F.count("*").alias("known_in_all")),
+            [AUTHOR],
         )
         # However many of a chart's leaders an author knows, enough new ones follow by this place.
-        places = F.explode(F.sequence(F.lit(1).cast("long"), F.col("own_videos") + length))
-        candidates = lookup(in_charts.withColumn("place", places), self.charts, ["chart", "place"])
-
-        overall = self.charts.where(F.col("chart").isNull()).select("video_id", "share")
-        activity = own.groupBy(AUTHOR).agg(F.count("*").alias("all_videos"))
-        pull = F.when(F.col("chart").isNotNull(), F.col("own_videos") * F.col("share"))
-        nearby = (
-            candidates.groupBy(AUTHOR, "video_id")
-            .agg(F.zeroifnull(F.max(pull)).alias("pull"))
+        places = F.explode(F.sequence(F.lit(1), F.col("known") + length))
+        nearby = F.when(F.isnotnull("chart"), F.expr("known / known_in_all * chart_share"))
+        score = (1 - POPULARITY_WEIGHT) * F.zeroifnull(nearby)
+        score += POPULARITY_WEIGHT * F.col("overall_share")
+        candidates = (
+            lookup(interests.withColumn("place", places), self.charts, ["chart", "place"])
+            .groupBy(AUTHOR, "video_id")
+            .agg(F.max(score).alias("score"))
             .join(own, [AUTHOR, "video_id"], "left_anti")
-            .join(overall, "video_id")
         )
-        score = (1 - popularity) * F.col("pull") / F.col("all_videos") + popularity * F.col("share")
-        scored = lookup(nearby, activity, [AUTHOR]).select(AUTHOR, "video_id", score.alias("score"))
-        best = top_per_group(scored, [AUTHOR], [F.desc("score"), "video_id"], length, "rec_rank")
+        order = [F.desc("score"), "video_id"]
+        best = top_per_group(candidates, [AUTHOR], order, length, "rec_rank")
         return best.select(AUTHOR, "rec_rank", "video_id", "score")
 
+    def hit_rates(
+        self, regulars: DataFrame, lists: DataFrame, length: int = LIST_LENGTH
+    ) -> DataFrame:
+        """The share of regulars whose held-out video is in their list, as one row.
+
+        Beside it is the share if each got the most popular videos that are new to them.
+        """
+        places = self.charts.where(F.isnull("chart")).select("video_id", "place")
+        wanted = regulars.join(places.toDF("held_out_video_id", "wanted"), "held_out_video_id")
+        popular_hits = (
+            lookup(self.pairs.join(places, "video_id"), wanted, [AUTHOR])
+            .groupBy(AUTHOR, "wanted")
+            .agg(F.count_if(F.col("place") < F.col("wanted")).alias("skipped"))
+            .where(F.col("wanted") - F.col("skipped") <= length)
+        )
+        model_hits = lists.where(F.col("video_id") == F.col("held_out_video_id"))
+        rates = [
+            ratio(hits.select(F.count("*")).scalar(), "regulars").alias(name)
+            for name, hits in (("model_hit_rate", model_hits), ("popular_hit_rate", popular_hits))
+        ]
+        return regulars.select(F.count("*").alias("regulars")).select("regulars", *rates)
+
 
-def hit_rates(regulars: DataFrame, **lists: DataFrame) -> DataFrame:
-    """One row with the share of regulars who find their held-out video in each kind of list."""
-    outcomes = regulars.toDF(AUTHOR, "video_id")
-    for name, listed in lists.items():
-        hits = listed.select(AUTHOR, "video_id", F.lit(True).alias(name))
-        outcomes = outcomes.join(hits, [AUTHOR, "video_id"], "left")
-    rates = [ratio(F.count(name), F.count("*")).alias(f"{name}_hit_rate") for name in lists]
-    return outcomes.select(F.count("*").alias("regulars"), *rates)
+def _in_both_charts(videos: DataFrame) -> DataFrame:
+    """Each row once for its neighbourhood's chart and once for the overall one, which is null."""
+    return videos.withColumn("chart", F.explode(F.array("chart", F.lit(None))))

@@ -17,7 +17,9 @@ HASH_BUCKETS = 2**17
 SMOOTHING = 0.1
 
 
-def examples(comments: DataFrame, cutoff: datetime, lexicon: Lexicon = DEFAULT_LEXICON) -> DataFrame:
+def examples(
+    comments: DataFrame, cutoff: datetime, lexicon: Lexicon = DEFAULT_LEXICON
+) -> DataFrame:
     """Silver comments as examples. The keywords are blanked, or the model would learn only them."""
     any_term = "|".join(rf"\Q{term}\E" for term in lexicon.terms)
     return comments.select(
@@ -33,7 +35,11 @@ def fit(labelled: DataFrame) -> PipelineModel:
     """Fit naive Bayes to hashed tokens: one pass over the data, and a model of fixed size."""
     stages = [
         RegexTokenizer(
-            inputCol="text", outputCol="tokens", pattern=TOKEN_PATTERN, gaps=False, toLowercase=False
+            inputCol="text",
+            outputCol="tokens",
+            pattern=TOKEN_PATTERN,
+            gaps=False,
+            toLowercase=False,
         ),
         HashingTF(inputCol="tokens", outputCol="features", numFeatures=HASH_BUCKETS, binary=True),
         NaiveBayes(smoothing=SMOOTHING),

@@ -41,7 +41,7 @@ def term_counts(comments: DataFrame) -> DataFrame:
 
 
 def vocabulary(counts: DataFrame) -> DataFrame:
-    """The model's terms, each with its `index`: the most used of those that gather in some videos."""
+    """The model's terms and their `index`: the most used of those that gather in some videos."""
     uses = F.col("uses")
     sizes = counts.groupBy("video_id").agg(F.sum(uses).alias("video_uses"))
     video_share = F.col("video_uses") / counts.select(F.sum(uses)).scalar()

@@ -23,7 +23,7 @@ def links_by_common_visitors(visits: DataFrame) -> DataFrame:
     return (
         lookup(visits, homes, ["visitor"])
         .where(F.col("place") != F.col("src"))
-        .select("src", F.col("place").alias("dst"), F.pow(F.col("places") - 1, -0.5).alias("weight"))
+        .selectExpr("src", "place AS dst", "1 / sqrt(places - 1) AS weight")
     )
 
 
@@ -62,7 +62,7 @@ def _best_moves(
     edges: DataFrame, labels: DataFrame, total_weight: float, downwards: bool
 ) -> DataFrame:
     neighbours = lookup(
-        edges.where(F.col("src") != F.col("dst")), labels.selectExpr("node AS dst", "label"), ["dst"]
+        edges.where("src != dst"), labels.selectExpr("node AS dst", "label"), ["dst"]
     )
     pulls = (
         neighbours.selectExpr("src AS node", "label", "weight")
@@ -77,10 +77,12 @@ def _best_moves(
     stays = label == own
     others = F.col("volume") - F.when(stays, degree).otherwise(0.0)
     gain = F.round(F.col("pull") - degree * others / total_weight, 9)
-    best = F.max(F.struct(gain, stays.alias("stays"), "label"))
+    best = F.col("best")
+    moved = best < own if downwards else best > own
     return (
         lookup(lookup(pulls, volumes, ["label"]), nodes, ["node"])
-        .where(label <= own if downwards else label >= own)
-        .groupBy("node", "degree")
-        .agg(best["label"].alias("label"), (~best["stays"]).alias("moved"))
+        .groupBy("node", "degree", "own")
+        .agg(F.max(F.struct(gain, stays, "label"))["label"].alias("best"))
+        .withColumns({"label": F.when(moved, best).otherwise(own), "moved": moved})
+        .drop("own", "best")
     )

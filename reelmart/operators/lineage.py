@@ -1,6 +1,7 @@
 """Computing an intermediate result once."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation
 
@@ -14,7 +15,7 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     only if it really is small.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
+    path = scratch_folder(spark)
     rows.write.parquet(path, partitionBy=list(partition_by))
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -24,3 +25,12 @@ def materialize_with_totals(rows: DataFrame, /, **totals: Column) -> tuple[DataF
     observation = Observation()
     named = [total.alias(name) for name, total in totals.items()]
     return materialize(rows.observe(observation, *named)), observation.get
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors inside a block, for work that repeats and must leave no files."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

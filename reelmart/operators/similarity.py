@@ -64,7 +64,9 @@ def similar_sets(
     late = _held_back_overlaps(promising, held_back, common, sets)
     pairs = promising.join(late, ["set_a", "set_b"], "left").where(enough(shared))
 
-    sides = [F.struct(F.col(f"set_{x}").alias("id"), F.col(f"size_{x}").alias("size")) for x in "ab"]
+    sides = [
+        F.struct(F.col(f"set_{x}").alias("id"), F.col(f"size_{x}").alias("size")) for x in "ab"
+    ]
     first, second = F.least(*sides), F.greatest(*sides)
     return pairs.select(
         first["id"].alias("set_a"),
@@ -115,8 +117,8 @@ def _part_overlaps(
         .groupBy("part_a", "holders_a", "part_b", "holders_b")
         .agg(F.count("*").alias("found"))
     )
-    with_itself = bounds.where("holders > 1").select("part", "holders", "part", "holders", "part_size")
-    return between.union(with_itself)
+    with_itself = bounds.select("part", "holders", "part", "holders", "part_size")
+    return between.union(with_itself.where("holders > 1"))
 
 
 def _set_overlaps(part_overlaps: DataFrame, sets: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Jobs that load and export CSV files."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +29,7 @@ def load_csv_files(spark: SparkSession, data_dir: str, output: str | None = None
     be the input of a refresh.
     """
     store = Store(spark, output)
-    records = materialize(csv_files.split_records(_files(spark, data_dir)), ["table_name"])
+    records = materialize(_records(spark, data_dir, RAW_TABLES), ["table_name"])
     tables = {name: csv_files.loaded_rows(records, name) for name in RAW_TABLES}
     tables["rejected_records"] = csv_files.rejected_records(records)
     *loaded, quarantine = run_concurrently(
@@ -49,7 +50,7 @@ def load_csv_files(spark: SparkSession, data_dir: str, output: str | None = None
 
 def read_playlist_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The playlist CSV files of any layout as one typed table. Misfit records are quarantined."""
-    records = materialize(csv_files.split_records(_files(spark, data_dir), ["playlists"]))
+    records = materialize(_records(spark, data_dir, ["playlists"]))
     Store(spark, output).publish("rejected_playlist_records", csv_files.rejected_records(records))
     playlists = csv_files.loaded_rows(records, "playlists", "file_id")
     return playlists.withColumns({name: read(name) for name, read in PLAYLIST_TYPES.items()})
@@ -64,8 +65,8 @@ def export_clean_table(
     return export.read()
 
 
-def _files(spark: SparkSession, data_dir: str) -> DataFrame:
+def _records(spark: SparkSession, data_dir: str, tables: Sequence[str]) -> DataFrame:
     packed = input_path(data_dir, "csv_files")
     if Files(spark, packed).exists(packed):
-        return read_input(spark, data_dir, "csv_files")
-    return csv_files.read_csv_folder(spark, data_dir)
+        return csv_files.records_of_texts(read_input(spark, data_dir, "csv_files"), tables)
+    return csv_files.records_of_folder(spark, data_dir, tables)

@@ -58,6 +58,11 @@ def videos_to_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
     return budget.videos_to_fetch(data.raw("playlist_items"), data.raw("video_stats"))
 
 
+def video_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The statistics requests that cover all listed videos, fifty to a request."""
+    return budget.video_requests(read_input(spark, data_dir, "playlist_items"))
+
+
 def top_viewed_videos(
     spark: SparkSession, data_dir: str, limit: int = budget.VIDEOS_PER_CHANNEL
 ) -> DataFrame:

@@ -119,6 +119,15 @@ FROM playlist_items
 GROUP BY video_id
 """
 
+VIDEO_REQUESTS = """
+SELECT request_no, string_agg(video_id, ',' ORDER BY video_id) AS request_id, count(*) AS n_videos
+FROM (
+    SELECT DISTINCT video_id, (dense_rank() OVER (ORDER BY video_id) + 49) // 50 AS request_no
+    FROM playlist_items
+)
+GROUP BY request_no
+"""
+
 TOP_VIEWED_VIDEOS = f"""
 SELECT channel_id,
        row_number() OVER (
@@ -136,7 +145,9 @@ FROM ({FLAT_COMMENTS}) AS flat JOIN api_pages USING (page_id)
 WHERE video_id IN (
     SELECT video_id FROM ({FLAT_VIDEO_STATS}) JOIN api_pages USING (page_id)
     GROUP BY channel_id, video_id
-    QUALIFY row_number() OVER (PARTITION BY channel_id ORDER BY max(view_count) DESC, video_id) <= 20
+    QUALIFY row_number() OVER (
+        PARTITION BY channel_id ORDER BY max(view_count) DESC, video_id
+    ) <= 20
 )
 QUALIFY comment_rank <= 100
 """

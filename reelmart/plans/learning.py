@@ -69,8 +69,7 @@ def video_recommendations(
     training, regulars = recommendations.hold_out(Dataset(spark, data_dir).comments)
     model = recommendations.Recommender(training)
     lists = store.publish("lists", model.recommend(regulars).join(regulars, "author_channel_id"))
-    baseline = model.recommend(regulars, popularity=1.0)
-    store.publish("quality", recommendations.hit_rates(regulars, model=lists, popular=baseline))
+    store.publish("quality", model.hit_rates(regulars, lists))
     return lists
 
 
@@ -88,7 +87,9 @@ def comment_topics(
         topics.documents(counts, terms, terms.count()), videos=F.count("*")
     )
     if not totals["videos"]:
-        return spark.createDataFrame([], "video_id string, topic int, share double, top_terms string")
+        return spark.createDataFrame(
+            [], "video_id string, topic int, share double, top_terms string"
+        )
     models.save_model(topics.fit(vectors, totals["videos"], n_topics), store)
     model = models.load_model(store)
     themes = store.publish("topics", topics.describe(model, terms))

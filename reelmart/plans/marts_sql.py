@@ -37,7 +37,8 @@ FROM ({BRONZE_CHANNELS})
 CHANNEL_OVERVIEW = f"""
 SELECT * EXCLUDE (means), unnest(means)
 FROM (
-    SELECT *, (SELECT overall FROM (SELECT {VIDEO_MEANS} FROM ({UNIQUE_VIDEOS})) AS overall) AS means
+    SELECT *,
+           (SELECT overall FROM (SELECT {VIDEO_MEANS} FROM ({UNIQUE_VIDEOS})) AS overall) AS means
     FROM ({CHANNEL_CARDS})
 )
 """

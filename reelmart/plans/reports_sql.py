@@ -180,7 +180,8 @@ GROUP BY term, polarity
 COMMENT_COVERAGE = f"""
 SELECT *, if(reported_comments > 0, collected_comments / reported_comments, NULL) AS coverage
 FROM (
-    SELECT video_id, count(stats.video_id) > 0 AS has_stats, max(comment_count) AS reported_comments,
+    SELECT video_id, count(stats.video_id) > 0 AS has_stats,
+           max(comment_count) AS reported_comments,
            count(DISTINCT comment_id) AS collected_comments,
            count(DISTINCT comment_id) FILTER (comment_text NOT IN ('', 'nan')) AS usable_comments
     FROM ({BRONZE_VIDEO_STATS}) AS stats FULL JOIN video_comments USING (video_id)

@@ -4,10 +4,14 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelmart.defaults import LOAD_TIME
+from reelmart.functions.dates import time_literal
+from reelmart.history import snapshots
 from reelmart.quality.report import raise_on_failures
 from reelmart.quality.suite import LAYER_CHECKS, SUITE, Check
+from reelmart.session import SKEW_SETTINGS, temporary_settings
 from reelmart.sources.tables import Store
 from reelmart.warehouse.catalog import Warehouse
 from reelmart.warehouse.refresh import Refresh, check_published
@@ -119,6 +123,36 @@ def quality_report(
     return report
 
 
+def snapshot_warehouse(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    run_time: datetime = LOAD_TIME,
+    target: str = "dev",
+) -> DataFrame:
+    """Merge the published silver videos and playlists into the target's two snapshots.
+
+    These follow the listed videos, so one that turns private gets a version without statistics.
+    Layers that were never published are built first. Returns each snapshot's versions, and how
+    many of them this run opened and closed.
+    """
+    warehouse, now = Warehouse(spark, output, target), time_literal(run_time)
+    Refresh(warehouse, Run(data_dir, run_time), _unpublished(warehouse, [BRONZE, SILVER])).publish()
+
+    def merge(name: str, snapshot: snapshots.Snapshot) -> DataFrame:
+        table = warehouse.store.within("snapshots").table(name)
+        snapshots.merge_load(table, warehouse.read(f"silver_{name}"), snapshot, run_time)
+        return table.read().select(
+            F.lit(name).alias("snapshot"),
+            F.count("*").alias("n_versions"),
+            F.count_if(F.col("valid_from") == now).alias("opened"),
+            F.count_if(F.col("valid_to") == now).alias("closed"),
+        )
+
+    with temporary_settings(spark, SKEW_SETTINGS):
+        return merge("videos", snapshots.VIDEOS).union(merge("playlists", snapshots.PLAYLISTS))
+
+
 def _unpublished(warehouse: Warehouse, layers: Sequence[str]) -> list[str]:
     return [layer for layer in layers if not warehouse.has_layer(layer)]
 

@@ -45,7 +45,9 @@ def with_relations(definitions: Mapping[str, str], *selects: str) -> str:
 
 
 def _inventory(definitions: Mapping[str, str]) -> str:
-    counts = [f"SELECT '{name}' AS table_name, count(*) AS n_rows FROM {name}" for name in definitions]
+    counts = [
+        f"SELECT '{name}' AS table_name, count(*) AS n_rows FROM {name}" for name in definitions
+    ]
     return f"""
     SELECT table_name,
            ifnull(nullif(regexp_extract(table_name, '^bronze|^silver'), ''), 'gold') AS layer,
@@ -101,3 +103,12 @@ SILVER_CHECK_RESULTS = _check_results(suite.SILVER_CHECKS)
 GOLD_CHECK_RESULTS = _check_results(suite.GOLD_CHECKS)
 
 QUALITY_REPORT = f"SELECT *, failures = 0 AS passed FROM ({_check_results(suite.SUITE)})"
+
+FIRST_SNAPSHOT_SIZES = """
+SELECT *, n_versions AS opened, 0::BIGINT AS closed
+FROM (
+    SELECT 'videos' AS snapshot, count(DISTINCT video_id) AS n_versions FROM playlist_items
+    UNION ALL
+    SELECT 'playlists', count(DISTINCT playlist_id) FROM playlists
+)
+"""

@@ -79,9 +79,9 @@ def run_checks(read: Callable[[str], DataFrame], checks: Sequence[Check]) -> Dat
 def raise_on_failures(report: DataFrame) -> None:
     """Raise `FailedChecksError`, naming the checks, if any in a report has failures."""
     name = F.format_string("%s on %s.%s", "check_name", "table_name", "column_name")
-    failed = report.where(F.col("failures") > 0).select(F.sort_array(F.collect_list(name))).first()[0]
+    failed = report.where(F.col("failures") > 0).select(F.collect_list(name)).first()[0]
     if failed:
-        raise FailedChecksError(f"{len(failed)} checks failed: {'; '.join(failed)}")
+        raise FailedChecksError(f"{len(failed)} checks failed: {'; '.join(sorted(failed))}")
 
 
 def _probe(slot: int, key: Column | None = None, is_parent: bool = False) -> Column:

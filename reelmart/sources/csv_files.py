@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.functions.text import empty_as_null
+from reelmart.operators.lineage import materialize
+from reelmart.operators.ranking import running_totals
 from reelmart.sources.schemas import RAW_TABLES, SCHEMAS
 
 # A field is an optional quoted part, in which quotes are doubled, and then plain text. The
@@ -20,54 +22,47 @@ RECORD_PATTERN = rf"\G(?:\r?\n)*+(?!\z)({FIELD}(?:,{FIELD})*+)"
 FIELD_PATTERN = rf"\G({FIELD}),"
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
+# Files up to this size are read whole by one task; larger ones line by line across many.
+WHOLE_FILE_BYTES = 32 * 2**20
 
-def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per UTF-8 file named `<table>.csv` or `<table>/*.csv`, at any depth of a folder."""
-    files = spark.read.text(
-        str(folder), wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.csv"
-    )
-    path = F.col("_metadata.file_path")
+
+def records_of_folder(
+    spark: SparkSession, folder: str, tables: Sequence[str] = RAW_TABLES
+) -> DataFrame:
+    """The records of all UTF-8 files named `<table>.csv` or `<table>/*.csv` below a folder.
+
+    The result is as that of `records_of_texts`, with each file's path as its `file_id`.
+    """
+    path, is_small = F.col("_metadata.file_path"), F.col("_metadata.file_size") <= WHOLE_FILE_BYTES
     stem = F.regexp_extract(path, r"([^/]*)\.csv$", 1)
     parent = F.regexp_extract(path, r"([^/]*)/[^/]*$", 1)
-    return files.select(
-        path.alias("file_id"),
-        F.when(stem.isin(*RAW_TABLES), stem).otherwise(parent).alias("table_name"),
-        F.col("value").alias("csv_text"),
-    )
+    table = F.when(stem.isin(*RAW_TABLES), stem).otherwise(parent)
+
+    def read(chosen: Column, *columns: str, **options) -> DataFrame:
+        files = spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter="*.csv", **options)
+        return files.where(chosen & table.isin(*tables)).select(
+            path.alias("file_id"), table.alias("table_name"), *map(F.expr, columns)
+        )
+
+    small = read(is_small, "value AS csv_text", wholetext=True)
+    large = read(~is_small, "value AS line", "_metadata.file_block_start AS split", lineSep="\n")
+    return records_of_texts(small, tables).unionByName(_records_of_lines(large))
 
 
-def split_records(files: DataFrame, tables: Sequence[str] = RAW_TABLES) -> DataFrame:
-    """One row per record of the files of the given tables.
+def records_of_texts(files: DataFrame, tables: Sequence[str] = RAW_TABLES) -> DataFrame:
+    """One row per record in the `csv_text` of the files of the given tables.
 
     `values` holds the record's fields in the order of its table's columns. If it does not have as
     many fields as its header, `values` is null and the text is kept as `rejected_record`.
     """
-    targets = F.create_map(
-        *[part for name in tables for part in (F.lit(name), F.lit(SCHEMAS[name].names))]
-    )
     text = F.ltrim("csv_text", F.lit(BYTE_ORDER_MARK))
-    header = F.transform(_fields(F.get("records", 0)), lambda name: F.lower(_unquote(name)))
-    places = F.transform(
-        targets[F.col("table_name")], lambda name: F.array_position("header", name).cast("int") - 1
+    split = files.where(F.col("table_name").isin(*tables)).withColumn(
+        "records", F.regexp_extract_all(text, F.lit(RECORD_PATTERN))
     )
-    records = (
-        files.where(F.col("table_name").isin(*tables))
-        .withColumn("records", F.regexp_extract_all(text, F.lit(RECORD_PATTERN)))
-        .withColumn("header", header)
-        .withColumns({"places": places, "header_fields": F.size("header")})
-        .select("*", F.posexplode("records").alias("record_no", "record"))
-        .where(F.col("record_no") > 0)
-        .withColumn("fields", _fields(F.col("record")))
-    )
-    fits = F.size("fields") == F.col("header_fields")
-    values = F.transform(F.transform("places", lambda place: F.get("fields", place)), _unquote)
-    return records.select(
-        "file_id",
-        "record_no",
-        F.when(fits, values).alias("values"),
-        F.when(~fits, F.col("record")).alias("rejected_record"),
-        "table_name",
+    records = _with_layout(split, F.get("records", 0)).select(
+        "*", F.posexplode("records").alias("record_no", "record")
     )
+    return _bind(records)
 
 
 def loaded_rows(records: DataFrame, table: str, *keep: str) -> DataFrame:
@@ -85,6 +80,60 @@ def rejected_records(records: DataFrame) -> DataFrame:
     return records.where(F.col("rejected_record").isNotNull()).drop("values")
 
 
+def _records_of_lines(lines: DataFrame) -> DataFrame:
+    """Join lines into records: a line begins one if an even number of quotes comes before it."""
+    file, order = ["file_id", "table_name"], ["split", "place"]
+    quotes = F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"')))
+    placed = lines.withColumns({"place": F.monotonically_increasing_id(), "quotes": quotes})
+    begins = (F.col("quotes_so_far") - F.col("quotes")) % 2 == 0
+    ends = F.col("quotes_so_far") % 2 == 0
+    marked = (
+        running_totals(placed, file, order, ["quotes"])
+        .withColumn("line", F.when(ends, F.rtrim("line", F.lit("\r"))).otherwise(F.col("line")))
+        .where(~begins | (F.col("line") != ""))
+        .select(*file, *order, "line", begins.cast("int").alias("records"))
+    )
+    own_lines = F.sort_array(F.collect_list(F.struct(*order, "line")))["line"]
+    records = (
+        running_totals(marked, file, order, ["records"])
+        .groupBy(*file, (F.col("records_so_far") - 1).alias("record_no"))
+        .agg(F.array_join(own_lines, "\n").alias("record"))
+    )
+    layouts = _with_layout(records.where("record_no = 0"), F.col("record"))
+    return _bind(records.join(materialize(layouts.drop("record_no", "record")), file))
+
+
+def _with_layout(files: DataFrame, header: Column) -> DataFrame:
+    """Add the header's number of fields and the place in it of each of the table's columns."""
+    columns_of = F.create_map(
+        *[part for name in RAW_TABLES for part in (F.lit(name), F.lit(SCHEMAS[name].names))]
+    )
+    wanted = columns_of[F.col("table_name")]
+    names = F.transform(_fields(header), lambda name: F.lower(_unquote(name)))
+    places = F.transform(wanted, lambda name: F.array_position("names", name).cast("int") - 1)
+    return (
+        files.withColumn("names", names)
+        .withColumns({"places": places, "header_fields": F.size("names")})
+        .drop("names")
+    )
+
+
+def _bind(records: DataFrame) -> DataFrame:
+    fits = F.size("fields") == F.col("header_fields")
+    values = F.transform(F.transform("places", lambda place: F.get("fields", place)), _unquote)
+    return (
+        records.where(F.col("record_no") > 0)
+        .withColumn("fields", _fields(F.col("record")))
+        .select(
+            "file_id",
+            F.col("record_no").cast("long").alias("record_no"),
+            F.when(fits, values).alias("values"),
+            F.when(~fits, F.col("record")).alias("rejected_record"),
+            "table_name",
+        )
+    )
+
+
 def _fields(record: Column) -> Column:
     return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(FIELD_PATTERN))
 

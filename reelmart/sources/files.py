@@ -2,7 +2,9 @@
 
 import tempfile
 import uuid
+from functools import cache
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -11,7 +13,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 class Files:
     """The file system that holds a given path."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession | SparkContext, path: str):
         self._jvm = spark._jvm
         self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
@@ -70,6 +72,10 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new folder inside the shared one, which lasts as long as the application."""
-    parent = shared_folder(spark)
-    return Files(spark, parent).create_scratch(parent)
+    """A new path in the shared folder. What is written there lasts as long as the application."""
+    return f"{_scratch_root(spark.sparkContext, shared_folder(spark))}/{uuid.uuid4().hex}"
+
+
+@cache
+def _scratch_root(context: SparkContext, parent: str) -> str:
+    return Files(context, parent).create_scratch(parent)

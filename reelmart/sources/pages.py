@@ -242,7 +242,8 @@ def accepted(flattened: DataFrame) -> DataFrame:
 
 def rejected(flattened: DataFrame) -> DataFrame:
     """The broken pages and skipped items of flattened pages."""
-    return flattened.where("rejected").select("page_id", "item_no", *PAGE_KEY, "rejection", "source")
+    set_aside = flattened.where("rejected")
+    return set_aside.select("page_id", "item_no", *PAGE_KEY, "rejection", "source")
 
 
 def flatten_to_table(pages: DataFrame, endpoint: Endpoint, table: Table) -> DataFrame:

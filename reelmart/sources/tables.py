@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 from reelmart.operators.joins import rows_with_keys, rows_without_keys
 from reelmart.operators.merging import greatest_rows
 from reelmart.sources.files import scratch_folder
-from reelmart.sources.versions import Versions
+from reelmart.sources.versions import VERSION, Versions
 
 # Upserts are resolved when the table is read. After this many, they are folded into one version.
 MAX_PENDING_UPSERTS = 64
@@ -89,7 +89,7 @@ class Table:
         schema = StructType.fromJson(record["schema"])
 
         def scan(numbers: list[int]) -> DataFrame:
-            reader = self.spark.read.schema(StructType([*schema]).add("version", "integer"))
+            reader = self.spark.read.schema(StructType([*schema]).add(VERSION, "integer"))
             return reader.option("basePath", self.path).parquet(*map(self.versions.folder, numbers))
 
         live, key = record["live"], record.get("key")
@@ -100,7 +100,7 @@ class Table:
         contenders = changes
         if record["precedence"]:
             contenders = changes.unionByName(rows_with_keys(base, changes, key))
-        winners = greatest_rows(contenders, key, [*record["precedence"], "version"])
+        winners = greatest_rows(contenders, key, [*record["precedence"], VERSION])
         return rows_without_keys(base, changes, key).unionByName(winners).select(schema.names)
 
 

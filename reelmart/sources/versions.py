@@ -1,7 +1,7 @@
 """Numbered folders, of which the newest finished one is current.
 
 Overwriting a Parquet folder in place deletes the old rows before the new ones exist. Instead,
-each write goes to a new `version=N` folder and ends by adding a marker file to it. Readers
+each write goes to a new `table_version=N` folder and ends by adding a marker file to it. Readers
 follow the newest marker, so a write that stops halfway is never seen. One writer at a time is
 assumed.
 """
@@ -14,7 +14,8 @@ from pyspark.sql import SparkSession
 from reelmart.sources.files import Files
 
 MARKER = "_FINISHED.json"
-VERSION_NAME = re.compile(r"version=(\d+)")
+VERSION = "table_version"
+VERSION_NAME = re.compile(rf"{VERSION}=(\d+)")
 
 
 class Versions:
@@ -26,7 +27,7 @@ class Versions:
 
     def folder(self, number: int) -> str:
         """Where a version's files go."""
-        return f"{self.path}/version={number}"
+        return f"{self.path}/{VERSION}={number}"
 
     def next_number(self) -> int:
         """A number that no version has used, finished or not."""
@@ -71,4 +72,6 @@ def superseded_under(spark: SparkSession, path: str) -> list[str]:
     if versions.current():
         return versions.superseded()
     entries = (f"{path}/{name}" for name in sorted(files.names_in(path)))
-    return [old for entry in entries if files.is_folder(entry) for old in superseded_under(spark, entry)]
+    return [
+        old for entry in entries if files.is_folder(entry) for old in superseded_under(spark, entry)
+    ]

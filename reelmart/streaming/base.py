@@ -16,6 +16,8 @@ from reelmart.sources.versions import Versions
 # A backlog is worked off in about this many micro-batches, of at most so many files each.
 BACKLOG_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
+# When a table is cut into files, a batch gets one per core unless they would be smaller than this.
+MIN_FILE_ROWS = 10_000
 
 # State never expires, so it is kept on disk instead of on the heap.
 STATE_SETTINGS = {
@@ -47,9 +49,9 @@ class Stream(ABC):
 
     def start(self, arrivals: DataFrame, **trigger) -> StreamingQuery:
         """Start or resume on any streaming DataFrame, with the arguments of Spark's `trigger`."""
-        writer = self.writer(arrivals).option("checkpointLocation", self.store.path_of("checkpoint"))
+        writer = self.writer(arrivals).trigger(**trigger) if trigger else self.writer(arrivals)
         with temporary_settings(self.spark, STATE_SETTINGS):
-            return (writer.trigger(**trigger) if trigger else writer).start()
+            return writer.start(checkpointLocation=self.store.path_of("checkpoint"))
 
     def catch_up(self, data_dir: str) -> DataFrame:
         """Take in whatever of the source in a folder is new, then stop and return the table."""
@@ -82,7 +84,7 @@ def stream_input(store: Store, data_dir: str, name: str) -> DataFrame:
     if not Files(spark, folder).is_folder(folder):
         folder = _land(rows, Versions(spark, store.path_of("backlog")))
         rows = spark.read.schema(rows.schema).parquet(folder)
-    files_per_batch = min(len(rows.inputFiles()) // BACKLOG_BATCHES, MAX_FILES_PER_BATCH)
+    files_per_batch = min(math.ceil(len(rows.inputFiles()) / BACKLOG_BATCHES), MAX_FILES_PER_BATCH)
     return stream_folder(spark, folder, name, max(files_per_batch, 1))
 
 
@@ -90,7 +92,9 @@ def _land(rows: DataFrame, backlog: Versions) -> str:
     record = backlog.current()
     if record is None:
         number = backlog.next_number()
-        rows_per_file = math.ceil(rows.count() / BACKLOG_BATCHES)
+        batch_rows = math.ceil(rows.count() / BACKLOG_BATCHES)
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        rows_per_file = math.ceil(batch_rows / max(min(cores, batch_rows // MIN_FILE_ROWS), 1))
         rows.write.option("maxRecordsPerFile", rows_per_file).parquet(backlog.folder(number))
         record = backlog.finish(number, {})
     return backlog.folder(record["live"][0])

@@ -32,7 +32,7 @@ class SilverComments(Stream):
 
 
 class LatestComments(Stream):
-    """One current row per comment. The table itself decides which row wins, so there is no state."""
+    """One current row per comment. The table decides which row wins, so there is no state."""
 
     name = "latest_comments"
     source = "video_comments"

@@ -32,6 +32,7 @@ class ViewMilestones(Stream):
             )
             .select("*", F.explode("times").alias("milestone", "reached_at"))
             .where(F.col("reached_at").isNotNull())
-            .selectExpr("video_id", "milestone", "reached_at", "first_seen_at < reached_at AS crossed")
+            .withColumn("crossed", F.col("first_seen_at") < F.col("reached_at"))
+            .select("video_id", "milestone", "reached_at", "crossed")
         )
         return upserting(reached, self.table, ["video_id", "milestone"])

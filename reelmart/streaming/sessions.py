@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from reelmart.functions.dates import period_number
 from reelmart.layers.bronze import with_comment_times
 from reelmart.layers.silver import authored, dated, valid_comments
-from reelmart.operators.lineage import materialize_with_totals
+from reelmart.operators.lineage import cached
 from reelmart.streaming.base import Stream
 
 AUTHOR = "author_channel_id"
@@ -45,28 +45,12 @@ class CommenterSessions(Stream):
             log.append(numbered.sortWithinPartitions("slot"), batch_id=batch_id)
         events = log.read()
 
-        spans, totals = materialize_with_totals(
-            _chain(self._spans(events.where(F.col("batch_id") == batch_id))),
-            earliest=F.min(_slot("start")),
-        )
-        slots = spans.select(
-            *SESSION, F.explode(F.sequence(_slot("start"), _slot("end"))).alias("slot")
-        ).distinct()
-        sessions = (
-            events.where(F.col("slot") >= F.lit(totals["earliest"]))
-            .join(slots, [AUTHOR, "slot"])
-            .groupBy(*SESSION)
-            .agg(
-                F.count_distinct("comment_id").alias("n_comments"),
-                F.count_distinct("video_id").alias("n_videos"),
-                F.lit(False).alias("absorbed"),
+        with cached(_chain(self._spans(events.where(F.col("batch_id") == batch_id)))) as spans:
+            absorbed = spans.where("NOT is_new AND start > first_comment_at").select(
+                AUTHOR, F.col("start").alias("first_comment_at"), F.lit(True).alias("absorbed")
             )
-        )
-        absorbed = spans.where("NOT is_new AND start > first_comment_at").select(
-            AUTHOR, F.col("start").alias("first_comment_at"), F.lit(True).alias("absorbed")
-        )
-        changes = sessions.unionByName(absorbed, allowMissingColumns=True)
-        self.table.upsert(changes, [AUTHOR, "first_comment_at"], batch_id=batch_id)
+            changes = _count_sessions(spans, events).unionByName(absorbed, allowMissingColumns=True)
+            self.table.upsert(changes, [AUTHOR, "first_comment_at"], batch_id=batch_id)
 
     def _spans(self, new_events: DataFrame) -> DataFrame:
         """The time that new events span in each slot, and the stored sessions of their authors."""
@@ -104,3 +88,20 @@ def _chain(spans: DataFrame) -> DataFrame:
         .where("touched")
         .select(*SESSION, "start", "end", "is_new")
     )
+
+
+def _count_sessions(spans: DataFrame, events: DataFrame) -> DataFrame:
+    """Count the events of the spans' sessions, finding them by slot instead of by a range join."""
+    earliest = spans.select(F.min(_slot("start"))).first()[0]
+    covered = F.explode(F.sequence(_slot("start"), _slot("end"))).alias("slot")
+    slots = spans.select(*SESSION, covered).distinct()
+    return (
+        events.where(F.col("slot") >= F.lit(earliest))
+        .join(slots, [AUTHOR, "slot"])
+        .groupBy(*SESSION)
+        .agg(
+            F.count_distinct("comment_id").alias("n_comments"),
+            F.count_distinct("video_id").alias("n_videos"),
+            F.lit(False).alias("absorbed"),
+        )
+    )

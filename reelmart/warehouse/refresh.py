@@ -61,7 +61,9 @@ class Refresh:
         ]
         if jobs and layer == BRONZE:
             raw = warehouse.upstream(self.run).raw
-            report = partial(report_cast_errors, raw, warehouse.store.within("quality"), self.strict)
+            report = partial(
+                report_cast_errors, raw, warehouse.store.within("quality"), self.strict
+            )
             if self.strict:
                 report()
             else:

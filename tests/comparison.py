@@ -34,7 +34,7 @@ def assert_rows(result: DataFrame, expected: Iterable[tuple]) -> None:
     for actual, wanted in zip(actual_rows, expected_rows):
         same = len(actual) == len(wanted) and all(map(_same, actual, wanted))
         assert same, f"got {actual}, expected {wanted}"
-    assert len(actual_rows) == len(expected_rows), f"{len(actual_rows)} != {len(expected_rows)} rows"
+    assert len(actual_rows) == len(expected_rows), f"got {len(actual_rows)} rows"
 
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:

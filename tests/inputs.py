@@ -47,7 +47,7 @@ def video(video_id, duration="PT2M", views="1", likes="0", comments="0", publish
 
 
 def item(playlist_id, video_id, **more):
-    return {"id": f"{playlist_id}-{video_id}", "playlist_id": playlist_id, "video_id": video_id, **more}
+    return dict(more, id=f"{playlist_id}-{video_id}", playlist_id=playlist_id, video_id=video_id)
 
 
 def comment(comment_id, video_id="v1", author="a1", text="ok", likes=0, replies=0, at=None, **more):
@@ -85,7 +85,9 @@ CHANNEL_TOTALS = {"subscribercount": "10", "viewcount": "3000000000", "videocoun
 
 # v9 is private, v5 is in no playlist, v1 is in two, and p3 is empty.
 EXAMPLE = {
-    "channels": [{"channel_id": name, "title": name.upper(), **CHANNEL_TOTALS} for name in ("c1", "c2")],
+    "channels": [
+        {"channel_id": name, "title": name.upper(), **CHANNEL_TOTALS} for name in ("c1", "c2")
+    ],
     "playlists": [{"playlist_id": name, "channel_id": "c1"} for name in ("p1", "p2", "p3")],
     "playlist_items": [
         *(item("p1", name) for name in ("v1", "v2", "v9")),

@@ -20,7 +20,7 @@ WORDS = [
     *('say "hi"', "c:\\", "ไทย", "the", "song", "bài", "\x85", "#", "\ufeff", "İ"),
 ]
 DURATIONS = [None, "", "P0D", "PT59S", "PT1M", "PT5M", "PT15M", "PT59M59S", "P1DT2H", "PT1.5S", "x"]
-BROKEN_BODIES = [None, "", "<html>502</html>", "[]", "null", "{}", '{"items": 3}', '{"items": []} x']
+BROKEN_BODIES = [None, "", "<html>", "[]", "null", "{}", '{"items": 3}', '{"items": []} x']
 START = datetime(2024, 12, 20)
 
 
@@ -41,7 +41,8 @@ class Maker(Random):
     def time(self) -> str | None:
         if self.random() < 0.1:
             return self.choice(ODD_TIMES)
-        return self.moment().isoformat(self.choice("T ")) + self.choice(["Z", "+00:00", "-07:00", ""])
+        wall_time = self.moment().isoformat(self.choice("T "))
+        return wall_time + self.choice(["Z", "+00:00", "-07:00", ""])
 
     def count(self) -> str | None:
         return self.choice(ODD_COUNTS) if self.random() < 0.25 else str(self.randrange(4))
@@ -60,7 +61,7 @@ class Maker(Random):
 
     def channel(self, number: int) -> dict:
         counts = {name: self.count() for name in ("subscribercount", "viewcount", "videocount")}
-        return {"channel_id": f"c{number}", "title": self.text(), "publishedat": self.time(), **counts}
+        return dict(counts, channel_id=f"c{number}", title=self.text(), publishedat=self.time())
 
     def playlist(self) -> dict:
         return {
@@ -169,7 +170,9 @@ class Maker(Random):
                 "publishedAt": self.time(),
                 "position": number,
                 "totalReplyCount": self.count(),
-                "topLevelComment": self.maybe({"id": self.id("m", 300), "snippet": self.maybe(top)}),
+                "topLevelComment": self.maybe(
+                    {"id": self.id("m", 300), "snippet": self.maybe(top)}
+                ),
             },
             "contentDetails": {"videoId": self.maybe(self.video_id()), "duration": "PT2M"},
             "statistics": self.maybe({"viewCount": number, "likeCount": self.count()}),
@@ -191,14 +194,16 @@ class Maker(Random):
         )
         if self.random() < 0.25:
             body = self.choice([*BROKEN_BODIES, body[:-1], body[:60], '{"error": {"code": 500}}'])
-        return page(page_id, endpoint, self.id(prefix, 8), body, self.randint(1, 3), self.id("c", 4))
+        return page(
+            page_id, endpoint, self.id(prefix, 8), body, self.randint(1, 3), self.id("c", 4)
+        )
 
 
 def tables(seed: int) -> dict[str, list[dict]]:
     """The rows of all input tables but the CSV files."""
     make = Maker(seed)
     playlists = [make.playlist() for _ in range(90)]
-    videos = [make.video(f"{case}{number}") for case in "vV" for number in range(0, 58) if number % 7 < 6]
+    videos = [make.video(f"{case}{n}") for case in "vV" for n in range(58) if n % 7 < 6]
     comments = [make.comment() for _ in range(900)]
     comments[0]["comment_text"] = "long " * 2500 + "love"
     return {
@@ -208,7 +213,9 @@ def tables(seed: int) -> dict[str, list[dict]]:
         "playlist_items_wide": make.with_copies([make.wide_item() for _ in range(150)]),
         "video_stats": videos,
         "video_comments": make.with_copies(comments),
-        "video_loads": make.with_copies(make.loads([*videos[5:], make.video("gone")], "view_count")),
+        "video_loads": make.with_copies(
+            make.loads([*videos[5:], make.video("gone")], "view_count")
+        ),
         "playlist_loads": make.with_copies(make.loads(playlists[5:], "item_count")),
         "video_history": make.with_copies([make.reading() for _ in range(900)]),
         "crawl_metadata": make.with_copies([make.crawl() for _ in range(400)]),

@@ -22,7 +22,8 @@ def test_a_run_time_must_be_given(example_dir):
 
 
 def test_the_result_of_a_report_is_stored_under_its_name(spark, example_dir, output):
-    assert main(["top-viewed-videos", "--input", example_dir, "--output", output, "--limit", "1"]) == 0
+    folders = ["--input", example_dir, "--output", output]
+    assert main(["top-viewed-videos", *folders, "--limit", "1"]) == 0
     [top] = Store(spark, output).table("top_viewed_videos").read().collect()
     assert top.video_id == "v4"
 
@@ -36,9 +37,11 @@ def test_refreshing_querying_and_checking(example_dir, output, tmp_path, capsys)
     assert main(["quality-report", *run, "--fail"]) == 0
 
     extra = tmp_path / "checks.json"
-    extra.write_text(json.dumps([{"table": "silver_videos", "kind": "unique", "column": "video_id"}]))
+    extra.write_text(
+        json.dumps([{"table": "silver_videos", "kind": "unique", "column": "video_id"}])
+    )
     assert main(["quality-report", *run, "--fail", "--checks", str(extra)]) == 1
     assert "unique on silver_videos.video_id" in capsys.readouterr().err
 
     assert main(["superseded", "--output", output]) == 0
-    assert capsys.readouterr().out.split() == [f"{output}/prod/quality/report/version=1"]
+    assert capsys.readouterr().out.split() == [f"{output}/prod/quality/report/table_version=1"]

@@ -1,4 +1,4 @@
-"""Loading and exporting CSV, against Python's own reader. Faulty files are made up for the tests."""
+"""Loading and exporting CSV, against Python's own reader. The faulty files are made up."""
 
 import csv
 import io
@@ -8,15 +8,19 @@ from random import Random
 import pytest
 
 from reelmart.ingest.crawl import export_of
+from reelmart.operators.lineage import materialize
 from reelmart.plans.csv import export_clean_table, load_csv_files, read_playlist_files
 from reelmart.plans.warehouse import build_bronze_layer
+from reelmart.session import temporary_settings
+from reelmart.sources import csv_files
 from reelmart.sources.inputs import read_input
 from reelmart.sources.schemas import RAW_TABLES, SCHEMAS
 from reelmart.sources.tables import Store
 from tests.comparison import assert_rows
 from tests.inputs import comment
 
-AWKWARD_FIELDS = ["", " a ", "a,b", '"', 'say "hi"', "x\n\ny", "x\r\ny", "\\", '\\"', "null", "NA", "🔥"]
+AWKWARD_FIELDS = ["", " a ", "a,b", '"', 'say "hi"', "x\n\ny", "x\r\ny", "\\", '\\"']
+AWKWARD_FIELDS += ["null", "NA", "🔥"]
 
 
 def random_files() -> list[dict]:
@@ -24,7 +28,9 @@ def random_files() -> list[dict]:
     for file_id in range(60):
         table = random.choice([*RAW_TABLES, "other"])
         names = [*SCHEMAS.get(table, SCHEMAS["channels"]).names, "extra,column"]
-        header = [random.choice([name, name.upper()]) for name in random.sample(names, len(names) - 1)]
+        header = [
+            random.choice([name, name.upper()]) for name in random.sample(names, len(names) - 1)
+        ]
         text, ending = io.StringIO(), random.choice(["\n", "\r\n"])
         quoting = random.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])
         writer = csv.writer(text, quoting=quoting, lineterminator=ending)
@@ -67,7 +73,9 @@ def test_load_csv_files(spark, csv_dir, output):
         for place, name in enumerate(SCHEMAS[table].names, start=1):
             values = [row[place] for row in rows]
             characters = sum(len(value or "") for value in values)
-            expected_report.append((table, name, len(rows), rejected, values.count(None), characters))
+            expected_report.append(
+                (table, name, len(rows), rejected, values.count(None), characters)
+            )
     assert len(expected_report) == 42
     assert_rows(report, expected_report)
 
@@ -91,9 +99,9 @@ def test_a_folder_of_files_loads_whole_and_feeds_the_warehouse(spark, tmp_path,
     long_text = 'a "quoted" line\n' * 40_000
     folder = tmp_path / "delivery"
     (folder / "video_comments").mkdir(parents=True)
-    quoted = long_text.replace('"', '""')
+    comments = 'comment_text,comment_id\n"' + long_text.replace('"', '""') + '",m1'
     (folder / "channels.csv").write_text("\ufeffchannel_id,customUrl\nc1,@đỉnh\nc2\n", "utf-8")
-    (folder / "video_comments" / "1.csv").write_text(f'comment_text,comment_id\n"{quoted}",m1', "utf-8")
+    (folder / "video_comments" / "1.csv").write_text(comments, "utf-8")
     (folder / "notes.csv").write_text("channel_id\nignored\n", "utf-8")
 
     load_csv_files(spark, str(folder), output)
@@ -108,6 +116,24 @@ def test_a_folder_of_files_loads_whole_and_feeds_the_warehouse(spark, tmp_path,
     assert_rows(failed, [("video_comments", "not_null", "video_id", 1, 1)])
 
 
+def test_large_files_are_cut_across_tasks_without_harm(
+    spark, tmp_path, many_partitions, monkeypatch
+):
+    files = random_files()
+    for file in files:
+        path = tmp_path / file["table_name"] / f"{file['file_id']}.csv"
+        path.parent.mkdir(exist_ok=True)
+        path.write_bytes(file["csv_text"].encode("utf-8-sig"))
+    monkeypatch.setattr(csv_files, "WHOLE_FILE_BYTES", 300)
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
+        records = materialize(csv_files.records_of_folder(spark, str(tmp_path)))
+    for table in RAW_TABLES:
+        rows, rejected = parse(files, table)
+        assert_rows(csv_files.loaded_rows(records, table), [row[1:] for row in rows])
+        own_records = records.where(records["table_name"] == table)
+        assert csv_files.rejected_records(own_records).count() == rejected
+
+
 def test_an_export_is_fully_quoted_and_overwrites_the_last(spark, odd_dir, make_input, output):
     export_clean_table(spark, odd_dir, output)
     data_dir = make_input(video_comments=[comment("m1", text=' a\r\n"b", c\\ ')])
@@ -129,7 +155,9 @@ def test_exporting_an_export_changes_nothing(spark, odd_dir, output, table):
 
 def test_control_characters_survive_an_export(spark, make_input):
     random = Random(5)
-    texts = ["".join(random.choices('"\\,\0#\ufeff\uffffa', k=random.randint(1, 5))) for _ in range(600)]
+    texts = [
+        "".join(random.choices('"\\,\0#\ufeff\uffffa', k=random.randint(1, 5))) for _ in range(600)
+    ]
     data_dir = make_input(video_comments=[comment(text, text=text) for text in texts])
     exported = export_clean_table(spark, data_dir).select("comment_id", "comment_text")
     assert_rows(exported, [(text, text) for text in texts])

@@ -33,7 +33,7 @@ def test_read_time(check):
 
 
 def test_read_count(check):
-    readable = {"12": 12, "007": 7, " +3 ": 3, "12.5": 13, "-12.5": -13, "0.49999999999999999999": 0}
+    readable = {"12": 12, "007": 7, " +3 ": 3, "12.5": 13, "-12.5": -13, "0.4" + "9" * 20: 0}
     readable |= {"1e3": 1000, "1.23E+04": 12300, "5e-1": 1, "1e-999999999": 0, "0e99": 0}
     readable |= {str(2**63 - 1): 2**63 - 1, f"-{2**63}.4": -(2**63)}
     unreadable = [None, "", " ", "n/a", "1,200", "\t1", "1\n", "１２", "NaN", "1d", "0x10", "."]
@@ -68,7 +68,9 @@ def test_video_type(check):
 
 def test_sentiment(check):
     cases = {"LOVE it, bad mix": "POSITIVE", "ĐỈNH": "POSITIVE", "❤️": "POSITIVE", "": "NEUTRAL"}
-    check(sentiment, cases | {"whatever": "NEGATIVE", "tệ": "NEGATIVE", "te\u0323\u0302": "NEUTRAL"})
+    check(
+        sentiment, cases | {"whatever": "NEGATIVE", "tệ": "NEGATIVE", "te\u0323\u0302": "NEUTRAL"}
+    )
 
 
 def test_sentiment_with_own_lexicon(check):

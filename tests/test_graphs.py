@@ -129,7 +129,9 @@ def test_audience_communities_are_recovered_despite_a_viral_video_and_a_bot(spar
         for fan in range(60):
             strays = [random.choice(channels)] if fan % 10 == 0 else []
             viral = ["viral"] if fan % 4 == 0 else []
-            visits += [(f"{group}-{fan}", one) for one in random.sample(members, 3) + strays + viral]
+            visits += [
+                (f"{group}-{fan}", one) for one in random.sample(members, 3) + strays + viral
+            ]
     data_dir = make_input(
         playlists=[{"playlist_id": one, "channel_id": one} for one in [*channels, "quiet"]],
         playlist_items=[item(one, video) for one in channels for video in (one, "viral")]

@@ -1,4 +1,4 @@
-"""Flattening and ingesting API pages. The pages, broken ones included, are made up for the tests."""
+"""Flattening and ingesting API pages. All pages, broken or not, are made up for the tests."""
 
 import json
 from datetime import datetime

@@ -35,6 +35,7 @@ SQL_OF_JOB = {
     warehouse.build_silver_layer: warehouse_sql.SILVER_CHECK_RESULTS,
     warehouse.build_gold_layer: warehouse_sql.GOLD_CHECK_RESULTS,
     warehouse.quality_report: warehouse_sql.QUALITY_REPORT,
+    warehouse.snapshot_warehouse: warehouse_sql.FIRST_SNAPSHOT_SIZES,
     marts.channel_overview: marts_sql.CHANNEL_OVERVIEW,
     marts.channel_overview_own_videos: marts_sql.CHANNEL_OVERVIEW_OWN_VIDEOS,
     marts.video_rankings: marts_sql.VIDEO_RANKINGS,
@@ -66,6 +67,7 @@ SQL_OF_JOB = {
     ingest.flatten_comments: ingest_sql.FLAT_COMMENTS,
     ingest.incomplete_requests: ingest_sql.INCOMPLETE_REQUESTS,
     ingest.videos_to_fetch: ingest_sql.VIDEOS_TO_FETCH,
+    ingest.video_requests: ingest_sql.VIDEO_REQUESTS,
     ingest.top_viewed_videos: ingest_sql.TOP_VIEWED_VIDEOS,
     ingest.sample_comments: ingest_sql.COMMENTS_WITHIN_BUDGET,
     csv.export_clean_table: csv_sql.CLEAN_COMMENTS,

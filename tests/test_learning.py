@@ -36,7 +36,9 @@ def test_sentiment_model_separates_held_out_comments(spark, medium_dir, output):
 
 def test_sentiment_model_sees_no_keywords_and_no_later_comments(spark, make_input):
     early, late = "2024-09-30T23:59:59Z", "2024-10-01T00:00:00Z"
-    rows = [comment("good", text="LOVE sunny", at=early), comment("poor", text="bad gloomy", at=early)]
+    rows = [
+        comment("good", text="LOVE sunny", at=early), comment("poor", text="bad gloomy", at=early)
+    ]
     rows += [comment("later", text="love gloomy", at=late)] * 9
     rows += [comment(text, text=text) for text in ("love", "bad", "sunny", "gloomy")]
     scored = learning.sentiment_model(spark, make_input(video_comments=rows)).collect()
@@ -60,7 +62,8 @@ def test_like_model_ranks_held_out_comments(spark, medium_dir, output):
 def test_segments_are_compact(spark, medium_dir, output):
     authors = learning.commenter_segments(spark, medium_dir, output).toPandas()
     comments = Dataset(spark, medium_dir).comments.where("author_channel_id != ''").toPandas()
-    repeating = comments.groupby("author_channel_id").filter(lambda own: own.comment_id.nunique() > 1)
+    by_author = comments.groupby("author_channel_id")
+    repeating = by_author.filter(lambda own: own.comment_id.nunique() > 1)
     expected_counts = repeating.author_channel_id.value_counts().to_dict()
     assert dict(zip(authors.author_channel_id, authors.n_comments)) == expected_counts
 
@@ -73,7 +76,7 @@ def test_segments_are_compact(spark, medium_dir, output):
     assert (distances.argmin(axis=1) == authors.segment).mean() >= 0.95
     assert distances[authors.index, authors.segment].sum() <= 0.6 * (points**2).to_numpy().sum()
 
-    scaling, clustering = models.load_model(Store(spark, output).within("commenter_segments")).stages
+    scaling, clustering = models.load_model(Store(spark, f"{output}/commenter_segments")).stages
     assert (len(scaling.std), len(clustering.clusterCenters())) == (5, 5)
 
 
@@ -110,6 +113,7 @@ def test_recommendations_are_the_exact_best_under_the_model(spark, odd_dir):
     model = recommendations.Recommender(pairs)
     videos = model.videos.toPandas().set_index("video_id")
     local_share = videos.authors / videos.groupby("chart").authors.transform("sum")
+    overall_share = videos.authors / videos.authors.sum()
     weight = recommendations.POPULARITY_WEIGHT
     own_videos = pairs.toPandas().groupby("author_channel_id").video_id.agg(list)
 
@@ -118,7 +122,7 @@ def test_recommendations_are_the_exact_best_under_the_model(spark, odd_dir):
     for author, listed in lists:
         own = own_videos[author]
         affinity = videos.chart.map(videos.chart[own].value_counts(normalize=True)).fillna(0)
-        scores = (1 - weight) * affinity * local_share + weight * videos.authors / videos.authors.sum()
+        scores = (1 - weight) * affinity * local_share + weight * overall_share
         assert list(listed.score) == pytest.approx(list(scores[listed.video_id]))
         assert list(listed.score) == pytest.approx(list(scores.drop(own).nlargest(10)))
 

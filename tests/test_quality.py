@@ -27,7 +27,8 @@ def test_the_declared_suite():
 
 
 def test_each_kind_counts_its_own_failures(spark):
-    children = [("a", 1), ("a", 10), ("a", 11), ("x", 0), ("x", None), ("x", None), (None, 5), (None, 6)]
+    children = [("a", 1), ("a", 10), ("a", 11), ("x", 0), ("x", None), ("x", None)]
+    children += [(None, 5), (None, 6)]
     tables = {
         "child": frame(spark, "key string, size long", children),
         "parent": frame(spark, "id string", [("a",), ("a",), ("b",), (None,)]),

@@ -18,10 +18,8 @@ def rows(spark):
     """Rows with many ties and nulls, half of them in one group."""
     pick = Random(0).choice
     groups = ["hot"] * 20 + [None, *"abcdefghijklmnopqrs"]
-    values = [
-        (f"k{number}", pick(groups), pick([None, 0, 0, 0, 1, -(2**63)]), pick([None, 0.5, -1.0]), number)
-        for number in range(2000)
-    ]
+    points, rates = [None, 0, 0, 0, 1, -(2**63)], [None, 0.5, -1.0]
+    values = [(f"k{n}", pick(groups), pick(points), pick(rates), n) for n in range(2000)]
     return frame(spark, "key string, team string, points long, rate double, weight long", values)
 
 

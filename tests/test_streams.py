@@ -43,7 +43,9 @@ def land(tmp_path):
 
 
 @pytest.mark.parametrize("job", SOURCE_OF_JOB, ids=lambda job: job.__name__)
-def test_a_batch_that_was_written_but_not_committed_counts_once(spark, land, output, monkeypatch, job):
+def test_a_batch_that_was_written_but_not_committed_counts_once(
+    spark, land, output, monkeypatch, job
+):
     tables, source = odd_rows.tables(seed=2), SOURCE_OF_JOB[job]
     for name in ("playlists", "playlist_items"):
         land(name, tables[name])
@@ -87,7 +89,9 @@ def test_a_late_comment_joins_two_sessions(spark, land, output):
         sessions = streams.stream_commenter_sessions(spark, land("video_comments", rows), output)
         return sessions.selectExpr("hour(first_comment_at)", "n_comments")
 
-    assert_rows(sessions_after("10:00:00", "11:00:00", "11:30:00.000001"), [(10, 1), (11, 1), (11, 1)])
+    assert_rows(
+        sessions_after("10:00:00", "11:00:00", "11:30:00.000001"), [(10, 1), (11, 1), (11, 1)]
+    )
     assert_rows(sessions_after("10:30:00", "09:45:00"), [(9, 4), (11, 1)])
 
 

@@ -40,7 +40,7 @@ def test_a_table_can_be_replaced_by_a_result_of_itself(table, rows):
 
 def test_a_failed_write_is_never_seen(spark, table, rows):
     table.replace(rows(("a", 1)), run=1)
-    failing = spark.range(4).selectExpr("'b' AS key", "if(id = 3, raise_error('lost'), id) AS score")
+    failing = spark.range(4).selectExpr("'b' key", "if(id = 3, raise_error('lost'), id) score")
     with pytest.raises(Exception, match="lost"):
         table.append(failing, run=2)
     assert_rows(table.read(), [("a", 1)])
@@ -63,7 +63,8 @@ def test_an_append_must_fit_the_table(table, rows):
 
 
 def test_the_last_upsert_of_a_key_wins(table, rows):
-    for batch in ([("a", 5), ("b", 1), (None, 1)], [("a", 3), (None, 2)], [], [("a", None), ("c", 1)]):
+    first = [("a", 5), ("b", 1), (None, 1)]
+    for batch in (first, [("a", 3), (None, 2)], [], [("a", None), ("c", 1)]):
         table.upsert(rows(*batch), ["key"])
     assert_rows(table.read(), [("a", None), ("b", 1), ("c", 1), (None, 2)])
 

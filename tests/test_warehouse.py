@@ -17,6 +17,7 @@ from reelmart.sources.inputs import LayoutError
 from reelmart.warehouse.catalog import Warehouse
 from reelmart.warehouse.relations import RELATIONS
 from tests.comparison import assert_matches_sql, assert_rows
+from tests.inputs import EXAMPLE
 
 
 def files_in(folder: str) -> set[Path]:
@@ -76,9 +77,14 @@ def test_a_refresh_replaces_its_own_target_only(spark, small_dir, example_dir, o
 
 @pytest.mark.parametrize(
     "table, column, message",
-    [("video_stats", "view_count", "lacks the columns view_count"), ("playlist_items", "id", "neither")],
+    [
+        ("video_stats", "view_count", "lacks the columns view_count"),
+        ("playlist_items", "id", "neither"),
+    ],
 )
-def test_a_table_without_a_needed_column_is_refused(spark, make_input, output, table, column, message):
+def test_a_table_without_a_needed_column_is_refused(
+    spark, make_input, output, table, column, message
+):
     data_dir = make_input()
     path = f"{data_dir}/{table}.parquet"
     pq.write_table(pq.read_table(path).drop_columns(column), path)
@@ -132,11 +138,21 @@ def test_each_layer_runs_alone_on_the_published_one_below(spark, example_dir, em
     assert (files_in(f"{output}/dev/bronze"), files_in(f"{output}/dev/gold")) == (bronze, marts)
 
 
+def test_a_video_that_turns_private_gets_a_new_version(spark, example_dir, make_input, output):
+    jobs.snapshot_warehouse(spark, example_dir, output)
+    next_load = make_input(**EXAMPLE | {"video_stats": EXAMPLE["video_stats"][1:]})
+    next_day = datetime(2025, 1, 2)
+    jobs.build_bronze_layer(spark, next_load, output, next_day)
+    merged = jobs.snapshot_warehouse(spark, next_load, output, next_day)
+    assert_rows(merged, [("videos", 6, 1, 1), ("playlists", 3, 0, 0)])
+
+
 def test_the_daily_run_retries_stops_and_restarts(spark, small_dir, output, outage):
     builds = outage(bronze_comments=2, silver_comments=3)
     with pytest.raises(OSError, match="outage"):
         daily_run(spark, small_dir, output)
-    assert (builds["bronze_comments"], builds["silver_comments"], builds["content_mix"]) == (3, 3, 0)
+    assert builds["bronze_comments"] == builds["silver_comments"] == 3
+    assert builds["content_mix"] == 0
 
     kept = [f"{output}/dev/{name}" for name in ("exports", "raw", "video_history", "bronze")]
     before = list(map(files_in, kept))
@@ -150,7 +166,9 @@ def test_the_daily_run_retries_stops_and_restarts(spark, small_dir, output, outa
 
 def test_the_next_day_replaces_the_layers_and_extends_the_logs(spark, small_dir, odd_dir, output):
     daily_run(spark, small_dir, output)
-    assert_matches_sql(daily_run(spark, odd_dir, output, datetime(2025, 1, 3)), DAILY_SUMMARY, odd_dir)
+    assert_matches_sql(
+        daily_run(spark, odd_dir, output, datetime(2025, 1, 3)), DAILY_SUMMARY, odd_dir
+    )
     log = Warehouse(spark, output).store.table("crawl_metadata").read()
     runs = log.select("last_crawl_at").where("year(last_crawl_at) = 2025").distinct()
     assert_rows(runs, [(datetime(2025, 1, 2),), (datetime(2025, 1, 3),)])
