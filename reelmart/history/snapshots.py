@@ -132,6 +132,7 @@ def merge_updates(table: Table, rows: DataFrame, snapshot: Snapshot, time: str)
     """
     incoming = rows.select(snapshot.key, *snapshot.tracked, F.col(time).alias("valid_from"))
     if table.exists():
+        incoming = materialize(incoming)
         touched = incoming.select(snapshot.key).distinct()
         stored = rows_with_keys(table.read(), touched, [snapshot.key])
         incoming = incoming.unionByName(stored.drop("valid_to"))

@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelmart.operators.joins import lookup
-from reelmart.operators.ranking import with_sort_position
+from reelmart.operators.ranking import number_rows
 
 TOPICS = 12
-MAX_TERMS = 20_000
+# The size of the model. Beyond this many terms, rarer ones share the dimensions of others.
+MAX_DIMENSIONS = 2**17
 TERMS_SHOWN = 8
 MIN_TERM_COMMENTS = 5
 # How many times likelier than by chance two comments with a term must be on the same video.
@@ -41,7 +42,7 @@ def term_counts(comments: DataFrame) -> DataFrame:
 
 
 def vocabulary(counts: DataFrame) -> DataFrame:
-    """The model's terms and their `index`: the most used of those that gather in some videos."""
+    """The terms that gather in some videos, with their `rank` by use and their vector `index`."""
     uses = F.col("uses")
     sizes = counts.groupBy("video_id").agg(F.sum(uses).alias("video_uses"))
     video_share = F.col("video_uses") / counts.select(F.sum(uses)).scalar()
@@ -53,15 +54,13 @@ def vocabulary(counts: DataFrame) -> DataFrame:
         .groupBy("term")
         .agg(F.sum(uses).alias("uses"), F.sum("pairs").alias("pairs"))
         .where((uses >= MIN_TERM_COMMENTS) & (concentration >= MIN_CONCENTRATION))
-        .orderBy(F.desc("uses"), "term")
-        .limit(MAX_TERMS)
     )
-    numbered = with_sort_position(chosen, F.desc("uses"), "term")
-    return numbered.select("term", (F.col("sort_position") - 1).cast("int").alias("index"))
+    index = F.pmod(F.col("rank") - 1, F.lit(MAX_DIMENSIONS)).cast("int").alias("index")
+    return number_rows(chosen, [F.desc("uses"), "term"], "rank").select("term", "rank", index)
 
 
 def documents(counts: DataFrame, terms: DataFrame, n_terms: int) -> DataFrame:
-    """One sparse vector per video, no longer than the vocabulary.
+    """One sparse vector per video that uses any term, no longer than the model has dimensions.
 
     Counts are damped, so that a video with a third of all comments does not set the themes alone.
     """
@@ -69,13 +68,15 @@ def documents(counts: DataFrame, terms: DataFrame, n_terms: int) -> DataFrame:
     # The stored form of a sparse vector, which lets Spark build it without a Python function.
     stored = F.struct(
         F.lit(0).alias("type"),
-        F.lit(n_terms).alias("size"),
+        F.lit(min(n_terms, MAX_DIMENSIONS)).alias("size"),
         F.col("entries.index").alias("indices"),
         F.col("entries.weight").alias("values"),
     )
     vector = F.from_json(F.to_json(F.struct(stored.alias("v"))), StructType().add("v", VectorUDT()))
     return (
-        counts.join(F.broadcast(terms), "term")
+        counts.join(terms, "term")
+        .groupBy("video_id", "index")
+        .agg(F.sum("uses").alias("uses"))
         .groupBy("video_id")
         .agg(entries.alias("entries"))
         .select("video_id", vector["v"].alias("features"))
@@ -91,6 +92,9 @@ def fit(vectors: DataFrame, n_documents: int, topics: int = TOPICS) -> PipelineM
         learningOffset=1.0,
         seed=0,
     )
+    if n_documents <= DOCUMENTS_PER_ITERATION:
+        # So few documents are stored as one file, and would be left to a single core.
+        vectors = vectors.repartition(vectors.sparkSession.sparkContext.defaultParallelism)
     return Pipeline(stages=[lda]).fit(vectors)
 
 
@@ -100,13 +104,19 @@ def describe(model: PipelineModel, terms: DataFrame) -> DataFrame:
     words = F.sort_array(F.collect_list(F.struct("place", "term")))["term"]
     return (
         leading.select("topic", F.posexplode("termIndices").alias("place", "index"))
-        .join(terms, "index")
+        .join(terms.where(F.col("rank") <= MAX_DIMENSIONS), "index")
         .groupBy("topic")
         .agg(F.array_join(words, " ").alias("top_terms"))
     )
 
 
-def video_mixes(model: PipelineModel, vectors: DataFrame) -> DataFrame:
-    """Each video's `share` of every `topic`. A video's shares add up to 1."""
-    shares = vector_to_array(F.col("topicDistribution"))
-    return model.transform(vectors).select("video_id", F.posexplode(shares).alias("topic", "share"))
+def video_mixes(model: PipelineModel, vectors: DataFrame, videos: DataFrame) -> DataFrame:
+    """Each video's `share` of every `topic`. A video without a vector gets the model's prior."""
+    prior = model.stages[0].estimatedDocConcentration().toArray()
+    inferred = model.transform(vectors).select(
+        "video_id", vector_to_array(F.col("topicDistribution")).alias("shares")
+    )
+    shares = F.coalesce("shares", F.lit((prior / prior.sum()).tolist()))
+    return videos.join(inferred, "video_id", "left").select(
+        "video_id", F.posexplode(shares).alias("topic", "share")
+    )

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.operators.joins import lookup
-from reelmart.operators.lineage import materialize, materialize_with_totals
+from reelmart.operators.lineage import cached, materialize, materialize_with_totals
+
+LINKS_PER_BLOCK = 4096
 
 
 def pagerank(nodes: DataFrame, links: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -15,27 +17,47 @@ def pagerank(nodes: DataFrame, links: DataFrame, iterations: int, damping: float
     only the links and the previous inflow. Links that lead to no node are ignored.
     """
     nodes, totals = materialize_with_totals(nodes, count=F.count("*"))
-    links = materialize(lookup(links, nodes.toDF("dst"), ["dst"]))
     n_nodes = max(totals["count"], 1)
-    out_links = links.groupBy("src").agg(F.count("*").alias("out_links"))
-    weighted = materialize(lookup(links, out_links, ["src"]))
-
-    base, inflow = 1 / n_nodes, nodes.limit(0).withColumn("inflow", F.lit(0.0))
-    for _ in range(iterations):
-        passed_on = damping * (base + F.zeroifnull("inflow")) / F.col("out_links")
-        received = (
-            lookup(weighted, inflow.withColumnRenamed("node", "src"), ["src"], "left")
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.sum(passed_on).alias("inflow"))
-        )
-        inflow, totals = materialize_with_totals(received, passed=F.sum("inflow"))
-        base = (1 - (totals["passed"] or 0)) / n_nodes
-
+    links = materialize(lookup(links, nodes.toDF("dst"), ["dst"]))
+    out_links = links.groupBy(F.col("src").alias("node")).agg(F.count("*").alias("out_links"))
     in_links = links.groupBy(F.col("dst").alias("node")).agg(F.count("*").alias("in_links"))
+
+    base, inflow = 1 / n_nodes, nodes.limit(0).selectExpr("node", "1L AS blocks", "0D AS inflow")
+    with cached(_in_blocks(links, out_links)) as placed:
+        for _ in range(iterations):
+            received = _pass_on(placed, inflow, base, damping)
+            inflow, totals = materialize_with_totals(received, passed=F.sum("inflow"))
+            base = (1 - (totals["passed"] or 0)) / n_nodes
+
     return (
         nodes.join(in_links, "node", "left")
-        .join(out_links.withColumnRenamed("src", "node"), "node", "left")
+        .join(out_links, "node", "left")
         .join(inflow, "node", "left")
         .fillna(0, ["in_links", "out_links", "inflow"])
         .select("node", "in_links", "out_links", (base + F.col("inflow")).alias("score"))
     )
+
+
+def _in_blocks(links: DataFrame, out_links: DataFrame) -> DataFrame:
+    """Partition the links once for all iterations, cutting a node's many links into blocks."""
+    degrees = out_links.withColumn("blocks", F.ceil(F.col("out_links") / LINKS_PER_BLOCK))
+    sources = degrees.toDF("src", "out_links", "src_blocks")
+    targets = degrees.selectExpr("node AS dst", "blocks AS dst_blocks")
+    return (
+        lookup(lookup(links, sources, ["src"]), targets, ["dst"], "left")
+        .withColumn("block", F.pmod(F.xxhash64("dst"), F.col("src_blocks")))
+        .drop("src_blocks")
+        .repartition("src", "block")
+        .sortWithinPartitions("src", "block")
+    )
+
+
+def _pass_on(links: DataFrame, inflow: DataFrame, base: float, damping: float) -> DataFrame:
+    block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    offered = inflow.select(F.col("node").alias("src"), block.alias("block"), "inflow")
+    share = damping * (base + F.zeroifnull("inflow")) / F.col("out_links")
+    return (
+        links.join(offered, ["src", "block"], "left")
+        .groupBy(F.col("dst").alias("node"), F.col("dst_blocks").alias("blocks"))
+        .agg(F.sum(share).alias("inflow"))
+    )

@@ -41,11 +41,12 @@ def daily_run(
     """
     warehouse = Warehouse(spark, output, target)
     store, raw = warehouse.store, warehouse.store.within("raw")
-    stages = _Stages(store, Run(data_dir, run_time))
+    stages = _Stages(store, Run.of(spark, data_dir, run_time))
 
     stages.run("ingest", partial(ingest_crawl, spark, data_dir, store.path, run_time), retries=0)
     stages.run("load", partial(load_exports, store, raw))
-    refresh = Refresh(warehouse, Run(raw.path, run_time), resume=BRONZE in stages.finished)
+    from_raw = Run.of(spark, raw.path, run_time)
+    refresh = Refresh(warehouse, from_raw, resume=BRONZE in stages.finished)
     for layer in LAYERS:
         stages.run(layer, partial(refresh.publish_layer, layer))
     stages.run("checks", partial(check_published, warehouse, SUITE, "report"))

@@ -76,22 +76,21 @@ def video_recommendations(
 def comment_topics(
     spark: SparkSession, data_dir: str, output: str | None = None, n_topics: int = topics.TOPICS
 ) -> DataFrame:
-    """Each video's share of every theme found in the comments, with the theme's main words.
+    """Each commented video's share of every theme in the comments, with the theme's main words.
 
-    A video whose comments hold no thematic word has no rows.
+    A video's shares add up to 1. If no word marks any theme, there is a single one without words.
     """
     store = Store(spark, output).within("comment_topics")
-    counts = materialize(topics.term_counts(Dataset(spark, data_dir).comments))
+    comments = Dataset(spark, data_dir).comments
+    videos = comments.select("video_id").distinct()
+    counts = materialize(topics.term_counts(comments))
     terms = store.publish("vocabulary", topics.vocabulary(counts))
-    vectors, totals = materialize_with_totals(
-        topics.documents(counts, terms, terms.count()), videos=F.count("*")
-    )
-    if not totals["videos"]:
-        return spark.createDataFrame(
-            [], "video_id string, topic int, share double, top_terms string"
-        )
-    models.save_model(topics.fit(vectors, totals["videos"], n_topics), store)
-    model = models.load_model(store)
-    themes = store.publish("topics", topics.describe(model, terms))
-    mixes = topics.video_mixes(model, vectors).join(themes, "topic")
+    vectors = materialize(topics.documents(counts, terms, terms.count()))
+    if n_documents := vectors.count():
+        models.save_model(topics.fit(vectors, n_documents, n_topics), store)
+        model = models.load_model(store)
+        themes = store.publish("topics", topics.describe(model, terms))
+        mixes = topics.video_mixes(model, vectors, videos).join(themes, "topic")
+    else:
+        mixes = videos.withColumns({"topic": F.lit(0), "share": F.lit(1.0), "top_terms": F.lit("")})
     return store.publish("video_topics", mixes.select("video_id", "topic", "share", "top_terms"))

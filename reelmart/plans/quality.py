@@ -15,7 +15,7 @@ from reelmart.quality.suite import MAX_COMMENT_LENGTH
 from reelmart.sources.schemas import RAW_TABLES, SCHEMAS
 from reelmart.sources.tables import Store
 
-# Child table, key column and parent table of the references between the raw tables.
+# Child table, key column and parent table of the links between the raw tables.
 RAW_LINKS = (
     ("playlists", "channel_id", "channels"),
     ("playlist_items", "playlist_id", "playlists"),
@@ -75,18 +75,14 @@ def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values of each enumerated column, counted, with those outside its list flagged."""
     data = Dataset(spark, data_dir)
-    enumerations = (
-        ("silver_comments", data.comments, "sentiment", SENTIMENTS),
-        ("silver_videos", data.entries, "video_type", VIDEO_TYPES),
-        ("silver_videos", data.entries, "duration_bucket", DURATION_BUCKETS),
-        ("crawl_metadata", data.raw("crawl_metadata"), "status", (SUCCESS,)),
-    )
-    return union_all(
-        _labelled(
-            violations.accepted_values(rows, column, values), table_name=table, column_name=column
-        )
-        for table, rows, column, values in enumerations
-    )
+    profiles = {
+        "silver_comments": violations.accepted_values(data.comments, sentiment=SENTIMENTS),
+        "silver_videos": violations.accepted_values(
+            data.entries, video_type=VIDEO_TYPES, duration_bucket=DURATION_BUCKETS
+        ),
+        "crawl_metadata": violations.accepted_values(data.raw("crawl_metadata"), status=[SUCCESS]),
+    }
+    return union_all(_labelled(rows, table_name=table) for table, rows in profiles.items())
 
 
 def check_accepted_range(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,7 +34,8 @@ def refresh_warehouse(
     before anything is published. With `resume`, a stopped refresh of the same run is finished.
     """
     warehouse = Warehouse(spark, output, target)
-    Refresh(warehouse, Run(data_dir, run_time, items_table), resume=resume, strict=strict).publish()
+    run = Run.of(spark, data_dir, run_time, items_table)
+    Refresh(warehouse, run, resume=resume, strict=strict).publish()
     return warehouse.inventory().drop("attempt")
 
 
@@ -61,7 +62,7 @@ def resume_refresh(
 
     The two attempts share nothing but their arguments and what the first one stored.
     """
-    folder, run = Store(spark, output).path, Run(data_dir, run_time)
+    folder, run = Store(spark, output).path, Run.of(spark, data_dir, run_time)
     Refresh(Warehouse(spark, folder, target), run, resume=True).publish(stop_after)
     warehouse = Warehouse(spark, folder, target)
     Refresh(warehouse, run, resume=True).publish()
@@ -76,7 +77,7 @@ def build_bronze_layer(
     target: str = "dev",
 ) -> DataFrame:
     """Publish the bronze layer and check it, together with the raw comments."""
-    return _build_layer(Warehouse(spark, output, target), Run(data_dir, run_time), BRONZE)
+    return _build_layer(Warehouse(spark, output, target), Run.of(spark, data_dir, run_time), BRONZE)
 
 
 def build_silver_layer(
@@ -87,7 +88,7 @@ def build_silver_layer(
     target: str = "dev",
 ) -> DataFrame:
     """Publish and check the silver layer. Bronze is built first only if it is not published."""
-    return _build_layer(Warehouse(spark, output, target), Run(data_dir, run_time), SILVER)
+    return _build_layer(Warehouse(spark, output, target), Run.of(spark, data_dir, run_time), SILVER)
 
 
 def build_gold_layer(
@@ -98,7 +99,7 @@ def build_gold_layer(
     target: str = "dev",
 ) -> DataFrame:
     """Publish and check the ten marts. Lower layers are built first only if not published."""
-    return _build_layer(Warehouse(spark, output, target), Run(data_dir, run_time), GOLD)
+    return _build_layer(Warehouse(spark, output, target), Run.of(spark, data_dir, run_time), GOLD)
 
 
 def quality_report(
@@ -116,7 +117,7 @@ def quality_report(
     `FailedChecksError` once the report is written.
     """
     warehouse = Warehouse(spark, output, target)
-    Refresh(warehouse, Run(data_dir, run_time), _unpublished(warehouse, LAYERS)).publish()
+    _publish_missing(warehouse, Run.of(spark, data_dir, run_time), LAYERS)
     report = check_published(warehouse, checks, "report")
     if fail:
         raise_on_failures(report)
@@ -137,7 +138,7 @@ def snapshot_warehouse(
     many of them this run opened and closed.
     """
     warehouse, now = Warehouse(spark, output, target), time_literal(run_time)
-    Refresh(warehouse, Run(data_dir, run_time), _unpublished(warehouse, [BRONZE, SILVER])).publish()
+    _publish_missing(warehouse, Run.of(spark, data_dir, run_time), [BRONZE, SILVER])
 
     def merge(name: str, snapshot: snapshots.Snapshot) -> DataFrame:
         table = warehouse.store.within("snapshots").table(name)
@@ -153,11 +154,11 @@ def snapshot_warehouse(
         return merge("videos", snapshots.VIDEOS).union(merge("playlists", snapshots.PLAYLISTS))
 
 
-def _unpublished(warehouse: Warehouse, layers: Sequence[str]) -> list[str]:
-    return [layer for layer in layers if not warehouse.has_layer(layer)]
+def _publish_missing(warehouse: Warehouse, run: Run, layers: Sequence[str]) -> None:
+    Refresh(warehouse, run, [layer for layer in layers if not warehouse.has_layer(layer)]).publish()
 
 
 def _build_layer(warehouse: Warehouse, run: Run, layer: str) -> DataFrame:
-    below = LAYERS[: LAYERS.index(layer)]
-    Refresh(warehouse, run, [*_unpublished(warehouse, below), layer]).publish()
+    _publish_missing(warehouse, run, LAYERS[: LAYERS.index(layer)])
+    Refresh(warehouse, run, [layer]).publish()
     return check_published(warehouse, LAYER_CHECKS[layer], layer).drop("passed")

@@ -71,15 +71,24 @@ def relationships(
 ) -> DataFrame:
     """The child's values that no parent row has, with their numbers of rows."""
     known = parent.select(F.col(parent_column or column).alias("key_value")).distinct()
-    return _value_counts(child, column, "key_value").join(known, "key_value", "left_anti")
-
-
-def accepted_values(rows: DataFrame, column: str, values: Sequence) -> DataFrame:
-    """Every value that occurs in a column, with its number of rows and whether it is `accepted`."""
-    counted = _value_counts(rows, column, "found_value")
-    return counted.withColumn("accepted", F.col("found_value").isin(*values))
+    return (
+        child.groupBy(F.col(column).alias("key_value"))
+        .agg(F.count("*").alias("n_rows"))
+        .where(F.isnotnull("key_value"))
+        .join(known, "key_value", "left_anti")
+    )
 
 
-def _value_counts(rows: DataFrame, column: str, name: str) -> DataFrame:
-    present = rows.where(F.col(column).isNotNull())
-    return present.groupBy(F.col(column).alias(name)).agg(F.count("*").alias("n_rows"))
+def accepted_values(rows: DataFrame, **lists: Sequence[str]) -> DataFrame:
+    """Every value in the named text columns, with its rows and whether its column's list has it."""
+    listed = [
+        (F.col("column_name") == column) & F.col("found_value").isin(*values)
+        for column, values in lists.items()
+    ]
+    return (
+        rows.unpivot([], list(lists), "column_name", "found_value")
+        .groupBy("column_name", "found_value")
+        .agg(F.count("found_value").alias("n_rows"))
+        .where(F.col("n_rows") > 0)
+        .withColumn("accepted", reduce(operator.or_, listed))
+    )

@@ -191,29 +191,16 @@ def latest_pages(pages: DataFrame, endpoint: Endpoint) -> DataFrame:
     return top_per_group(own, PAGE_KEY, [F.desc("page_id")], 1, "_fetch").drop("_fetch")
 
 
-def split_pages(pages: DataFrame) -> DataFrame:
-    """One row per page with its `items`. A broken page has a `fault` and keeps its `body`."""
-    page = F.col("page")
-    fault = F.when(page["items"].isNull(), page_fault(page))
-    return pages.withColumn("page", parse_body(PAGE_FIELDS)).select(
-        "page_id",
-        F.col("channel_id").alias("crawled_channel_id"),
-        *PAGE_KEY,
-        "page.items",
-        fault.alias("fault"),
-        F.when(fault.isNotNull(), F.col("body")).alias("body"),
-    )
-
-
 def flatten_items(pages: DataFrame, endpoint: Endpoint) -> DataFrame:
-    """One row per item of the split pages, and one per broken page.
+    """One row per item of the pages, one per broken page, and one without `item_no` per empty page.
 
     Rows that are `rejected` have the reason in `rejection` and the offending JSON in `source`.
     """
     items = F.slice("items", 1, 1) if endpoint.first_item_only else F.col("items")
     texts = F.when(F.col("fault").isNull(), items).otherwise(F.array("body"))
     parsed = (
-        pages.select("*", F.posexplode(texts).alias("index", "source"))
+        _split_pages(pages)
+        .select("*", F.posexplode_outer(texts).alias("index", "source"))
         .drop("items", "body")
         .withColumn("item", F.from_json("source", endpoint.item_schema, STRICT_JSON))
     )
@@ -222,7 +209,7 @@ def flatten_items(pages: DataFrame, endpoint: Endpoint) -> DataFrame:
         for name, field in endpoint.fields.items()
         if field.required
     ]
-    rejection = F.coalesce("fault", *missing_ids)
+    rejection = F.when(F.isnotnull("index"), F.coalesce("fault", *missing_ids))
     return parsed.select(
         "page_id",
         (F.col("index") + 1).alias("item_no"),
@@ -237,7 +224,8 @@ def flatten_items(pages: DataFrame, endpoint: Endpoint) -> DataFrame:
 
 def accepted(flattened: DataFrame) -> DataFrame:
     """The usable rows of flattened pages."""
-    return flattened.where(~F.col("rejected")).drop("rejection", "source", "rejected")
+    usable = flattened.where(~F.col("rejected") & F.isnotnull("item_no"))
+    return usable.drop("rejection", "source", "rejected")
 
 
 def rejected(flattened: DataFrame) -> DataFrame:
@@ -251,5 +239,19 @@ def flatten_to_table(pages: DataFrame, endpoint: Endpoint, table: Table) -> Data
 
     Broken pages and items without an id are set aside in the table's `rejected` partition.
     """
-    flattened = flatten_items(split_pages(latest_pages(pages, endpoint)), endpoint)
+    flattened = flatten_items(latest_pages(pages, endpoint), endpoint)
     return accepted(table.replace(flattened, partition_by=["rejected"]))
+
+
+def _split_pages(pages: DataFrame) -> DataFrame:
+    """One row per page with its `items`. A broken page has a `fault` and keeps its `body`."""
+    page = F.col("page")
+    fault = F.when(page["items"].isNull(), page_fault(page))
+    return pages.withColumn("page", parse_body(PAGE_FIELDS)).select(
+        "page_id",
+        F.col("channel_id").alias("crawled_channel_id"),
+        *PAGE_KEY,
+        "page.items",
+        fault.alias("fault"),
+        F.when(fault.isNotNull(), F.col("body")).alias("body"),
+    )

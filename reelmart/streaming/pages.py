@@ -1,6 +1,7 @@
 """Comments flattened from API pages as they land."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from reelmart.sources import pages as api
@@ -18,7 +19,7 @@ class LandedComments(Stream):
     source = "api_pages"
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        threads = arrivals.where(arrivals["endpoint"] == api.COMMENT_THREADS.name)
+        threads = arrivals.where(F.col("endpoint") == api.COMMENT_THREADS.name)
         return threads.writeStream.foreachBatch(self._merge)
 
     def read(self) -> DataFrame:
@@ -29,8 +30,10 @@ class LandedComments(Stream):
         return api.rejected(self._items())
 
     def _merge(self, pages: DataFrame, _: int) -> None:
-        split = api.split_pages(api.latest_pages(pages, api.COMMENT_THREADS))
-        self.table.upsert(split, api.PAGE_KEY, precedence=["page_id"])
+        rows = api.flatten_items(api.latest_pages(pages, api.COMMENT_THREADS), api.COMMENT_THREADS)
+        page = ["page_id", *api.PAGE_KEY]
+        content = F.collect_list(F.struct(*rows.drop(*page).columns)).alias("rows")
+        self.table.upsert(rows.groupBy(page).agg(content), api.PAGE_KEY, precedence=["page_id"])
 
     def _items(self) -> DataFrame:
-        return api.flatten_items(self.table.read(), api.COMMENT_THREADS)
+        return self.table.read().select("*", F.inline("rows")).drop("rows")

@@ -1,16 +1,18 @@
 """The nineteen relations of the warehouse and what each is built from."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import datetime
 from functools import partial
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelmart.functions.dates import utc_wall_time
 from reelmart.layers import bronze, comment_marts, silver, video_marts
 from reelmart.operators.lineage import materialize
 from reelmart.session import run_concurrently
+from reelmart.sources.files import Files
 from reelmart.sources.inputs import LayoutError, conform, missing_columns, open_input
 from reelmart.sources.schemas import RAW_TABLES
 
@@ -26,15 +28,19 @@ class Run:
 
     source: str
     run_time: datetime
-    items_table: str = NARROW_ITEMS
+    items_table: str
+
+    @classmethod
+    def of(
+        cls, spark: SparkSession, source: str, run_time: datetime, items_table: str = NARROW_ITEMS
+    ) -> "Run":
+        """A run that equals every other one with this folder and time, however they are spelt."""
+        folder = str(source)
+        return cls(Files(spark, folder).absolute(folder), utc_wall_time(run_time), items_table)
 
     def to_record(self) -> dict:
         """The run as it is recorded with each relation."""
-        return {
-            "source": str(self.source),
-            "run_time": self.run_time.isoformat(),
-            "items_table": self.items_table,
-        }
+        return {**asdict(self), "run_time": self.run_time.isoformat()}
 
     @classmethod
     def from_record(cls, record: dict) -> "Run":

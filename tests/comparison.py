@@ -37,13 +37,17 @@ def assert_rows(result: DataFrame, expected: Iterable[tuple]) -> None:
     assert len(actual_rows) == len(expected_rows), f"got {len(actual_rows)} rows"
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(
+    result: DataFrame, sql: str, data_dir: str, allow_empty: bool = True
+) -> None:
     """Assert that a result has the columns, types and rows of a DuckDB query."""
     connection = connect(data_dir)
     described = connection.sql(f"DESCRIBE {sql}").fetchall()
     columns = [(name, SPARK_TYPES.get(kind, kind)) for name, kind, *_ in described]
     assert result.dtypes == columns, f"got {result.dtypes}, expected {columns}"
-    assert_rows(result, connection.sql(sql).fetchall())
+    expected = connection.sql(sql).fetchall()
+    assert expected or allow_empty, "the input gives this query nothing to return"
+    assert_rows(result, expected)
 
 
 def _same(actual: object, expected: object) -> bool:

@@ -16,6 +16,7 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),

@@ -1,7 +1,7 @@
 """Random input tables that are as odd as their layouts allow.
 
 Everything is made up for the tests, and much of it is deliberately corrupted. Ids come from small
-sets, so ties, repeats, conflicts and dangling references are everywhere. Two videos are in most
+sets, so ties, repeats, conflicts and dangling keys are everywhere. Two videos are in most
 playlists, and a few authors comment on everything.
 """
 

@@ -9,7 +9,7 @@ from random import Random
 import pytest
 
 from reelmart.analytics import lineups
-from reelmart.operators import joins, similarity
+from reelmart.operators import joins, pagerank, similarity
 from reelmart.operators.components import connected_components
 from reelmart.operators.similarity import similar_sets
 from reelmart.plans import reports, reports_sql
@@ -23,6 +23,7 @@ def everything_is_hot(monkeypatch):
     """Make small inputs take the routes meant for widespread members and viral videos."""
     monkeypatch.setattr(similarity, "WIDESPREAD_ABOVE", 2)
     monkeypatch.setattr(joins, "BLOCK_ROWS", 3)
+    monkeypatch.setattr(pagerank, "LINKS_PER_BLOCK", 1)
     monkeypatch.setattr(lineups, "MIN_ADDED_ROWS", 0)
 
 
@@ -91,7 +92,7 @@ def test_connected_components_of_a_long_chain_a_star_and_a_pair(spark):
     assert list(components.values()) == [list(range(401)), list(range(1000, 1300)), [2000, 2001]]
 
 
-def test_mention_influence(spark, odd_dir):
+def test_mention_influence(spark, odd_dir, everything_is_hot):
     comments = Dataset(spark, odd_dir).comments.collect()
     handle = re.compile(r"@\w+", re.ASCII)
     written = [

@@ -114,14 +114,17 @@ SQL_OF_JOB = {
     streams.stream_view_milestones: streams_sql.VIEW_MILESTONES,
 }
 
-every_job = pytest.mark.parametrize("job", SQL_OF_JOB, ids=lambda job: job.__name__)
+LAYERS_AND_MARTS = [
+    job for job in SQL_OF_JOB if job.__module__ in (layers.__name__, marts.__name__)
+]
 
 
-@every_job
-def test_on_sample_tables(spark, small_dir, job):
-    assert_matches_sql(job(spark, small_dir), SQL_OF_JOB[job], small_dir)
+@pytest.mark.parametrize("job", LAYERS_AND_MARTS)
+def test_on_sample_tables(spark, medium_dir, job):
+    assert_matches_sql(job(spark, medium_dir), SQL_OF_JOB[job], medium_dir)
 
 
-@every_job
+@pytest.mark.parametrize("job", SQL_OF_JOB)
 def test_on_odd_rows(spark, odd_dir, job):
-    assert_matches_sql(job(spark, odd_dir), SQL_OF_JOB[job], odd_dir)
+    result = job(spark, odd_dir)
+    assert_matches_sql(result, SQL_OF_JOB[job], odd_dir, allow_empty=False)
