@@ -1,10 +1,11 @@
 """An exact Jaccard self-join of sets that does not pair up all holders of a common member.
 
-Two things keep the work close to the size of the input and the result.
+Of each pair, the larger set (side a) looks for the smaller (side b). Two things keep the work
+close to the size of the input and the result.
 
-* A set that must share k members with a partner still meets that partner if it holds back any
-  k - 1 of them (the prefix filter of Chaudhuri, Ganti and Kaushik, ICDE 2006). Each set holds back
-  its most widespread members, which are looked up afterwards for the promising pairs only.
+* A set that must share k members with a partner still meets that partner if it holds back its
+  k - 1 most widespread ones (the prefix filter; see Xiao, Wang, Lin and Yu, WWW 2008). These are
+  looked up afterwards, for the promising pairs only.
 * A set may be given as several disjoint parts, and a part may belong to many sets. Members that
   many sets have in common are then stored and compared once.
 """
@@ -23,6 +24,8 @@ from reelmart.operators.ranking import top_per_group
 WIDESPREAD_ABOVE = 32
 MAX_HELD_BACK = 1000
 
+SIDES = ("a", "b")
+
 
 def similar_sets(
     members: DataFrame, min_shared: int, min_jaccard: Fraction, parts: DataFrame | None = None
@@ -33,87 +36,75 @@ def similar_sets(
     Without `parts`, each part is a set. Returns `set_a`, `set_b` (the greater id), `size_a`,
     `size_b`, `shared` and `jaccard`.
     """
+
+    def enough(shared: Column) -> Column:
+        return (shared >= min_shared) & _at_least(shared, min_jaccard, _union(shared))
+
     members = materialize(members.toDF("part", "member"))
     sets = materialize(_sized_sets(members, parts, min_shared, min_jaccard))
     bounds = sets.groupBy("part", "part_size").agg(
         F.count("*").alias("holders"),
         F.min("size").alias("smallest"),
         F.max("size").alias("largest"),
-        F.min("part_spare").alias("spare"),
+        *[F.expr(f"min(spare_{side} div n_parts) AS spare_{side}") for side in SIDES],
     )
     spread = members.groupBy("member").agg(F.count("*").alias("spread")).where("spread > 1")
     common = materialize(lookup(lookup(members, spread, ["member"]), bounds, ["part"]))
-    held_back = top_per_group(
-        common.where(F.col("spread") > WIDESPREAD_ABOVE),
-        ["part"],
-        [F.desc("spread"), "member"],
-        MAX_HELD_BACK,
-        "place",
-    ).where("place <= spare")
 
-    def enough(shared: Column) -> Column:
-        union = F.col("size_a") + F.col("size_b") - shared
-        return (shared >= min_shared) & (
-            shared * min_jaccard.denominator >= union * min_jaccard.numerator
-        )
-
-    probes = rows_without_keys(common, held_back, ["part", "member"])
-    found = _set_overlaps(_part_overlaps(probes, common, bounds, min_jaccard), sets)
-    promising = materialize(found.where(enough(F.least(F.expr("found + spare_a"), "size_b"))))
-    shared = F.col("found") + F.zeroifnull("found_late")
-    late = _held_back_overlaps(promising, held_back, common, sets)
-    pairs = promising.join(late, ["set_a", "set_b"], "left").where(enough(shared))
-
-    sides = [
-        F.struct(F.col(f"set_{x}").alias("id"), F.col(f"size_{x}").alias("size")) for x in "ab"
-    ]
-    first, second = F.least(*sides), F.greatest(*sides)
-    return pairs.select(
-        first["id"].alias("set_a"),
-        second["id"].alias("set_b"),
-        first["size"].alias("size_a"),
-        second["size"].alias("size_b"),
-        shared.alias("shared"),
-        (shared / (F.col("size_a") + F.col("size_b") - shared)).alias("jaccard"),
+    widespread = common.where(F.col("spread") > WIDESPREAD_ABOVE)
+    widest_first = [F.desc("spread"), "member"]
+    ranked = materialize(top_per_group(widespread, ["part"], widest_first, MAX_HELD_BACK, "place"))
+    held_back = {side: ranked.where(f"place <= spare_{side}") for side in SIDES}
+    offered = {
+        side: rows_without_keys(common, held_back[side], ["part", "member"]) for side in SIDES
+    }
+
+    found = _set_overlaps(_part_overlaps(offered, bounds, min_jaccard), sets)
+    at_most = F.least(F.col("found") + F.greatest("spare_a", "spare_b"), "size_b")
+    promising = materialize(found.where(enough(at_most)))
+    late = _late_overlaps(promising, held_back, widespread, sets)
+    pairs = (
+        promising.join(late, ["set_a", "set_b"], "left")
+        .withColumn("shared", F.col("found") + F.zeroifnull("found_late"))
+        .where(enough(F.col("shared")))
     )
+    return _in_id_order(pairs)
 
 
 def _sized_sets(
     members: DataFrame, parts: DataFrame | None, min_shared: int, min_jaccard: Fraction
 ) -> DataFrame:
-    """One row per set and part, with the set's size and how many members may be held back."""
+    """One row per set and part, with the set's size and what it may hold back on either side."""
+
+    def too_few(share: Fraction) -> Column:
+        below_share = F.expr(f"(size * {share.numerator} - 1) div {share.denominator}")
+        return F.greatest(below_share, F.lit(min_shared - 1))
+
     part_sizes = members.groupBy("part").agg(F.count("*").alias("part_size"))
     if parts is None:
         sized = part_sizes.selectExpr("*", "part AS set", "part_size AS size", "1 AS n_parts")
+        spare_b = too_few(2 * min_jaccard / (1 + min_jaccard))
     else:
         whole = Window.partitionBy("set")
         sized = lookup(parts.toDF("set", "part"), part_sizes, ["part"]).withColumns(
             {"size": F.sum("part_size").over(whole), "n_parts": F.count("*").over(whole)}
         )
-    too_few = F.expr(f"(size * {min_jaccard.numerator} - 1) div {min_jaccard.denominator}")
-    return (
-        sized.where(F.col("size") >= min_shared)
-        .withColumn("spare", F.greatest(too_few, F.lit(min_shared - 1)))
-        .withColumn("part_spare", F.expr("spare div n_parts"))
-    )
+        # Both sides may hold back only if they do so in one order, which parts would break.
+        spare_b = F.lit(0)
+    spares = {"spare_a": too_few(min_jaccard), "spare_b": spare_b}
+    return sized.where(F.col("size") >= min_shared).withColumns(spares)
 
 
 def _part_overlaps(
-    probes: DataFrame, common: DataFrame, bounds: DataFrame, min_jaccard: Fraction
+    offered: dict[str, DataFrame], bounds: DataFrame, min_jaccard: Fraction
 ) -> DataFrame:
-    """The members found in both of two parts. Side a probes, and is that of the larger set."""
+    """How many offered members two parts have in common. A part has all in common with itself."""
     described = ("part", "holders", "smallest", "largest")
-    sizes_fit = (F.col("largest_a") >= F.col("smallest_b")) & (
-        F.col("largest_b") * min_jaccard.denominator >= F.col("smallest_a") * min_jaccard.numerator
-    )
+    left, right = (_side(offered[side], side, described, ["member", "spread"]) for side in SIDES)
     between = (
-        join_in_blocks(
-            _side(probes, "a", described, keep=["member", "spread"]),
-            _side(common, "b", described, keep=["member", "spread"]),
-            "member",
-            "spread",
-        )
-        .where((F.col("part_a") != F.col("part_b")) & sizes_fit)
+        join_in_blocks(left, right, "member", "spread")
+        .where("part_a != part_b AND largest_a >= smallest_b")
+        .where(_at_least(F.col("largest_b"), min_jaccard, F.col("smallest_a")))
         .groupBy("part_a", "holders_a", "part_b", "holders_b")
         .agg(F.count("*").alias("found"))
     )
@@ -122,32 +113,59 @@ def _part_overlaps(
 
 
 def _set_overlaps(part_overlaps: DataFrame, sets: DataFrame) -> DataFrame:
+    """The overlaps of parts, added up for the sets that hold them."""
     holders = lookup(sets, sets.groupBy("part").agg(F.count("*").alias("holders")), ["part"])
     pairs = part_overlaps
-    for side in "ab":
-        own = _side(holders, side, ("part", "holders", "set", "size", "spare"))
+    for side in SIDES:
+        own = _side(holders, side, ("part", "holders", "set", "size"), [f"spare_{side}"])
         pairs = join_in_blocks(pairs, own, f"part_{side}", f"holders_{side}")
     return (
         pairs.where("size_a > size_b OR (size_a = size_b AND set_a < set_b)")
-        .groupBy("set_a", "size_a", "spare_a", "set_b", "size_b")
+        .groupBy("set_a", "size_a", "spare_a", "set_b", "size_b", "spare_b")
         .agg(F.sum("found").alias("found"))
     )
 
 
-def _held_back_overlaps(
-    pairs: DataFrame, held_back: DataFrame, common: DataFrame, sets: DataFrame
+def _late_overlaps(
+    pairs: DataFrame, held_back: dict[str, DataFrame], widespread: DataFrame, sets: DataFrame
 ) -> DataFrame:
-    """How many of the members that set a held back are in set b."""
-    withheld = _side(held_back.join(sets, "part"), "a", ("set", "part"), keep=["member"])
-    return (
-        pairs.join(withheld, "set_a")
-        .join(_side(sets, "b", ("set", "part")), "set_b")
-        .where(F.col("part_a") != F.col("part_b"))
-        .join(_side(common, "b", ["part"], keep=["member"]), ["part_b", "member"])
-        .groupBy("set_a", "set_b")
-        .agg(F.count("*").alias("found_late"))
+    """How many members of both sets were missed because either side held them back."""
+
+    def missed(side: str, other: str, among: DataFrame) -> DataFrame:
+        withheld = _side(lookup(sets, held_back[side], ["part"]), side, ("set", "part"), ["member"])
+        return (
+            pairs.join(withheld, f"set_{side}")
+            .join(_side(sets, other, ("set", "part")), f"set_{other}")
+            .where("part_a != part_b")
+            .join(_side(among, other, ["part"], ["member"]), [f"part_{other}", "member"])
+            .select("set_a", "set_b")
+        )
+
+    offered_by_a = rows_without_keys(widespread, held_back["a"], ["part", "member"])
+    either = missed("a", "b", widespread).union(missed("b", "a", offered_by_a))
+    return either.groupBy("set_a", "set_b").agg(F.count("*").alias("found_late"))
+
+
+def _in_id_order(pairs: DataFrame) -> DataFrame:
+    sides = [F.expr(f"struct(set_{side} AS id, size_{side} AS size)") for side in SIDES]
+    first, second = F.least(*sides), F.greatest(*sides)
+    return pairs.select(
+        first["id"].alias("set_a"),
+        second["id"].alias("set_b"),
+        first["size"].alias("size_a"),
+        second["size"].alias("size_b"),
+        "shared",
+        (F.col("shared") / _union(F.col("shared"))).alias("jaccard"),
     )
 
 
 def _side(rows: DataFrame, side: str, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     return rows.select(*keep, *[F.col(name).alias(f"{name}_{side}") for name in names])
+
+
+def _union(shared: Column) -> Column:
+    return F.col("size_a") + F.col("size_b") - shared
+
+
+def _at_least(amount: Column, share: Fraction, whole: Column) -> Column:
+    return amount * share.denominator >= whole * share.numerator

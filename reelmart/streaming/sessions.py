@@ -34,35 +34,44 @@ class CommenterSessions(Stream):
         return events.writeStream.foreachBatch(self._add)
 
     def read(self) -> DataFrame:
-        return self.table.read().where(~F.col("absorbed")).drop("absorbed")
+        # A session that has become part of an earlier one is overwritten by a row without counts.
+        return self.table.read().where(F.isnotnull("n_comments"))
 
     def _add(self, batch: DataFrame, batch_id: int) -> None:
         if self.table.has_batch(batch_id):
             return
         log = self.store.table("events")
         if not log.has_batch(batch_id):
-            numbered = batch.distinct().withColumn("batch_id", F.lit(batch_id))
+            numbered = batch.withColumn("batch_id", F.lit(batch_id))
             log.append(numbered.sortWithinPartitions("slot"), batch_id=batch_id)
         events = log.read()
 
         with cached(_chain(self._spans(events.where(F.col("batch_id") == batch_id)))) as spans:
-            absorbed = spans.where("NOT is_new AND start > first_comment_at").select(
-                AUTHOR, F.col("start").alias("first_comment_at"), F.lit(True).alias("absorbed")
+            # Most visits are a single comment, and need no counting.
+            sessions = _count_sessions(spans.where("NOT single"), events).union(
+                spans.where("single").select(*SESSION, F.lit(1), F.lit(1))
             )
-            changes = _count_sessions(spans, events).unionByName(absorbed, allowMissingColumns=True)
+            absorbed = spans.where("new_events = 0 AND start > first_comment_at").select(
+                AUTHOR, F.col("start").alias("first_comment_at")
+            )
+            changes = sessions.unionByName(absorbed, allowMissingColumns=True)
             self.table.upsert(changes, [AUTHOR, "first_comment_at"], batch_id=batch_id)
 
-    def _spans(self, new_events: DataFrame) -> DataFrame:
+    def _spans(self, arrived: DataFrame) -> DataFrame:
         """The time that new events span in each slot, and the stored sessions of their authors."""
         new = (
-            new_events.groupBy(AUTHOR, "slot")
-            .agg(F.min("published_at").alias("start"), F.max("published_at").alias("end"))
-            .select(AUTHOR, "start", "end", F.lit(True).alias("is_new"))
+            arrived.groupBy(AUTHOR, "slot")
+            .agg(
+                F.min("published_at").alias("start"),
+                F.max("published_at").alias("end"),
+                F.count("*").alias("new_events"),
+            )
+            .drop("slot")
         )
         if not self.table.exists():
             return new
-        stored = self.read().join(new_events.select(AUTHOR).distinct(), AUTHOR, "left_semi")
-        return new.union(stored.select(*SESSION, F.lit(False)))
+        stored = self.read().join(arrived.select(AUTHOR).distinct(), AUTHOR, "left_semi")
+        return new.union(stored.select(*SESSION, F.lit(0)))
 
 
 def _slot(time: str) -> Column:
@@ -71,7 +80,7 @@ def _slot(time: str) -> Column:
 
 def _chain(spans: DataFrame) -> DataFrame:
     """Give each span the bounds of its session, keeping only the sessions that have a new span."""
-    in_order = Window.partitionBy(AUTHOR).orderBy("start", "is_new")
+    in_order = Window.partitionBy(AUTHOR).orderBy("start", "new_events")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     silence = F.make_dt_interval(secs=F.lit(MAX_SILENCE_SECONDS))
     session = Window.partitionBy(AUTHOR, "session_no")
@@ -82,11 +91,12 @@ def _chain(spans: DataFrame) -> DataFrame:
             {
                 "first_comment_at": F.min("start").over(session),
                 "last_comment_at": F.max("end").over(session),
-                "touched": F.bool_or("is_new").over(session),
+                "touched": F.max("new_events").over(session) > 0,
+                "single": (F.count("*").over(session) == 1) & (F.col("new_events") == 1),
             }
         )
         .where("touched")
-        .select(*SESSION, "start", "end", "is_new")
+        .select(*SESSION, "start", "end", "new_events", "single")
     )
 
 
@@ -102,6 +112,5 @@ def _count_sessions(spans: DataFrame, events: DataFrame) -> DataFrame:
         .agg(
             F.count_distinct("comment_id").alias("n_comments"),
             F.count_distinct("video_id").alias("n_videos"),
-            F.lit(False).alias("absorbed"),
         )
     )
