@@ -10,10 +10,7 @@ from reelmart.functions.dates import month_of
 from reelmart.functions.text import HANDLE_PATTERN
 from reelmart.layers.comment_marts import AUTHOR, MIN_AUTHOR_COMMENTS, TOP_AUTHORS, author_order
 from reelmart.layers.silver import authored, dated
-from reelmart.operators.communities import find_communities, links_by_common_visitors
-from reelmart.operators.graphs import apply_labels
 from reelmart.operators.joins import lookup
-from reelmart.operators.lineage import materialize
 from reelmart.operators.pagerank import pagerank
 from reelmart.operators.ranking import top_per_group
 from reelmart.operators.similarity import similar_sets
@@ -30,8 +27,9 @@ def channel_top_commenters(
 ) -> DataFrame:
     """Each channel's authors with the most distinct comments on its videos.
 
-    An author who reaches a channel only through pooled videos can be in its chart only if they
-    are in that of its lineup, so no others of them are brought to the channel.
+    Comments on viral videos are counted once per lineup (see `Lineups`). An author with no other
+    comment on a channel can make its chart only by making the lineup's, so the contenders are the
+    lineup's leaders and the authors on the channel's remaining videos.
     """
 
     def activity(rows: DataFrame, key: list[str], comment_id: Column) -> DataFrame:
@@ -96,64 +94,6 @@ def channel_audience_overlap(
     )
 
 
-def audience_communities(entries: DataFrame, comments: DataFrame) -> DataFrame:
-    """Split channels into communities that share many commenters with each other and few outside.
-
-    `entries` are playlist items with their channel. Returns one row per channel with a video: its
-    community, named after the smallest channel id in it, and both their numbers of commenters.
-
-    A video's commenters are those of the channel that listed it first. They also tie that channel
-    to the others that list the video, more weakly the more these are: that everyone lists a hit
-    says nothing about who belongs together.
-    """
-    listed = entries.where(F.col("channel_id").isNotNull())
-    added = F.col("added_to_playlist_at")
-    listings = materialize(
-        listed.groupBy("video_id", "channel_id").agg(F.min(added).alias("added"))
-    )
-    commenters = materialize(authored(comments).groupBy("video_id", "author_channel_id").count())
-    homes = listings.groupBy("video_id").agg(
-        F.min(F.struct(F.isnull("added"), "added", "channel_id"))["channel_id"].alias("place"),
-        F.count("*").alias("channels"),
-    )
-    visits = materialize(
-        lookup(commenters, homes, ["video_id"])
-        .groupBy(F.col("author_channel_id").alias("visitor"), "place")
-        .agg(F.sum("count").alias("strength"))
-    )
-    audiences = commenters.groupBy("video_id").agg(F.count("*").alias("audience"))
-    shared_videos = homes.where("channels > 1").join(audiences, "video_id")
-    by_shared_videos = (
-        lookup(listings, shared_videos, ["video_id"])
-        .where("place != channel_id")
-        .selectExpr("place AS src", "channel_id AS dst", "audience / (channels - 1) AS weight")
-    )
-    labels = find_communities(links_by_common_visitors(visits).unionByName(by_shared_videos))
-
-    channels = listings.selectExpr("channel_id AS place", "channel_id AS label").distinct()
-    placed = materialize(apply_labels(channels, "label", labels))
-    communities = placed.groupBy("label").agg(
-        F.min("place").alias("community_id"), F.count("*").alias("community_channels")
-    )
-    reach = (
-        visits.join(placed, "place")
-        .groupBy("label")
-        .agg(F.count_distinct("visitor").alias("community_commenters"))
-    )
-    own_reach = visits.groupBy("place").agg(F.count("*").alias("commenters"))
-    return (
-        lookup(placed, communities.join(reach, "label", "left"), ["label"])
-        .join(own_reach, "place", "left")
-        .select(
-            F.col("place").alias("channel_id"),
-            "community_id",
-            "community_channels",
-            F.zeroifnull("commenters").alias("commenters"),
-            F.zeroifnull("community_commenters").alias("community_commenters"),
-        )
-    )
-
-
 def commenter_retention(comments: DataFrame) -> DataFrame:
     """Monthly cohorts of commenters, and how many of each are active so many months later."""
     first_month = F.min("month").over(Window.partitionBy("author_channel_id"))

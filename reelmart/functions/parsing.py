@@ -27,9 +27,10 @@ def read_time(value: ColumnOrName) -> Column:
 def read_count(value: ColumnOrName) -> Column:
     """A decimal number rounded half away from zero; null if unreadable or beyond 64 bits."""
     text = as_column(value).cast("string")
-    # Values next to zero are settled as doubles: a decimal cannot take an exponent like e-999999.
-    rounded = F.when(F.abs(text.try_cast("double")) < 0.25, 0).otherwise(
-        text.try_cast("decimal(38,0)").try_cast("long")
+    # A double settles the extremes first: a decimal cannot take an exponent such as e-999999.
+    magnitude = F.abs(text.try_cast("double"))
+    rounded = F.when(magnitude < 0.25, 0).when(
+        magnitude < 1e19, text.try_cast("decimal(38,0)").try_cast("long")
     )
     return F.when(text.rlike(SHORT_DIGITS_PATTERN), text.try_cast("long")).when(
         text.rlike(DECIMAL_PATTERN), rounded

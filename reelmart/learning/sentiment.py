@@ -3,7 +3,7 @@
 from datetime import datetime
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, RegexTokenizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,8 @@ from reelmart.learning.models import fit_classifier, published_before
 # A word of any script, or a single symbol such as an emoji.
 TOKEN_PATTERN = r"[\p{L}\p{M}]+|\p{So}"
 HASH_BUCKETS = 2**17
-SMOOTHING = 0.1
+MAX_ITERATIONS = 20
+REGULARISATION = 0.003
 
 
 def examples(
@@ -32,7 +33,7 @@ def examples(
 
 
 def fit(labelled: DataFrame) -> PipelineModel:
-    """Fit naive Bayes to hashed tokens: one pass over the data, and a model of fixed size."""
+    """Fit a logistic regression to hashed tokens, which gives a model of fixed size."""
     stages = [
         RegexTokenizer(
             inputCol="text",
@@ -42,6 +43,7 @@ def fit(labelled: DataFrame) -> PipelineModel:
             toLowercase=False,
         ),
         HashingTF(inputCol="tokens", outputCol="features", numFeatures=HASH_BUCKETS, binary=True),
-        NaiveBayes(smoothing=SMOOTHING),
+        # Unstandardised, the penalty holds back rare tokens more than frequent ones.
+        LogisticRegression(maxIter=MAX_ITERATIONS, regParam=REGULARISATION, standardization=False),
     ]
     return fit_classifier(Pipeline(stages=stages), labelled, text="")

@@ -5,8 +5,13 @@ from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation
 
+from reelmart.session import temporary_settings
 from reelmart.sources.files import scratch_folder
 
+MERGE_SMALL_CACHED_PARTITIONS = {
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"
+}
+
 
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write rows to the cluster's shared folder and continue from there.
@@ -30,7 +35,9 @@ def materialize_with_totals(rows: DataFrame, /, **totals: Column) -> tuple[DataF
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors inside a block, for work that repeats and must leave no files."""
+    with temporary_settings(rows.sparkSession, MERGE_SMALL_CACHED_PARTITIONS):
+        rows.persist()
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()

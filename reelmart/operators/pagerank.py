@@ -7,6 +7,7 @@ from reelmart.operators.joins import lookup
 from reelmart.operators.lineage import cached, materialize, materialize_with_totals
 
 LINKS_PER_BLOCK = 4096
+MIN_LINKS_PER_PARTITION = 50_000
 
 
 def pagerank(nodes: DataFrame, links: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -43,11 +44,13 @@ def _in_blocks(links: DataFrame, out_links: DataFrame) -> DataFrame:
     degrees = out_links.withColumn("blocks", F.ceil(F.col("out_links") / LINKS_PER_BLOCK))
     sources = degrees.toDF("src", "out_links", "src_blocks")
     targets = degrees.selectExpr("node AS dst", "blocks AS dst_blocks")
+    most_partitions = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = min(links.count() // MIN_LINKS_PER_PARTITION + 1, most_partitions)
     return (
         lookup(lookup(links, sources, ["src"]), targets, ["dst"], "left")
         .withColumn("block", F.pmod(F.xxhash64("dst"), F.col("src_blocks")))
         .drop("src_blocks")
-        .repartition("src", "block")
+        .repartition(partitions, "src", "block")
         .sortWithinPartitions("src", "block")
     )
 

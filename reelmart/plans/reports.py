@@ -2,7 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmart.analytics import audience, channels, comments, growth, playlists, sketches
+from reelmart.analytics import (
+    audience,
+    channels,
+    comments,
+    communities,
+    growth,
+    playlists,
+    sketches,
+)
 from reelmart.layers.comment_marts import TOP_AUTHORS
 from reelmart.layers.silver import with_channel
 from reelmart.plans.dataset import Dataset
@@ -54,7 +62,7 @@ def audience_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Channels grouped into communities by the commenters they have in common."""
     data = Dataset(spark, data_dir)
     entries = with_channel(data.items, data.raw("playlists"))
-    return audience.audience_communities(entries, data.comments)
+    return communities.audience_communities(entries, data.comments)
 
 
 def commenter_retention(spark: SparkSession, data_dir: str) -> DataFrame:

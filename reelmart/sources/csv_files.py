@@ -14,6 +14,7 @@ from reelmart.functions.text import empty_as_null
 from reelmart.operators.lineage import materialize
 from reelmart.operators.ranking import running_totals
 from reelmart.sources.schemas import RAW_TABLES, SCHEMAS
+from reelmart.sources.tables import MissingTableError
 
 # A field is an optional quoted part, in which quotes are doubled, and then plain text. The
 # quantifiers are possessive so that long fields need neither backtracking nor a deep stack.
@@ -44,6 +45,8 @@ def records_of_folder(
             path.alias("file_id"), table.alias("table_name"), *map(F.expr, columns)
         )
 
+    if read(F.lit(True)).isEmpty():
+        raise MissingTableError(f"There are no CSV files for {', '.join(tables)} in {folder}")
     small = read(is_small, "value AS csv_text", wholetext=True)
     large = read(~is_small, "value AS line", "_metadata.file_block_start AS split", lineSep="\n")
     return records_of_texts(small, tables).unionByName(_records_of_lines(large))
@@ -59,10 +62,12 @@ def records_of_texts(files: DataFrame, tables: Sequence[str] = RAW_TABLES) -> Da
     split = files.where(F.col("table_name").isin(*tables)).withColumn(
         "records", F.regexp_extract_all(text, F.lit(RECORD_PATTERN))
     )
+    # For an inner explode, Spark would add a filter that cuts every text up twice more.
     records = _with_layout(split, F.get("records", 0)).select(
-        "*", F.posexplode("records").alias("record_no", "record")
+        "*", F.posexplode_outer("records").alias("record_no", "record")
     )
-    return _bind(records)
+    # Cutting a text into records is cheap. Shuffling them shares out the work on their fields.
+    return _bind(records.repartition("file_id", "record_no"))
 
 
 def loaded_rows(records: DataFrame, table: str, *keep: str) -> DataFrame:

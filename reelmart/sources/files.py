@@ -7,6 +7,8 @@ from functools import cache
 from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
+from reelmart.session import runs_locally
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -75,7 +77,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if context.master.partition("[")[0] != "local":
+    if not runs_locally(spark):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="reelmart-"))
     return context.getCheckpointDir()

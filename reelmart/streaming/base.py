@@ -6,11 +6,11 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from reelmart.session import temporary_settings
+from reelmart.session import runs_locally, temporary_settings
 from reelmart.sources.files import Files
 from reelmart.sources.inputs import input_path, read_input
 from reelmart.sources.schemas import SCHEMAS
-from reelmart.sources.tables import Store, Table
+from reelmart.sources.tables import Store
 from reelmart.sources.versions import Versions
 
 # A backlog is worked off in about this many micro-batches, of at most so many files each.
@@ -50,8 +50,7 @@ class Stream(ABC):
     def start(self, arrivals: DataFrame, **trigger) -> StreamingQuery:
         """Start or resume on any streaming DataFrame, with the arguments of Spark's `trigger`."""
         writer = self.writer(arrivals).trigger(**trigger) if trigger else self.writer(arrivals)
-        with temporary_settings(self.spark, STATE_SETTINGS):
-            return writer.start(checkpointLocation=self.store.path_of("checkpoint"))
+        return writer.start(checkpointLocation=self.store.path_of("checkpoint"))
 
     def catch_up(self, data_dir: str) -> DataFrame:
         """Take in whatever of the source in a folder is new, then stop and return the table."""
@@ -60,11 +59,27 @@ class Stream(ABC):
         return self.read()
 
 
-def upserting(rows: DataFrame, table: Table, key: list[str]) -> DataStreamWriter:
-    """Write the changed rows of a streaming aggregate by key. A repeated batch does no harm."""
-    return rows.writeStream.outputMode("update").foreachBatch(
-        lambda changed, _: table.upsert(changed, key)
-    )
+class AggregateStream(Stream):
+    """A stream whose table holds a streaming aggregate, by `key`. A repeated batch does no harm."""
+
+    key: tuple[str, ...]
+
+    @abstractmethod
+    def aggregate(self, arrivals: DataFrame) -> DataFrame:
+        """The table's rows. Spark keeps their state and hands on those that a batch changes."""
+
+    def writer(self, arrivals: DataFrame) -> DataStreamWriter:
+        updates = self.aggregate(arrivals).writeStream.outputMode("update")
+        return updates.foreachBatch(lambda changed, _: self.table.upsert(changed, self.key))
+
+    def start(self, arrivals: DataFrame, **trigger) -> StreamingQuery:
+        settings = dict(STATE_SETTINGS)
+        if runs_locally(self.spark):
+            # Every partition commits a store per batch, and one machine will not gain cores.
+            cores = self.spark.sparkContext.defaultParallelism
+            settings["spark.sql.shuffle.partitions"] = str(cores)
+        with temporary_settings(self.spark, settings):
+            return super().start(arrivals, **trigger)
 
 
 def stream_folder(spark: SparkSession, folder: str, name: str, files_per_batch: int) -> DataFrame:

@@ -10,7 +10,7 @@ from reelmart.layers.bronze import bronze_comments, with_comment_times
 from reelmart.layers.silver import dated, silver_comments
 from reelmart.operators.lineage import materialize
 from reelmart.operators.merging import greatest_rows
-from reelmart.streaming.base import Stream, upserting
+from reelmart.streaming.base import AggregateStream, Stream
 
 BURST_WINDOW = "1 hour"
 BURST_SLIDE = "15 minutes"
@@ -108,14 +108,15 @@ class ChannelSentiment(Stream):
         self.table.replace(totals, batch_id=batch_id)
 
 
-class CommentBursts(Stream):
+class CommentBursts(AggregateStream):
     """The sliding hours in which a video draws a burst of comments, and how negative they are."""
 
     name = "comment_bursts"
     source = "video_comments"
+    key = ("video_id", "window_start")
 
-    def writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        bursts = (
+    def aggregate(self, arrivals: DataFrame) -> DataFrame:
+        return (
             dated(silver_comments(bronze_comments(arrivals)))
             .groupBy("video_id", F.window("published_at", BURST_WINDOW, BURST_SLIDE))
             .agg(F.count("*").alias("n_comments"), *sentiment_counts(NEGATIVE))
@@ -128,4 +129,3 @@ class CommentBursts(Stream):
                 "negative_comments",
             )
         )
-        return upserting(bursts, self.table, ["video_id", "window_start"])

@@ -2,15 +2,14 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from reelmart.streaming.base import Stream, upserting
+from reelmart.streaming.base import AggregateStream
 
 # Every power of ten from a thousand that a 64-bit counter can reach.
 MILESTONES = [10**exponent for exponent in range(3, 19)]
 
 
-class ViewMilestones(Stream):
+class ViewMilestones(AggregateStream):
     """When each video was first seen at each milestone, and whether it was seen below it before.
 
     A video's state is one earliest time per milestone, which late readings can only move back.
@@ -18,13 +17,14 @@ class ViewMilestones(Stream):
 
     name = "view_milestones"
     source = "video_history"
+    key = ("video_id", "milestone")
 
-    def writer(self, arrivals: DataFrame) -> DataStreamWriter:
+    def aggregate(self, arrivals: DataFrame) -> DataFrame:
         times = [
             F.min(F.when(F.col("view_count") >= milestone, F.col("snapshot_at")))
             for milestone in MILESTONES
         ]
-        reached = (
+        return (
             arrivals.groupBy("video_id")
             .agg(
                 F.min("snapshot_at").alias("first_seen_at"),
@@ -35,4 +35,3 @@ class ViewMilestones(Stream):
             .withColumn("crossed", F.col("first_seen_at") < F.col("reached_at"))
             .select("video_id", "milestone", "reached_at", "crossed")
         )
-        return upserting(reached, self.table, ["video_id", "milestone"])

@@ -15,7 +15,7 @@ from reelmart.session import temporary_settings
 from reelmart.sources import csv_files
 from reelmart.sources.inputs import read_input
 from reelmart.sources.schemas import RAW_TABLES, SCHEMAS
-from reelmart.sources.tables import Store
+from reelmart.sources.tables import MissingTableError, Store
 from tests.comparison import assert_rows
 from tests.inputs import comment
 
@@ -116,6 +116,12 @@ def test_a_folder_of_files_loads_whole_and_feeds_the_warehouse(spark, tmp_path,
     assert_rows(failed, [("video_comments", "not_null", "video_id", 1, 1)])
 
 
+def test_a_folder_without_files_does_not_empty_the_tables(spark, tmp_path, output):
+    with pytest.raises(MissingTableError, match="no CSV files"):
+        load_csv_files(spark, str(tmp_path), output)
+    assert not Store(spark, output).table("channels").exists()
+
+
 def test_large_files_are_cut_across_tasks_without_harm(
     spark, tmp_path, many_partitions, monkeypatch
 ):

@@ -83,6 +83,13 @@ def test_a_single_file_is_read_in_several_batches_and_only_once(spark, small_dir
     assert len(list(commits)) == 3
 
 
+def test_state_is_kept_off_the_heap_without_changing_the_session(spark, small_dir, output):
+    settings = spark.conf.getAll
+    streams.stream_view_milestones(spark, small_dir, output)
+    assert any(Path(output).rglob("*.changelog"))
+    assert spark.conf.getAll == settings
+
+
 def test_a_late_comment_joins_two_sessions(spark, land, output):
     def sessions_after(*clock_times: str):
         rows = [comment(time, at=f"2024-01-01T{time}Z") for time in clock_times]
