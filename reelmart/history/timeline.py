@@ -76,7 +76,7 @@ class StoredTimeline:
         if self.members.exists():
             members = members.join(self.members.read().where(touched), members.columns, "left_anti")
         # Sorted files let later batches skip the row groups of the days they do not touch.
-        numbered = members.withColumn("batch_id", F.lit(batch_id)).sortWithinPartitions("day")
+        numbered = members.select("*", _batch_column(batch_id)).sortWithinPartitions("day")
         self.members.append(numbered, batch_id=batch_id)
 
     def _add_sums(self, sums: DataFrame, touched: Column, batch_id: int) -> None:
@@ -86,7 +86,7 @@ class StoredTimeline:
         if self.days.exists():
             parts = parts.unionByName(self.days.read().where(touched).drop("batch_id"))
         totals = [F.sum(name).alias(name) for name in parts.columns if name != "day"]
-        updated = parts.groupBy("day").agg(*totals, F.lit(batch_id).alias("batch_id"))
+        updated = parts.groupBy("day").agg(*totals, _batch_column(batch_id))
         self.days.upsert(updated, ["day"], batch_id=batch_id)
 
 
@@ -105,6 +105,10 @@ def _daily_sums(rows: DataFrame) -> DataFrame:
     )
 
 
+def _batch_column(batch_id: int) -> Column:
+    return F.lit(batch_id).cast("long").alias("batch_id")
+
+
 def _on_days_of(sums: DataFrame) -> Column:
     """A filter that Parquet scans can apply. Its length is bounded by the calendar."""
     days = sums.select(F.collect_list("day")).first()[0]

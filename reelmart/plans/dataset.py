@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from reelmart.defaults import LOAD_TIME
 from reelmart.layers import bronze, silver
 from reelmart.sources.inputs import read_input
+from reelmart.sources.schemas import SCHEMAS
+from reelmart.sources.tables import MissingTableError
 
 
 class Dataset:
@@ -25,6 +27,13 @@ class Dataset:
             self._raw[name] = read_input(self.spark, self.data_dir, name)
         return self._raw[name]
 
+    def earlier(self, name: str) -> DataFrame:
+        """An input that earlier runs left behind; empty if this is the first run."""
+        try:
+            return self.raw(name)
+        except MissingTableError:
+            return self.spark.range(0).to(SCHEMAS[name])
+
     @cached_property
     def channels(self) -> DataFrame:
         """The bronze channels, which are also the silver ones."""

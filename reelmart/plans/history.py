@@ -39,7 +39,7 @@ def snapshot_playlists(
     data = Dataset(spark, data_dir, run_time)
     table = Store(spark, output).table("snapshot_playlists")
     if not table.exists():
-        loads = bronze.bronze_playlists(_earlier(data, "playlist_loads"), "loaded_at")
+        loads = bronze.bronze_playlists(_past_loads(data, "playlist_loads"), "loaded_at")
         table.replace(snapshots.versions_from_loads(loads, snapshots.PLAYLISTS))
     snapshots.merge_load(table, data.playlists, snapshots.PLAYLISTS, run_time)
     return table.read()
@@ -75,7 +75,7 @@ def video_change_feed(
     """The inserts, updates and deletes between consecutive loads of the video statistics."""
     data = Dataset(spark, data_dir, run_time)
     this_load = spark.range(1).select(time_literal(run_time))
-    load_times = _earlier(data, "video_loads").select("loaded_at").union(this_load)
+    load_times = _past_loads(data, "video_loads").select("loaded_at").union(this_load)
     return snapshots.change_feed(_all_video_loads(data), load_times, snapshots.VIDEOS)
 
 
@@ -95,7 +95,7 @@ def append_video_history(
     data = Dataset(spark, data_dir)
     table = Store(spark, output).table("video_history")
     readings = logs.history_rows(data.stats, run_time)
-    logs.append_run(table, data.raw("video_history"), readings, run_time)
+    logs.append_run(table, data.earlier("video_history"), readings, run_time)
     return table.read()
 
 
@@ -115,7 +115,7 @@ def append_crawl_log(
         pages, videos, sample_comments(videos, comments), run_time, status, error_message
     )
     table = store.table("crawl_metadata")
-    logs.append_run(table, data.raw("crawl_metadata"), entries, run_time)
+    logs.append_run(table, data.earlier("crawl_metadata"), entries, run_time)
     return table.read()
 
 
@@ -145,26 +145,25 @@ def incremental_comment_timeline(
     data_dir: str,
     output: str | None = None,
     since: datetime = PREVIOUS_LOAD_TIME,
-    batch_id: int = 1,
 ) -> DataFrame:
     """Add the comments updated `since` a time to the stored timeline, day by touched day.
 
-    The first run also stores all other comments, as batch 0. Each later batch needs a higher
-    `batch_id`; one that has been applied changes nothing.
+    The first run also stores all other comments. Each later run must have a `since` that lies
+    after all updates that were added before; repeating a run changes nothing.
     """
     earlier, batch = _split_at(Dataset(spark, data_dir).comments, since)
     timeline = StoredTimeline(Store(spark, output).within("incremental_timeline"))
-    timeline.apply(earlier, 0)
-    timeline.apply(batch, batch_id)
+    timeline.apply(earlier, batch_id=0)
+    timeline.apply(batch, batch_id=(utc_wall_time(since) - datetime.min) // timedelta.resolution)
     return timeline.read()
 
 
-def _earlier(data: Dataset, loads: str) -> DataFrame:
-    return data.raw(loads).where(F.col("loaded_at") < time_literal(data.run_time))
+def _past_loads(data: Dataset, loads: str) -> DataFrame:
+    return data.earlier(loads).where(F.col("loaded_at") < time_literal(data.run_time))
 
 
 def _earlier_videos(data: Dataset) -> DataFrame:
-    return bronze.bronze_video_stats(_earlier(data, "video_loads"), "loaded_at")
+    return bronze.bronze_video_stats(_past_loads(data, "video_loads"), "loaded_at")
 
 
 def _all_video_loads(data: Dataset) -> DataFrame:

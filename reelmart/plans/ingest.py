@@ -107,8 +107,9 @@ def ingest_crawl(
     }
     appends = []
     for name, rows in additions.items():
-        appends.append(partial(logs.append_run, store.table(name), data.raw(name), rows, run_time))
-        written[name] = logs.not_yet_logged(rows, data.raw(name), run_time)
+        given = data.earlier(name)
+        appends.append(partial(logs.append_run, store.table(name), given, rows, run_time))
+        written[name] = logs.not_yet_logged(rows, given, run_time)
     run_concurrently(spark, appends)
     return row_counts(written)
 

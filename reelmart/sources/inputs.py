@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.sources.files import Files
 from reelmart.sources.schemas import SCHEMAS
-from reelmart.sources.tables import Table
+from reelmart.sources.tables import MissingTableError, Table
 
 # Below this many uncompressed bytes, one task is done with a file sooner than a shuffle would be.
-SPREAD_FROM_BYTES = 16 * 2**20
+SPREAD_FROM_BYTES = 8 * 2**20
 
 
 class LayoutError(ValueError):
-    """An input table lacks columns that jobs need."""
+    """An input table is not laid out as a job needs it."""
 
 
 def input_path(data_dir: str, name: str) -> str:
@@ -24,7 +24,10 @@ def open_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     path = input_path(data_dir, name)
     files = Files(spark, path)
     if not files.exists(path):
-        return Table(spark, f"{data_dir}/{name}").read()
+        stored = Table(spark, f"{data_dir}/{name}")
+        if not stored.exists():
+            raise MissingTableError(f"The input table {path} does not exist")
+        return stored.read()
     rows = spark.read.parquet(path)
     return rows if files.is_folder(path) else _spread(rows, files.row_group_bytes(path))
 

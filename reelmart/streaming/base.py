@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from reelmart.session import runs_locally, temporary_settings
 from reelmart.sources.files import Files
-from reelmart.sources.inputs import input_path, read_input
+from reelmart.sources.inputs import LayoutError, input_path, read_input
 from reelmart.sources.schemas import SCHEMAS
 from reelmart.sources.tables import Store
 from reelmart.sources.versions import Versions
@@ -104,12 +104,15 @@ def stream_input(store: Store, data_dir: str, name: str) -> DataFrame:
 
 
 def _land(rows: DataFrame, backlog: Versions) -> str:
+    source = {"files": sorted(rows.inputFiles()), "rows": rows.count()}
     record = backlog.current()
     if record is None:
         number = backlog.next_number()
-        batch_rows = math.ceil(rows.count() / BACKLOG_BATCHES)
+        batch_rows = math.ceil(source["rows"] / BACKLOG_BATCHES)
         cores = rows.sparkSession.sparkContext.defaultParallelism
         rows_per_file = math.ceil(batch_rows / max(min(cores, batch_rows // MIN_FILE_ROWS), 1))
         rows.write.option("maxRecordsPerFile", rows_per_file).parquet(backlog.folder(number))
-        record = backlog.finish(number, {})
+        record = backlog.finish(number, {"source": source})
+    if record["source"] != source:
+        raise LayoutError("This stream began on other input. To add rows, stream from a folder")
     return backlog.folder(record["live"][0])

@@ -60,14 +60,9 @@ class Refresh:
             for name in self._unfinished(layer)
         ]
         if jobs and layer == BRONZE:
+            # First, so that strict mode publishes nothing and no restart can skip the report.
             raw = warehouse.upstream(self.run).raw
-            report = partial(
-                report_cast_errors, raw, warehouse.store.within("quality"), self.strict
-            )
-            if self.strict:
-                report()
-            else:
-                jobs.append(report)
+            report_cast_errors(raw, warehouse.store.within("quality"), self.strict)
         with temporary_settings(spark, SKEW_SETTINGS):
             run_concurrently(spark, jobs)
 

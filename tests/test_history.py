@@ -10,7 +10,7 @@ from reelmart.plans import history, history_sql
 from reelmart.sources.tables import Store, Table
 from reelmart.sources.versions import Versions
 from tests.comparison import assert_matches_sql, assert_rows
-from tests.inputs import frame
+from tests.inputs import comment, frame
 
 VIEWS = Snapshot("key", ("views",))
 T1, T2, T3, T4 = (datetime(2025, 1, day) for day in (1, 2, 3, 4))
@@ -108,6 +108,16 @@ def test_the_timeline_writes_only_the_touched_days(spark, small_dir, output):
     assert 0 < written == timeline.where("refreshed").count() < timeline.count()
 
 
+def test_the_timeline_takes_one_batch_after_another(spark, make_input, output):
+    comments = []
+    for day in (1, 2, 3):
+        edit = {"updated_at": f"2025-01-0{day}T12:00:00Z"}
+        comments.append(comment("m1", author=f"a{day % 2}", at="2024-06-01T00:00:00Z") | edit)
+        data_dir, since = make_input(video_comments=comments), datetime(2025, 1, day)
+        timeline = history.incremental_comment_timeline(spark, data_dir, output, since)
+    assert_rows(timeline.select("daily_comments", "unique_commenters", "refreshed"), [(3, 2, True)])
+
+
 def test_the_timeline_survives_a_stop_between_its_writes(spark, odd_dir, output, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(Table, "upsert", stop)

@@ -11,7 +11,7 @@ from reelmart.sources import pages as api
 from reelmart.sources.csv_exports import CsvExport
 from reelmart.sources.tables import Store
 from tests.comparison import assert_rows
-from tests.inputs import page, thread
+from tests.inputs import page, thread, write_table
 
 
 def threads(page_id, video_id, *comment_ids, page_no=1, **members):
@@ -84,6 +84,14 @@ def test_a_repeated_ingest_appends_nothing_and_the_next_day_does(spark, small_di
     assert history.read().count() == readings + dict(first)["video_stats"] > readings
 
 
+def test_the_first_crawl_needs_no_earlier_logs(spark, tmp_path, output):
+    pages = [page(1, "videos", "v1", {"items": [{"id": "v1"}]})]
+    write_table(tmp_path / "api_pages.parquet", "api_pages", pages)
+    ingest.ingest_crawl(spark, str(tmp_path), output)
+    history = Store(spark, output).table("video_history").read()
+    assert_rows(history, [("v1_20250102_000000", "v1", 0, 0, 0, datetime(2025, 1, 2))])
+
+
 def test_comments_and_history_can_be_switched_off(spark, small_dir, output):
     counts = ingest.ingest_crawl(spark, small_dir, output, comments=False, history=False)
     store = Store(spark, output)

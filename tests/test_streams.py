@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from reelmart.plans import streams
+from reelmart.sources.inputs import LayoutError
 from reelmart.sources.versions import Versions
 from reelmart.streaming.pages import LandedComments
 from tests import odd_rows
@@ -76,11 +77,13 @@ def test_silver_comments_are_appended_once_across_restarts(spark, land, output):
     assert_rows(stored.select("comment_id"), [("m1",), ("m1",), ("m3",)])
 
 
-def test_a_single_file_is_read_in_several_batches_and_only_once(spark, small_dir, output):
+def test_a_single_file_is_read_in_several_batches_and_only_once(spark, small_dir, odd_dir, output):
     first = streams.stream_silver_comments(spark, small_dir, output).count()
     assert streams.stream_silver_comments(spark, small_dir, output).count() == first
     commits = Path(output, "streams/silver_comments/checkpoint/commits").glob("[0-9]")
     assert len(list(commits)) == 3
+    with pytest.raises(LayoutError, match="other input"):
+        streams.stream_silver_comments(spark, odd_dir, output)
 
 
 def test_state_is_kept_off_the_heap_without_changing_the_session(spark, small_dir, output):
