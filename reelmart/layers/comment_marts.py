@@ -110,7 +110,7 @@ def top_commenters(
 ) -> DataFrame:
     """The activity profile of the authors with the most distinct comments.
 
-    The authors are chosen from ids alone, and only their comments are then measured.
+    The `limit` authors are chosen from ids alone, and only their comments are then measured.
     """
     total_comments = F.count_distinct("comment_id").alias("total_comments")
     leaders = (
@@ -122,7 +122,7 @@ def top_commenters(
     )
     first, last = F.min("published_at"), F.max("published_at")
     profiles = (
-        rows_with_keys(comments, leaders, AUTHOR)
+        rows_with_keys(comments, F.broadcast(leaders), AUTHOR)
         .groupBy(*AUTHOR)
         .agg(
             total_comments,

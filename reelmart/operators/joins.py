@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.session import shuffle_partitions
+
 BLOCK_ROWS = 256
 
 
@@ -39,4 +41,6 @@ def join_in_blocks(left: DataFrame, right: DataFrame, key: str, matches: str) ->
     blocks = F.ceil(F.coalesce(matches, F.lit(1)) / BLOCK_ROWS)
     repeated = left.withColumn("_block", F.explode(F.sequence(F.lit(0), blocks - 1)))
     divided = right.withColumn("_block", F.pmod(F.xxhash64(*right.columns), blocks)).drop(matches)
-    return repeated.join(divided, [key, "_block"]).drop("_block")
+    # A stated number of partitions is not merged for being small, nor skipped by a broadcast.
+    spread = repeated.repartition(shuffle_partitions(left.sparkSession), key, "_block")
+    return spread.join(divided, [key, "_block"]).drop("_block")

@@ -8,9 +8,8 @@ from pyspark.sql import Column, DataFrame, Observation
 from reelmart.session import temporary_settings
 from reelmart.sources.files import scratch_folder
 
-MERGE_SMALL_CACHED_PARTITIONS = {
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"
-}
+# Lets adaptive execution merge the small partitions of a result that is to be cached.
+CACHE_SETTINGS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
 
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -35,7 +34,7 @@ def materialize_with_totals(rows: DataFrame, /, **totals: Column) -> tuple[DataF
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors inside a block, for work that repeats and must leave no files."""
-    with temporary_settings(rows.sparkSession, MERGE_SMALL_CACHED_PARTITIONS):
+    with temporary_settings(rows.sparkSession, CACHE_SETTINGS):
         rows.persist()
     try:
         yield rows

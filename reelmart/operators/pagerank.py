@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from reelmart.operators.joins import lookup
 from reelmart.operators.lineage import cached, materialize, materialize_with_totals
+from reelmart.session import shuffle_partitions
 
 LINKS_PER_BLOCK = 4096
 MIN_LINKS_PER_PARTITION = 50_000
@@ -44,8 +45,8 @@ def _in_blocks(links: DataFrame, out_links: DataFrame) -> DataFrame:
     degrees = out_links.withColumn("blocks", F.ceil(F.col("out_links") / LINKS_PER_BLOCK))
     sources = degrees.toDF("src", "out_links", "src_blocks")
     targets = degrees.selectExpr("node AS dst", "blocks AS dst_blocks")
-    most_partitions = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    partitions = min(links.count() // MIN_LINKS_PER_PARTITION + 1, most_partitions)
+    worthwhile = links.count() // MIN_LINKS_PER_PARTITION + 1
+    partitions = min(worthwhile, shuffle_partitions(links.sparkSession))
     return (
         lookup(lookup(links, sources, ["src"]), targets, ["dst"], "left")
         .withColumn("block", F.pmod(F.xxhash64("dst"), F.col("src_blocks")))

@@ -101,8 +101,10 @@ def test_a_lookup_splits_a_hot_key_where_a_plain_join_does_not(spark, skewed, ma
 
 
 def test_a_join_in_blocks_spreads_a_single_key(spark, many_partitions):
-    left = spark.range(10).selectExpr("id AS a", "id % 1 AS key", "20000 AS matches")
-    right = spark.range(20_000).selectExpr("id AS b", "id % 1 AS key", "20000 AS matches")
-    joined = join_in_blocks(left, right, "key", "matches")
-    assert joined.distinct().count() == joined.count() == 200_000
-    assert largest_task_share(joined) < 0.3
+    shared = ["id % 1 AS key", "20000 AS matches"]
+    left = spark.range(10, numPartitions=1).selectExpr("id AS a", *shared)
+    right = spark.range(20_000, numPartitions=1).selectExpr("id AS b", *shared)
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        joined = join_in_blocks(left, right, "key", "matches")
+        assert joined.distinct().count() == joined.count() == 200_000
+        assert largest_task_share(joined) < 0.3
