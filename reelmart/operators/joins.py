@@ -41,6 +41,6 @@ def join_in_blocks(left: DataFrame, right: DataFrame, key: str, matches: str) ->
     blocks = F.ceil(F.coalesce(matches, F.lit(1)) / BLOCK_ROWS)
     repeated = left.withColumn("_block", F.explode(F.sequence(F.lit(0), blocks - 1)))
     divided = right.withColumn("_block", F.pmod(F.xxhash64(*right.columns), blocks)).drop(matches)
-    # A stated number of partitions is not merged for being small, nor skipped by a broadcast.
+    # Left to itself, Spark would broadcast or merge these small inputs and undo the spreading.
     spread = repeated.repartition(shuffle_partitions(left.sparkSession), key, "_block")
-    return spread.join(divided, [key, "_block"]).drop("_block")
+    return spread.join(divided.hint("merge"), [key, "_block"]).drop("_block")
