@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.operators.graphs import both_directions, relabel, resolve
-from reelmart.operators.lineage import materialize, materialize_with_totals
+from reelmart.operators.lineage import materialize, materialize_with_totals, release
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -21,7 +21,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         first = F.min(F.least(_in_random_order("src", seed), _in_random_order("dst", seed)))
         moves = both_directions(edges).groupBy("src").agg(first["node"]).toDF("node", "label")
         steps.append(materialize(moves))
-        edges, remaining = _without_loops(relabel(edges, steps[-1]))
+        contracted, remaining = _without_loops(relabel(edges, steps[-1]))
+        release(edges)
+        edges = contracted
     return resolve(steps)
 
 

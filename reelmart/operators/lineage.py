@@ -2,15 +2,18 @@
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation
 
 from reelmart.session import temporary_settings
-from reelmart.sources.files import scratch_folder
+from reelmart.sources.files import Files, scratch_folder
 
 # Lets adaptive execution merge the small partitions of a result that is to be cached.
 CACHE_SETTINGS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write rows to the cluster's shared folder and continue from there.
@@ -21,7 +24,19 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_folder(spark)
     rows.write.parquet(path, partitionBy=list(partition_by))
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _FOLDERS[stored] = path
+    return stored
+
+
+def release(*results: DataFrame) -> None:
+    """Free the folders of materialized results that nothing will read again.
+
+    Only what `materialize` itself returned is freed; any other DataFrame is left alone.
+    """
+    for result in results:
+        if folder := _FOLDERS.pop(result, None):
+            Files(result.sparkSession, folder).remove_scratch(folder)
 
 
 def materialize_with_totals(rows: DataFrame, /, **totals: Column) -> tuple[DataFrame, dict]:

@@ -11,6 +11,8 @@ from reelmart.session import runs_locally
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_OWN_SCRATCH: set[str] = set()
+
 
 class Files:
     """The file system that holds a given path."""
@@ -70,6 +72,13 @@ class Files:
         self._system.deleteOnExit(self._path(folder))
         return folder
 
+    def remove_scratch(self, folder: str) -> None:
+        """Remove a folder that `scratch_folder` named in this application, and no other."""
+        if folder not in _OWN_SCRATCH:
+            raise ValueError(f"{folder} is not a scratch folder of this application")
+        _OWN_SCRATCH.remove(folder)
+        self._system.delete(self._path(folder), True)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate data that every executor can reach."""
@@ -85,7 +94,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new path in the shared folder. What is written there lasts as long as the application."""
-    return f"{_scratch_root(spark.sparkContext, shared_folder(spark))}/{uuid.uuid4().hex}"
+    folder = f"{_scratch_root(spark.sparkContext, shared_folder(spark))}/{uuid.uuid4().hex}"
+    _OWN_SCRATCH.add(folder)
+    return folder
 
 
 @cache
