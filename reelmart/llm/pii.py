@@ -81,9 +81,9 @@ def find_pii(docs: DataFrame, bootstrap: Bootstrap = DEFAULT_BOOTSTRAP) -> DataF
 def discover(mentions: DataFrame, bootstrap: Bootstrap = DEFAULT_BOOTSTRAP) -> DataFrame:
     """The `value`, `kind` and `score` of the identifiers that no rule accepts but patterns do.
 
-    Mentions have a `value`, its `patterns` and, for seeds, a `seed_kind`. Scores only rise, so the
-    trusted patterns only grow; the rounds end when they stop growing. Of two kinds with one score,
-    the later in the alphabet wins.
+    Mentions have a `value`, its `patterns` and, for seeds, a `seed_kind`. Confidences are whole
+    percentages and only rise, and scoring is repeated until none does. Of two kinds with one
+    score, the later in the alphabet wins.
     """
     edges = store(
         mentions.select("value", "seed_kind", F.explode("patterns").alias("pattern")).distinct()
@@ -95,15 +95,15 @@ def discover(mentions: DataFrame, bootstrap: Bootstrap = DEFAULT_BOOTSTRAP) -> D
     seed_votes = seeded.withColumns({"kind": F.col("seed_kind"), "score": F.lit(1.0)})
     unknown = graph.where(F.col("seed_kind").isNull())
 
-    votes, entities, n_trusted = seed_votes, None, 0
+    votes, entities, confidence = seed_votes, None, 0
     while True:
         trusted = store(_trusted_patterns(votes, bootstrap))
-        best = F.max(F.struct((bootstrap.decay * F.col("confidence")).alias("score"), "kind"))
+        best = F.max(F.struct((bootstrap.decay * F.col("percent") / 100).alias("score"), "kind"))
         vouched = lookup(unknown, trusted, ["pattern"]).groupBy("value").agg(best.alias("best"))
         earlier, entities = entities, store(vouched.select("value", "best.kind", "best.score"))
-        n_before, n_trusted = n_trusted, trusted.count()
+        before, confidence = confidence, trusted.agg(F.sum("percent")).first()[0] or 0
         release(trusted, earlier or edges)
-        if n_trusted <= n_before:
+        if confidence <= before:
             release(graph)
             return entities
         votes = seed_votes.unionByName(lookup(unknown, entities, ["value"]))
@@ -186,11 +186,12 @@ def _mentions(text: Column) -> Column:
 
 
 def _trusted_patterns(votes: DataFrame, bootstrap: Bootstrap) -> DataFrame:
+    # Rounding first keeps the order in which scores were added from deciding a boundary.
+    percent = F.floor(F.round(100 * F.col("score") / (F.col("degree") + 1), 6))
     return (
         votes.groupBy("pattern", "degree", "kind")
         .agg(F.sum("score").alias("score"), F.count("*").alias("support"))
-        .withColumn("confidence", F.round(F.col("score") / (F.col("degree") + 1), 9))
         .where(F.col("support") >= bootstrap.min_support)
-        .where(F.col("confidence") >= bootstrap.min_confidence)
-        .select("pattern", "kind", "confidence")
+        .where(percent / 100 >= bootstrap.min_confidence)
+        .select("pattern", "kind", percent.alias("percent"))
     )
