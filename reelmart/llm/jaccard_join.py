@@ -19,7 +19,7 @@ from xxhash import xxh3_128_digest
 from reelmart.llm.frames import store, texts_of
 from reelmart.llm.set_classes import Threshold, pack_sets, threshold_of
 from reelmart.llm.words import offsets_of, owners_of, small_batches, spaced_words
-from reelmart.operators.joins import lookup
+from reelmart.operators.joins import lookup, rows_with_keys, rows_without_keys
 
 SUBSET_SIZE = 2
 # The boundary is sought up to this prefix length, at which a pack's subsets still fit in memory.
@@ -92,12 +92,19 @@ def jaccard_classes(
 def drop_near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8) -> DataFrame:
     """Keep the document with the smallest id of each component, with all its columns.
 
-    Documents are told apart by id: rows that share one, or have none, stay or go together.
+    Documents are told apart by id. Of rows that share a kept id, or have none, one stays for each
+    different text.
     """
     classes = jaccard_classes(docs, words, similarity, count_links=False)
     leads = F.bool_or(F.col("doc_id").eqNullSafe(F.col("component_id"))).alias("leads")
-    copies = store(classes.groupBy("doc_id").agg(leads).where(~F.col("leads")).select("doc_id"))
-    return docs.join(copies, docs["doc_id"].eqNullSafe(copies["doc_id"]), "left_anti")
+    verdicts = classes.groupBy("doc_id").agg(leads, F.count("*").alias("rows"))
+    special = store(verdicts.where(~F.col("leads") | (F.col("rows") > 1)).drop("rows"))
+    packed = docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("rest"))
+    kept = rows_without_keys(packed, special, ["doc_id"])
+    if not special.where("leads").isEmpty():
+        repeated = rows_with_keys(packed, special.where("leads"), ["doc_id"])
+        kept = kept.union(repeated.dropDuplicates(["doc_id", "text"]))
+    return kept.select("text", "rest.*").to(docs.schema)
 
 
 def cheapest_boundary(packs: DataFrame) -> int:
