@@ -200,6 +200,9 @@ def _unpack(packs: pa.ListArray) -> Iterator[_Pack]:
 
 def _forest(left: _Pack, right: _Pack, same: bool, threshold: Threshold) -> np.ndarray:
     linked = threshold.is_met(_overlaps(left, right), left.sizes[:, None] + right.sizes)
+    if same:
+        # A set carries only its shared tokens, by which it might not even match itself.
+        np.fill_diagonal(linked, True)
     roots, last = left.labels, np.iinfo(np.int64).max
     while True:
         right_roots = np.minimum(right.labels, np.where(linked, roots[:, None], last).min(0))
