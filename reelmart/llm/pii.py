@@ -91,18 +91,19 @@ def discover(mentions: DataFrame, bootstrap: Bootstrap = DEFAULT_BOOTSTRAP) -> D
     degrees = edges.groupBy("pattern").agg(F.count("*").alias("degree"))
     useful = degrees.where(F.col("degree") > bootstrap.min_support)
     graph = store(lookup(edges, useful, ["pattern"]))
+    release(edges)
     seeded = graph.where(F.col("seed_kind").isNotNull())
     seed_votes = seeded.withColumns({"kind": F.col("seed_kind"), "score": F.lit(1.0)})
     unknown = graph.where(F.col("seed_kind").isNull())
 
-    votes, entities, confidence = seed_votes, None, 0
+    votes, entities, confidence = seed_votes, unknown.limit(0), 0
     while True:
         trusted = store(_trusted_patterns(votes, bootstrap))
         best = F.max(F.struct((bootstrap.decay * F.col("percent") / 100).alias("score"), "kind"))
         vouched = lookup(unknown, trusted, ["pattern"]).groupBy("value").agg(best.alias("best"))
         earlier, entities = entities, store(vouched.select("value", "best.kind", "best.score"))
         before, confidence = confidence, trusted.agg(F.sum("percent")).first()[0] or 0
-        release(trusted, earlier or edges)
+        release(trusted, earlier)
         if confidence <= before:
             release(graph)
             return entities

@@ -5,7 +5,7 @@ begins with the WARC magic is only a candidate, whose declared length points to
 true records are those that can be reached from the start of their file.
 
 Within a task, candidates that point to their immediate neighbour are merged into runs. Pointer
-jumping then works on the runs, and takes logarithmically many rounds in their number per file.
+jumping then works on the runs, and takes logarithmically many steps in their number per file.
 """
 
 import re
