@@ -21,16 +21,19 @@ from reelmart.sources.tables import Store
 PLAYLIST_TYPES = {"published_at": read_time, "item_count": read_count}
 
 
-def load_csv_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def load_csv_files(
+    spark: SparkSession, data_dir: str, output: str | None = None, wide_items: bool = False
+) -> DataFrame:
     """Replace the five raw tables with the content of CSV files, and report on each column.
 
     The input is a folder of CSV files, or a folder with a `csv_files` table of their texts.
     Records that do not fit their header go to the table `rejected_records`. The output folder can
-    be the input of a refresh.
+    be the input of a refresh. `wide_items` adds the ten-column table `playlist_items_wide`.
     """
     store = Store(spark, output)
-    records = materialize(_records(spark, data_dir, RAW_TABLES), ["table_name"])
-    tables = {name: csv_files.loaded_rows(records, name) for name in RAW_TABLES}
+    names = csv_files.LOADABLE_TABLES if wide_items else RAW_TABLES
+    records = materialize(_records(spark, data_dir, names), ["table_name"])
+    tables = {name: csv_files.loaded_rows(records, name) for name in names}
     tables["rejected_records"] = csv_files.rejected_records(records)
     *loaded, quarantine = run_concurrently(
         spark, [partial(store.publish, name, rows) for name, rows in tables.items()]
@@ -38,7 +41,7 @@ def load_csv_files(spark: SparkSession, data_dir: str, output: str | None = None
 
     profile = union_all(
         text_profile(rows).withColumn("table_name", F.lit(name))
-        for name, rows in zip(RAW_TABLES, loaded)
+        for name, rows in zip(names, loaded)
     )
     rejected = quarantine.groupBy("table_name").agg(F.count("*").alias("n_rejected"))
     return (

@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.functions.text import empty_as_null
+from reelmart.operators.joins import lookup
 from reelmart.operators.lineage import materialize
-from reelmart.operators.ranking import running_totals
+from reelmart.sources.csv_lines import join_lines
 from reelmart.sources.schemas import RAW_TABLES, SCHEMAS
 from reelmart.sources.tables import MissingTableError
 
@@ -23,8 +24,8 @@ RECORD_PATTERN = rf"\G(?:\r?\n)*+(?!\z)({FIELD}(?:,{FIELD})*+)"
 FIELD_PATTERN = rf"\G({FIELD}),"
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
-# Files up to this size are read whole by one task; larger ones line by line across many.
-WHOLE_FILE_BYTES = 32 * 2**20
+# The raw tables, and the playlist items in their ten-column layout.
+LOADABLE_TABLES = (*RAW_TABLES, "playlist_items_wide")
 
 
 def records_of_folder(
@@ -32,24 +33,27 @@ def records_of_folder(
 ) -> DataFrame:
     """The records of all UTF-8 files named `<table>.csv` or `<table>/*.csv` below a folder.
 
-    The result is as that of `records_of_texts`, with each file's path as its `file_id`.
+    The result is as that of `records_of_texts`, with each file's path as its `file_id`. Files of
+    every size are read in the same way, by as many tasks as Spark splits them into.
     """
-    path, is_small = F.col("_metadata.file_path"), F.col("_metadata.file_size") <= WHOLE_FILE_BYTES
+    path = F.col("_metadata.file_path")
     stem = F.regexp_extract(path, r"([^/]*)\.csv$", 1)
     parent = F.regexp_extract(path, r"([^/]*)/[^/]*$", 1)
-    table = F.when(stem.isin(*RAW_TABLES), stem).otherwise(parent)
-
-    def read(chosen: Column, *columns: str, **options) -> DataFrame:
-        files = spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter="*.csv", **options)
-        return files.where(chosen & table.isin(*tables)).select(
-            path.alias("file_id"), table.alias("table_name"), *map(F.expr, columns)
-        )
-
-    if read(F.lit(True)).isEmpty():
+    table = F.when(stem.isin(*LOADABLE_TABLES), stem).otherwise(parent)
+    files = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True, pathGlobFilter="*.csv")
+    lines = files.where(table.isin(*tables)).select(
+        path.alias("file_id"),
+        table.alias("table_name"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("place"),
+        F.col("value").alias("line"),
+    )
+    if lines.isEmpty():
         raise MissingTableError(f"There are no CSV files for {', '.join(tables)} in {folder}")
-    small = read(is_small, "value AS csv_text", wholetext=True)
-    large = read(~is_small, "value AS line", "_metadata.file_block_start AS split", lineSep="\n")
-    return records_of_texts(small, tables).unionByName(_records_of_lines(large))
+    file = ["file_id", "table_name"]
+    headers, records = join_lines(lines, file)
+    layouts = _with_layout(headers, F.col("record")).drop("record_no", "record")
+    return _bind(lookup(records, materialize(layouts), file))
 
 
 def records_of_texts(files: DataFrame, tables: Sequence[str] = RAW_TABLES) -> DataFrame:
@@ -111,7 +115,7 @@ def _records_of_lines(lines: DataFrame) -> DataFrame:
 def _with_layout(files: DataFrame, header: Column) -> DataFrame:
     """Add the header's number of fields and the place in it of each of the table's columns."""
     columns_of = F.create_map(
-        *[part for name in RAW_TABLES for part in (F.lit(name), F.lit(SCHEMAS[name].names))]
+        *[part for name in LOADABLE_TABLES for part in (F.lit(name), F.lit(SCHEMAS[name].names))]
     )
     wanted = columns_of[F.col("table_name")]
     names = F.transform(_fields(header), lambda name: F.lower(_unquote(name)))

@@ -6,18 +6,19 @@ from pathlib import Path
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelmart.ingest.crawl import export_of
 from reelmart.operators.lineage import materialize
 from reelmart.plans.csv import export_clean_table, load_csv_files, read_playlist_files
-from reelmart.plans.warehouse import build_bronze_layer
+from reelmart.plans.warehouse import build_bronze_layer, refresh_warehouse_wide
 from reelmart.session import temporary_settings
 from reelmart.sources import csv_files
 from reelmart.sources.inputs import read_input
 from reelmart.sources.schemas import RAW_TABLES, SCHEMAS
 from reelmart.sources.tables import MissingTableError, Store
 from tests.comparison import assert_rows
-from tests.inputs import comment
+from tests.inputs import comment, frame
 
 AWKWARD_FIELDS = ["", " a ", "a,b", '"', 'say "hi"', "x\n\ny", "x\r\ny", "\\", '\\"']
 AWKWARD_FIELDS += ["null", "NA", "🔥"]
@@ -122,17 +123,52 @@ def test_a_folder_without_files_does_not_empty_the_tables(spark, tmp_path, outpu
     assert not Store(spark, output).table("channels").exists()
 
 
-def test_large_files_are_cut_across_tasks_without_harm(
-    spark, tmp_path, many_partitions, monkeypatch
-):
-    files = random_files()
+def read_in_splits(spark, folder: Path, files: list[dict], split_bytes: str):
     for file in files:
-        path = tmp_path / file["table_name"] / f"{file['file_id']}.csv"
+        path = folder / file["table_name"] / f"{file['file_id']}.csv"
         path.parent.mkdir(exist_ok=True)
         path.write_bytes(file["csv_text"].encode("utf-8-sig"))
-    monkeypatch.setattr(csv_files, "WHOLE_FILE_BYTES", 300)
-    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
-        records = materialize(csv_files.records_of_folder(spark, str(tmp_path)))
+    settings = {
+        "spark.sql.files.maxPartitionBytes": split_bytes,
+        "spark.sql.files.maxPartitionNum": "8",
+    }
+    with temporary_settings(spark, settings):
+        records = csv_files.records_of_folder(spark, str(folder))
+    return materialize(records)
+
+
+@pytest.mark.parametrize("split_bytes", ["150", "128m"])
+def test_a_stray_quote_costs_no_other_record(spark, tmp_path, split_bytes):
+    titles = ["plain", 'my 27" screen', '"two\r\n\r\nlines"'] * 15 + ['"never closed', "last"]
+    text = "channel_id,title\r\n" + "".join(f"c{n},{title}\r\n" for n, title in enumerate(titles))
+    files = [{"file_id": 1, "table_name": "channels", "csv_text": text}]
+    loaded = csv_files.loaded_rows(read_in_splits(spark, tmp_path, files, split_bytes), "channels")
+    expected = [(f"c{n}", one[1:-1] if one.endswith('"') else one) for n, one in enumerate(titles)]
+    assert_rows(loaded.select("channel_id", "title"), expected)
+
+
+def test_any_text_gives_the_same_records_whole_and_in_splits(spark, tmp_path):
+    random, pieces = Random(6), ['"', '"', '""', ",", "a", "bé", "\n", "\r\n", "\n\n"]
+    texts = ["".join(random.choices(pieces, k=4 * number)) for number in range(80)]
+    files = [{"file_id": n, "table_name": "channels", "csv_text": t} for n, t in enumerate(texts)]
+    packed = frame(spark, SCHEMAS["csv_files"].toDDL(), [file.values() for file in files])
+    number = F.regexp_extract("file_id", r"(\d+)\.csv", 1).cast("long")
+    split = read_in_splits(spark, tmp_path, files, "150").withColumn("file_id", number)
+    assert_rows(split, csv_files.records_of_texts(packed).collect())
+
+
+def test_ten_column_items_reach_the_wide_refresh(spark, tmp_path, output):
+    folder = tmp_path / "delivery"
+    folder.mkdir()
+    (folder / "playlist_items_wide.csv").write_text("playlistItem_id,video_id\ni1,v1\ni2,v2\n")
+    assert load_csv_files(spark, str(folder), output, wide_items=True).count() == 52
+    sizes = refresh_warehouse_wide(spark, output).where("table_name = 'silver_videos'")
+    assert sizes.first().n_rows == 2
+
+
+def test_large_files_are_cut_across_tasks_without_harm(spark, tmp_path, many_partitions):
+    files = random_files()
+    records = read_in_splits(spark, tmp_path, files, "300")
     for table in RAW_TABLES:
         rows, rejected = parse(files, table)
         assert_rows(csv_files.loaded_rows(records, table), [row[1:] for row in rows])
