@@ -16,6 +16,8 @@ PAGE_KEY = ("request_id", "page_no")
 # Items stay text at first, so that one of the wrong shape cannot spoil its neighbours.
 STATUS_FIELDS = "nextPageToken: string, error: string"
 PAGE_FIELDS = f"items: array<string>, {STATUS_FIELDS}"
+# The opening quote of a listed string whose text might be mistaken for an object.
+OBJECT_LIKE_STRING = r'[\[,]\s*+"(?= *+[{\\])'
 THUMBNAILS = "thumbnails: struct<high: struct<url: string>>"
 
 
@@ -172,12 +174,19 @@ def parse_body(fields: str) -> Column:
     """The given members of a page's body; null unless it is exactly one complete JSON object.
 
     Spark returns what it can from a cut-off body and ignores what follows a complete one. So the
-    body is parsed inside an outer object, whose last member is reached only if all was well.
+    body is parsed as the first of a list of two. The second is reached only if all was well, and
+    holds the body's hash, which the body cannot imitate.
+
+    Spark also gives the same text for a listed object and for a string that holds one. Such a
+    string is made to keep its opening quote, so that it is never parsed as an item.
     """
-    wrapped = F.concat(F.lit('{"page":'), "body", F.lit(',"complete":true}'))
-    parsed = F.from_json(wrapped, f"page struct<{fields}>, complete boolean", STRICT_JSON)
+    seal = F.xxhash64("body")
+    body = F.regexp_replace("body", OBJECT_LIKE_STRING, r'$0\\"')
+    wrapped = F.concat(F.lit('{"pair":['), body, F.lit(',{"seal":'), seal, F.lit("}]}"))
+    parsed = F.from_json(wrapped, f"pair array<struct<{fields}, seal: long>>", STRICT_JSON)
     # Filtering a one-element array names the parsed value once, so it is parsed only once.
-    return F.get(F.filter(F.array(parsed), lambda outer: outer["complete"]), 0)["page"]
+    sealed = F.filter(F.array(parsed), lambda outer: F.get(outer["pair"], 1)["seal"] == seal)
+    return F.get(F.get(sealed, 0)["pair"], 0)
 
 
 def page_fault(page: Column) -> Column:

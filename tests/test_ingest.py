@@ -40,6 +40,24 @@ def test_broken_pages_and_items_are_set_aside(spark, make_input, output):
     assert set_aside.where("page_id = 3").first().source == cut_off
 
 
+def test_a_body_must_be_one_object_and_an_item_must_be_an_object(spark, make_input, output):
+    video = {"id": "v", "snippet": {"title": ',"{'}}
+    whole = json.dumps({"items": [video]})
+    bodies = [f'{whole},"x":1', f"{whole},{{}}", f'{whole}],"x":[1', f'{whole},"complete":true}}']
+    bodies.append({"items": [json.dumps(video), video, f"\n {json.dumps(video)}"]})
+    pages = [page(number, "videos", f"r{number}", body) for number, body in enumerate(bodies)]
+    data_dir = make_input(api_pages=pages)
+    videos = ingest.flatten_video_stats(spark, data_dir, output)
+    assert_rows(videos.select("page_id", "item_no", "video_title"), [(4, 2, ',"{')])
+
+    set_aside = api.rejected(Store(spark, output).table("flattened/videos").read())
+    malformed = [(f"r{number}", "malformed") for number in range(4)]
+    skipped = [("r4", "missing video_id")] * 2
+    assert_rows(set_aside.select("request_id", "rejection"), malformed + skipped)
+    incomplete = ingest.incomplete_requests(spark, data_dir)
+    assert_rows(incomplete.select("request_id", "reason"), malformed)
+
+
 def test_incomplete_requests(spark, make_input, output):
     pages = [
         threads(1, "whole", nextPageToken="next"),
