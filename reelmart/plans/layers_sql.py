@@ -112,9 +112,12 @@ def _with_video_facts(entries: str) -> str:
            if(live_scheduled_start IS NOT NULL, 'Live',
               if(duration_seconds IS NULL, 'Private videos',
                  if(duration_seconds < 60, 'Shorts', 'Normal videos'))) AS video_type,
-           ['0-1m', '1-5m', '5-15m', '15-30m', '30-60m', '60m+'][
-               6 - len([edge FOR edge IN [60, 300, 900, 1800, 3600] IF duration_seconds < edge])
-           ] AS duration_bucket,
+           CASE WHEN duration_seconds < 60 THEN '0-1m'
+                WHEN duration_seconds < 300 THEN '1-5m'
+                WHEN duration_seconds < 900 THEN '5-15m'
+                WHEN duration_seconds < 1800 THEN '15-30m'
+                WHEN duration_seconds < 3600 THEN '30-60m'
+                ELSE '60m+' END AS duration_bucket,
            added_to_playlist_at AS video_added_to_playlist_at,
            position_in_playlist AS video_position_in_playlist,
            video_thumbnail_url_in_playlist AS video_thumbnail_url

@@ -129,8 +129,8 @@ GROUP BY sentiment
 
 COMMENT_TIMELINE = f"""
 SELECT comment_date, count(*) AS daily_comments,
-       list_unique(list(author_name))::BIGINT AS unique_commenters,
-       list_unique(list(video_id))::BIGINT AS videos_with_comments,
+       count(DISTINCT author_name) AS unique_commenters,
+       count(DISTINCT video_id) AS videos_with_comments,
        mean(like_count) AS avg_likes, sum(like_count)::BIGINT AS total_likes,
        mean(reply_count) AS avg_replies,
        {POSITIVES} AS positive_count, {NEGATIVES} AS negative_count, {NEUTRALS} AS neutral_count,
@@ -147,7 +147,7 @@ TOP_COMMENTED_VIDEOS = f"""
 SELECT *, row_number() OVER (ORDER BY total_comments DESC, video_id) AS sort_position
 FROM (
     SELECT video_id, video_title, video_published_at,
-           list_unique(list(comment_id))::BIGINT AS total_comments,
+           count(DISTINCT comment_id) AS total_comments,
            mean(comments.like_count) AS avg_comment_likes,
            sum(reply_count)::BIGINT AS total_replies,
            mean(comment_length) AS avg_comment_length,
@@ -171,8 +171,8 @@ SELECT *,
            AS sort_position
 FROM (
     SELECT author_name, author_channel_id,
-           list_unique(list(comment_id))::BIGINT AS total_comments,
-           list_unique(list(video_id))::BIGINT AS videos_commented,
+           count(DISTINCT comment_id) AS total_comments,
+           count(DISTINCT video_id) AS videos_commented,
            sum(like_count)::BIGINT AS total_likes_received,
            mean(like_count) AS avg_likes_per_comment,
            sum(reply_count)::BIGINT AS total_replies_received,
