@@ -40,11 +40,9 @@ class Files:
             return []
         return [entry.getPath().getName() for entry in self._system.listStatus(self._path(folder))]
 
-    def row_group_bytes(self, parquet_file: str) -> list[int]:
-        """The uncompressed size of each row group of a Parquet file, from its footer."""
-        reader = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
-        footer = reader.readFooter(self._system.getConf(), self._path(parquet_file))
-        return [group.getTotalByteSize() for group in footer.getBlocks().toArray()]
+    def bytes_in(self, folder: str) -> int:
+        """The size of all files below a folder."""
+        return self._system.getContentSummary(self._path(folder)).getLength()
 
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""

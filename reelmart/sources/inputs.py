@@ -6,9 +6,6 @@ from reelmart.sources.files import Files
 from reelmart.sources.schemas import SCHEMAS
 from reelmart.sources.tables import MissingTableError, Table
 
-# Below this many uncompressed bytes, one task is done with a file sooner than a shuffle would be.
-SPREAD_FROM_BYTES = 8 * 2**20
-
 
 class LayoutError(ValueError):
     """An input table is not laid out as a job needs it."""
@@ -22,14 +19,12 @@ def input_path(data_dir: str, name: str) -> str:
 def open_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input as it is: `<name>.parquet`, or else the table that another job stored there."""
     path = input_path(data_dir, name)
-    files = Files(spark, path)
-    if not files.exists(path):
+    if not Files(spark, path).exists(path):
         stored = Table(spark, f"{data_dir}/{name}")
         if not stored.exists():
             raise MissingTableError(f"The input table {path} does not exist")
         return stored.read()
-    rows = spark.read.parquet(path)
-    return rows if files.is_folder(path) else _spread(rows, files.row_group_bytes(path))
+    return spark.read.parquet(path)
 
 
 def missing_columns(rows: DataFrame, name: str) -> list[str]:
@@ -48,11 +43,3 @@ def conform(rows: DataFrame, name: str) -> DataFrame:
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table in its declared layout."""
     return conform(open_input(spark, data_dir, name), name)
-
-
-def _spread(rows: DataFrame, row_groups: list[int]) -> DataFrame:
-    """Share out a lone file whose few, large row groups would leave most cores idle."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    crowded = sum(row_groups) >= SPREAD_FROM_BYTES and 4 * len(row_groups) <= cores
-    # Hashing the row number avoids the sort that dealing rows out in turn needs to be repeatable.
-    return rows.repartition(cores, "_metadata.row_index") if crowded else rows

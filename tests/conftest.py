@@ -1,6 +1,7 @@
 """The session and the input folders that tests share."""
 
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
@@ -40,13 +41,20 @@ def many_partitions(spark):
 
 
 @pytest.fixture(scope="session")
-def small_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+def samples() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def medium_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+def small_dir(samples) -> str:
+    return str(samples / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_dir(samples) -> str:
+    return str(samples / "sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -73,3 +81,21 @@ def make_input(tmp_path_factory):
 @pytest.fixture
 def output(tmp_path) -> str:
     return str(tmp_path / "output")
+
+
+@pytest.fixture
+def unreadable():
+    """Spoil the files of one partition inside a block, so that any read or rewrite of it fails."""
+
+    @contextmanager
+    def spoil(folder: str, partition: int):
+        files = Path(folder).rglob(f"table_partition={partition}/*.parquet")
+        contents = {file: file.read_bytes() for file in files}
+        assert contents
+        for file, content in contents.items():
+            file.write_bytes(bytes(len(content)))
+        yield
+        for file, content in contents.items():
+            file.write_bytes(content)
+
+    return spoil

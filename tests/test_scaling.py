@@ -3,7 +3,6 @@
 import re
 
 import pytest
-from pyspark import SparkContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +12,6 @@ from reelmart.operators.ranking import running_totals
 from reelmart.plans import ingest, reports
 from reelmart.plans.dataset import Dataset
 from reelmart.session import temporary_settings
-from reelmart.sources import inputs
 
 ROWS = 120_000
 
@@ -40,21 +38,13 @@ def largest_task_share(rows: DataFrame) -> float:
     return max(sizes) / sum(sizes)
 
 
-def test_scoring_comments_needs_no_shuffle(spark, small_dir, plan_of):
-    plan = plan_of(Dataset(spark, small_dir).comments)
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.1"])
+def test_scoring_comments_needs_no_shuffle_at_any_size(spark, samples, plan_of, scale):
+    plan = plan_of(Dataset(spark, str(samples / scale)).comments)
     assert "Exchange" not in plan
     assert "PushedFilters: [IsNotNull(comment_text)" in plan
 
 
-def test_one_large_row_group_is_shared_among_the_cores(spark, small_dir, monkeypatch):
-    whole = inputs.read_input(spark, small_dir, "video_comments")
-    monkeypatch.setattr(inputs, "SPREAD_FROM_BYTES", 1000)
-    monkeypatch.setattr(SparkContext, "defaultParallelism", 8)
-    shared = inputs.read_input(spark, small_dir, "video_comments")
-    assert largest_task_share(shared) < 0.2 < largest_task_share(whole)
-    assert shared.count() == whole.count()
-
-
 def test_marts_read_only_the_columns_they_need(spark, small_dir, plan_of):
     plan = plan_of(video_marts.duration_distribution(Dataset(spark, small_dir).videos))
     assert set(re.findall(r"ReadSchema: struct<(.*)>", plan)) == {
