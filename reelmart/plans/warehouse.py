@@ -27,15 +27,19 @@ def refresh_warehouse(
     items_table: str = NARROW_ITEMS,
     strict: bool = False,
     resume: bool = False,
+    database: str | None = None,
 ) -> DataFrame:
     """Rebuild and publish all nineteen relations, and count their rows.
 
     `items_table` may have either item layout. With `strict`, an unreadable value stops the run
     before anything is published. With `resume`, a stopped refresh of the same run is finished.
+    With `database`, the stored relations also become tables of it in the session's catalog.
     """
     warehouse = Warehouse(spark, output, target)
     run = Run.of(spark, data_dir, run_time, items_table)
     Refresh(warehouse, run, resume=resume, strict=strict).publish()
+    if database:
+        warehouse.register_tables(database)
     return warehouse.inventory().drop("attempt")
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.operators.merging import union_all
+from reelmart.sources.files import Files
 from reelmart.sources.tables import MissingTableError, Store, Table
 from reelmart.warehouse.relations import RELATIONS, TABLE, Run, Upstream, relations_of
 
@@ -74,6 +75,25 @@ class Warehouse:
         for name in names:
             self.read(name).createOrReplaceTempView(f"{self.target}_{name}")
 
+    def register_tables(self, database: str) -> None:
+        """Enter the stored relations in the session's catalog, as `<database>.<name>`.
+
+        They are plain external Parquet tables that point at the current version, so any tool that
+        shares the catalog can read them. Registering again moves them to the newest version.
+        """
+        catalog, files = self.spark.catalog, Files(self.spark, self.store.path)
+        self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?)", [database])
+        for relation in RELATIONS.values():
+            if relation.kind != TABLE:
+                continue
+            name, versions = f"{database}.{relation.name}", self._table(relation.name).versions
+            folder = files.absolute(versions.folder(versions.current()["live"][0]))
+            if catalog.tableExists(name):
+                self.spark.sql("ALTER TABLE IDENTIFIER(?) SET LOCATION ?", [name, folder])
+                catalog.refreshTable(name)
+            else:
+                catalog.createTable(name, folder, "parquet", self.read(relation.name).schema)
+
     def inventory(self) -> DataFrame:
         """Every relation's layer, kind, rows as published, and the attempt that published it."""
         return union_all(

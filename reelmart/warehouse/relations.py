@@ -83,7 +83,10 @@ class Upstream:
         """One row per video, computed once for all the marts that need it."""
         with self._videos_lock:
             if self._videos is None:
-                self._videos = materialize(silver.unique_videos(self["silver_videos"]))
+                items, stats = self["bronze_playlist_items"], self["bronze_video_stats"]
+                if not self.wide:
+                    items = silver.with_channel(items, self["bronze_playlists"])
+                self._videos = materialize(silver.listed_videos(items, stats, self.run.run_time))
             return self._videos
 
     def _open(self, name: str) -> tuple[str, DataFrame]:

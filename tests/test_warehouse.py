@@ -172,3 +172,11 @@ def test_the_next_day_replaces_the_layers_and_extends_the_logs(spark, small_dir,
     log = Warehouse(spark, output).store.table("crawl_metadata").read()
     runs = log.select("last_crawl_at").where("year(last_crawl_at) = 2025").distinct()
     assert_rows(runs, [(datetime(2025, 1, 2),), (datetime(2025, 1, 3),)])
+
+
+def test_a_catalog_table_holds_only_the_current_mart(spark, example_dir, make_input, output):
+    fewer = make_input(**EXAMPLE | {"playlist_items": EXAMPLE["playlist_items"][:1]})
+    for data_dir, videos in ((example_dir, 5), (fewer, 1)):
+        jobs.refresh_warehouse(spark, data_dir, output, database="marts")
+        assert_rows(spark.sql("SELECT sum(videos_count) FROM marts.content_mix"), [(videos,)])
+    assert spark.catalog.getTable("marts.content_mix").tableType == "EXTERNAL"
