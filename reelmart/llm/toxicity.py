@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from reelmart.llm.frames import bounded_sample, or_empty, store, texts_of
 from reelmart.llm.fuzzy_trie import MAX_TERM_LENGTH, FuzzyTrie
 from reelmart.llm.words import Words, count_pairs, letter_words, slices, small_batches
+from reelmart.operators.joins import lookup
 from reelmart.operators.lineage import release
 
 THRESHOLD = 0.3
@@ -22,6 +23,7 @@ THRESHOLD = 0.3
 # documents with this probability.
 PRIOR_ODDS = 1e-3
 TERM_PRECISION = 0.97
+STEM_LETTERS = 5
 MIN_TERM_WEIGHT = 0.05
 MISSPELLING_TRUST = 0.9
 
@@ -188,7 +190,8 @@ def _term_weights(sample: DataFrame, counts: DataFrame, max_terms: int) -> dict[
     """The likeliest abusive words, each with the probability that it is one.
 
     Near copies of one toxic document would make all of its rare words look abusive. So a word has
-    no more toxic occurrences than it has different neighbours in toxic documents.
+    no more toxic occurrences than it has different neighbours in toxic documents. Inflected
+    forms are each rare, so the other words with its stem can raise a word's odds up to even.
     """
     toxic_share = sample.agg(F.avg("toxic")).first()[0]
     if not toxic_share or toxic_share >= TERM_PRECISION:
@@ -199,13 +202,15 @@ def _term_weights(sample: DataFrame, counts: DataFrame, max_terms: int) -> dict[
         .groupBy("word")
         .agg(F.count_distinct("context").alias("contexts"))
     )
-    log_odds = (
-        math.log(PRIOR_ODDS)
-        + F.least("toxic", "contexts") * math.log(TERM_PRECISION / toxic_share)
-        + F.col("clean") * math.log((1 - TERM_PRECISION) / (1 - toxic_share))
-    )
+    evidence = F.least("toxic", F.zeroifnull("contexts")) * math.log(TERM_PRECISION / toxic_share)
+    evidence += F.col("clean") * math.log((1 - TERM_PRECISION) / (1 - toxic_share))
+    stem = F.struct(F.left("word", F.lit(STEM_LETTERS)), F.length("word") > STEM_LETTERS)
+    words = counts.join(contexts, "word", "left").withColumns({"evidence": evidence, "stem": stem})
+    stems = words.groupBy("stem").agg(F.sum("evidence").alias("of_stem"))
+    relatives = F.greatest(F.col("of_stem") - F.col("evidence"), F.lit(0))
+    log_odds = F.round(F.col("evidence") + F.least(math.log(PRIOR_ODDS) + relatives, F.lit(0)), 6)
     ranked = (
-        counts.join(contexts, "word")
+        lookup(words.where(F.col("toxic") > 0), stems, ["stem"])
         .where(F.length("word") <= MAX_TERM_LENGTH)
         .where(log_odds >= math.log(MIN_TERM_WEIGHT / (1 - MIN_TERM_WEIGHT)))
         .select("word", log_odds.alias("log_odds"))
