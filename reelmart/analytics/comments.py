@@ -1,6 +1,6 @@
 """Auditing and timing the collected comments."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmart.functions.dates import midnight_of, seconds_between
@@ -115,7 +115,8 @@ def comments_by_video_version(versions: DataFrame, comments: DataFrame) -> DataF
     """The comments written during each version of the video snapshot, by sentiment.
 
     Comments are first counted per video and slot of time in which no version begins: a day, cut
-    at that day's loads. Only those counts meet the versions in the interval join.
+    at that day's loads. These counts are sorted in among the video's versions, and each takes the
+    last version before it, so the work is linear in both.
     """
     versions = materialize(
         versions.select("video_id", "valid_from", "valid_to", "video_title", "view_count")
@@ -130,10 +131,12 @@ def comments_by_video_version(versions: DataFrame, comments: DataFrame) -> DataF
         .join(materialize(loads), "day", "left")
         .withColumn("slot", F.coalesce(last_load, "day"))
     )
+    starts = versions.select("video_id", "valid_from", F.col("valid_from").alias("slot"))
+    by_time = Window.partitionBy("video_id").orderBy("slot")
     during = (
         count_comments(slotted, "video_id", "slot")
-        .join(versions, "video_id")
-        .where("valid_from <= slot AND (valid_to IS NULL OR slot < valid_to)")
+        .unionByName(starts, allowMissingColumns=True)
+        .withColumn("valid_from", F.max("valid_from").over(by_time))
         .groupBy("video_id", "valid_from")
         .agg(*[F.sum(name).alias(name) for name in COMMENT_COUNTS])
     )

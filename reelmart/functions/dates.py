@@ -35,6 +35,11 @@ def month_of(time: ColumnOrName) -> Column:
     return F.trunc(date_of(time), "month")
 
 
+def month_number(time: ColumnOrName) -> Column:
+    """Which month a time falls in, counted from January 1970."""
+    return 12 * (F.year(date_of(time)) - 1970) + F.month(date_of(time)) - 1
+
+
 def days_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """The number of midnights from one time to another."""
     return F.datediff(date_of(end), date_of(start)).cast("long")

@@ -68,9 +68,18 @@ def not_yet_logged(rows: DataFrame, log: DataFrame, run_time: datetime) -> DataF
 
 
 def append_run(table: Table, start: DataFrame, rows: DataFrame, run_time: datetime) -> None:
-    """Append a run to a stored log, which begins as `start`. A repeated run adds nothing."""
-    log = table.read() if table.exists() else table.replace(start)
-    table.append(not_yet_logged(rows, log, run_time))
+    """Append a run to a stored log, which begins as `start`. A repeated run adds nothing.
+
+    The log is partitioned by the date in the stamp of its ids, so a run reads only its own day.
+    """
+    stamp = run_stamp(run_time)
+    day = stamp.partition("_")[0]
+    table = table.partitioned(
+        F.zeroifnull(F.substring(rows.columns[0], -len(stamp), len(day)).try_cast("int"))
+    )
+    if not table.exists():
+        table.replace(start)
+    table.append(not_yet_logged(rows, table.read([int(day)]), run_time))
 
 
 def last_crawl_times(log: DataFrame) -> DataFrame:

@@ -11,10 +11,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmart.functions.dates import date_of, time_literal
-from reelmart.operators.joins import rows_with_keys
-from reelmart.operators.lineage import materialize
+from reelmart.operators.joins import rows_with_keys, rows_without_keys
+from reelmart.operators.lineage import materialize, release
 from reelmart.operators.merging import differs, greatest_rows
-from reelmart.sources.tables import Table
+from reelmart.sources.tables import Table, bucket_of
+
+OPEN, CLOSED = 0, 1
 
 
 @dataclass(frozen=True)
@@ -75,18 +77,23 @@ def versions_from_loads(loads: DataFrame, snapshot: Snapshot) -> DataFrame:
     )
 
 
+def start_snapshot(table: Table, loads: DataFrame, snapshot: Snapshot) -> None:
+    """Store the versions of some loads, each with its `loaded_at`, as a table's first content."""
+    _by_openness(table).replace(versions_from_loads(loads, snapshot))
+
+
 def merge_load(table: Table, load: DataFrame, snapshot: Snapshot, run_time: datetime) -> None:
     """Merge a full load: a new or changed key opens a version, and an absent one is left alone.
 
-    Only the versions that open or close are written. A load that was already merged adds none.
+    Only the open versions are read, and only those that open or close are written. A load that
+    was already merged adds none.
     """
     key, now = snapshot.key, time_literal(run_time)
     if not table.exists():
-        table.replace(versions_from_loads(load.withColumn("loaded_at", now), snapshot))
+        start_snapshot(table, load.withColumn("loaded_at", now), snapshot)
         return
 
-    open_versions = table.read().where(F.col("valid_to").isNull())
-    current = open_versions.select(
+    current = table.read([OPEN]).select(
         key, F.struct(*snapshot.tracked).alias("before"), F.col("valid_from").alias("since")
     )
     since = F.col("since")
@@ -100,7 +107,7 @@ def merge_load(table: Table, load: DataFrame, snapshot: Snapshot, run_time: date
         .where(F.col("valid_from").isNotNull())
         .select(key, "state.*", "valid_from", "valid_to")
     )
-    table.upsert(changes, [key, "valid_from"])
+    _by_openness(table).upsert(changes, [key, "valid_to"])
 
 
 def versions_from_updates(rows: DataFrame, snapshot: Snapshot, time: str) -> DataFrame:
@@ -126,18 +133,22 @@ def versions_from_updates(rows: DataFrame, snapshot: Snapshot, time: str) -> Dat
 
 
 def merge_updates(table: Table, rows: DataFrame, snapshot: Snapshot, time: str) -> None:
-    """Merge rows that carry their own update time, rewriting only the keys among them.
+    """Merge rows that carry their own update time, rewriting only the keys with something new.
 
     Rows may come in any order and more than once: a late one takes its place in the history.
     """
-    incoming = rows.select(snapshot.key, *snapshot.tracked, F.col(time).alias("valid_from"))
-    if table.exists():
-        incoming = materialize(incoming)
-        touched = incoming.select(snapshot.key).distinct()
-        stored = rows_with_keys(table.read(), touched, [snapshot.key])
-        incoming = incoming.unionByName(stored.drop("valid_to"))
-    versions = versions_from_updates(incoming, snapshot, "valid_from")
-    table.upsert(versions, [snapshot.key, "valid_from"])
+    key, table = snapshot.key, table.partitioned(bucket_of(snapshot.key))
+    if not table.exists():
+        table.upsert(versions_from_updates(rows, snapshot, time), [key, "valid_from"])
+        return
+
+    timed = rows.where(F.col(time).isNotNull())
+    incoming = snapshot.states(timed, time).select(key, "state.*", "valid_from")
+    stored = table.read(table.partitions_of(rows)).drop("valid_to")
+    unseen = materialize(rows_without_keys(incoming, stored, incoming.columns))
+    touched = unseen.unionByName(rows_with_keys(stored, unseen.select(key).distinct(), [key]))
+    table.upsert(versions_from_updates(touched, snapshot, "valid_from"), [key, "valid_from"])
+    release(unseen)
 
 
 def load_calendar(times: DataFrame) -> DataFrame:
@@ -181,6 +192,10 @@ def change_feed(loads: DataFrame, load_times: DataFrame, snapshot: Snapshot) ->
     return present.select(key, F.inline(events)).where(F.col("change_type").isNotNull())
 
 
+def _by_openness(table: Table) -> Table:
+    return table.partitioned(F.when(F.isnull("valid_to"), OPEN).otherwise(CLOSED))
+
+
 def _version(state: Column, valid_from: Column, valid_to: Column) -> Column:
     return F.struct(
         state.alias("state"), valid_from.alias("valid_from"), valid_to.alias("valid_to")

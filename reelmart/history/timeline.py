@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.functions.dates import date_of, midnight_of
+from reelmart.functions.dates import date_of, midnight_of, month_number
 from reelmart.functions.metrics import percent, ratio
-from reelmart.functions.sentiment import SENTIMENTS, sentiment_counts
+from reelmart.functions.sentiment import SENTIMENTS
 from reelmart.layers.silver import dated
-from reelmart.operators.lineage import cached
+from reelmart.operators.lineage import cached, materialize, release
 from reelmart.sources.tables import Store
 
 # The exact distinct counts of a day, and the comment column whose values each counts.
@@ -18,7 +18,9 @@ class StoredTimeline:
     """Two tables: each day's sums, and the authors and videos already counted for each day.
 
     Batches are numbered upwards. Each table records the last batch it has taken in, so a batch
-    that is applied again, even after a stop between the two writes, is counted once.
+    that is applied again, even after a stop between the two writes, is counted once. For input
+    that does not come in disjoint batches, a third table records which rows have been received.
+    The two large tables are partitioned by month, and a batch opens only the months it touches.
     """
 
     INPUT_COLUMNS = [
@@ -35,18 +37,36 @@ class StoredTimeline:
 
     def __init__(self, store: Store):
         self.days = store.table("days")
-        self.members = store.table("members")
+        self.members = store.table("members").partitioned(month_number("day"))
+        self.received = store.table("received").partitioned(month_number("published_at"))
 
     def apply(self, comments: DataFrame, batch_id: int) -> None:
         """Add a batch of silver comments, rewriting only the days on which they were published."""
-        if self.days.has_batch(batch_id):
-            return
-        rows = dated(comments).withColumn("day", date_of("published_at"))
-        with cached(_daily_sums(rows)) as sums:
-            touched = _on_days_of(sums)
-            if not self.members.has_batch(batch_id):
-                self._add_members(rows, touched, batch_id)
-            self._add_sums(sums, touched, batch_id)
+        self._apply(dated(comments).withColumn("copies", F.lit(1)), batch_id)
+
+    def add_unseen(self, comments: DataFrame, run: str) -> None:
+        """Add as one batch the silver comments, and the further copies, not received before.
+
+        If there are none and the last batch had the same `run`, nothing is written.
+        """
+        self._apply_received()
+        last, rows = self.received.labels(), dated(comments)
+        content = F.to_json(F.array(*[F.col(name).cast("string") for name in rows.columns]))
+        unseen = rows.groupBy(F.unhex(F.md5(content)).alias("digest"), *self.INPUT_COLUMNS).agg(
+            F.count("*").alias("copies")
+        )
+        if last:
+            earlier = self.received.read(self.received.partitions_of(rows))
+            seen = earlier.groupBy("digest").agg(F.sum("copies").alias("seen"))
+            surplus = F.col("copies") - F.zeroifnull("seen")
+            unseen = unseen.join(seen, "digest", "left").withColumn("copies", surplus).drop("seen")
+        batch_id = last.get("batch_id", -1) + 1
+        batch = materialize(unseen.where(F.col("copies") > 0).select("*", _batch_column(batch_id)))
+        months = self.received.partitions_of(batch)
+        if months or last.get("run") != run:
+            self.received.append(batch, batch_id=batch_id, run=run, months=months)
+            self._apply(batch, batch_id)
+        release(batch)
 
     def read(self) -> DataFrame:
         """The timeline. `refreshed` marks the days that the latest batch touched."""
@@ -67,21 +87,37 @@ class StoredTimeline:
             (F.col("batch_id") == self.days.labels()["batch_id"]).alias("refreshed"),
         )
 
-    def _add_members(self, rows: DataFrame, touched: Column, batch_id: int) -> None:
+    def _apply_received(self) -> None:
+        """Finish a batch that was received but, because of a stop, not yet counted."""
+        last = self.received.labels()
+        if last and not self.days.has_batch(last["batch_id"]):
+            batch = self.received.read(last["months"]).where(F.col("batch_id") == last["batch_id"])
+            self._apply(batch, last["batch_id"])
+
+    def _apply(self, comments: DataFrame, batch_id: int) -> None:
+        if self.days.has_batch(batch_id):
+            return
+        rows = comments.withColumn("day", date_of("published_at"))
+        with cached(_daily_sums(rows)) as sums:
+            touched, months = _on_days_of(sums), self.members.partitions_of(sums)
+            if not self.members.has_batch(batch_id):
+                self._add_members(rows, months, touched, batch_id)
+            self._add_sums(sums, months, touched, batch_id)
+
+    def _add_members(self, rows: DataFrame, months: list, touched: Column, batch_id: int) -> None:
         members = (
             rows.unpivot("day", list(DISTINCT_COUNTS.values()), "of", "member")
             .where(F.col("member").isNotNull())
             .distinct()
         )
         if self.members.exists():
-            members = members.join(self.members.read().where(touched), members.columns, "left_anti")
-        # Sorted files let later batches skip the row groups of the days they do not touch.
-        numbered = members.select("*", _batch_column(batch_id)).sortWithinPartitions("day")
-        self.members.append(numbered, batch_id=batch_id)
+            known = self.members.read(months).where(touched)
+            members = members.join(known, members.columns, "left_anti")
+        self.members.append(members.select("*", _batch_column(batch_id)), batch_id=batch_id)
 
-    def _add_sums(self, sums: DataFrame, touched: Column, batch_id: int) -> None:
+    def _add_sums(self, sums: DataFrame, months: list, touched: Column, batch_id: int) -> None:
         counts = [F.count_if(F.col("of") == of).alias(name) for name, of in DISTINCT_COUNTS.items()]
-        newcomers = self.members.read().where(F.col("batch_id") == batch_id)
+        newcomers = self.members.read(months).where(F.col("batch_id") == batch_id)
         parts = sums.unionByName(newcomers.groupBy("day").agg(*counts), allowMissingColumns=True)
         if self.days.exists():
             parts = parts.unionByName(self.days.read().where(touched).drop("batch_id"))
@@ -91,17 +127,23 @@ class StoredTimeline:
 
 
 def _daily_sums(rows: DataFrame) -> DataFrame:
+    def total(column: str) -> Column:
+        return F.sum(F.col(column) * F.col("copies"))
+
+    def count_if(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("copies")).otherwise(0))
+
     return rows.groupBy("day").agg(
-        F.count("*").alias("daily_comments"),
-        *sentiment_counts(*SENTIMENTS, suffix="count"),
-        F.sum("like_count").alias("total_likes"),
-        F.count("like_count").alias("known_likes"),
-        F.sum("reply_count").alias("total_replies"),
-        F.count("reply_count").alias("known_replies"),
-        F.sum("engagement_score").alias("total_score"),
-        F.count("engagement_score").alias("known_scores"),
-        F.sum("comment_length").alias("total_length"),
-        F.sum("emoji_count").alias("total_emojis"),
+        F.sum("copies").alias("daily_comments"),
+        *[count_if(F.col("sentiment") == one).alias(f"{one.lower()}_count") for one in SENTIMENTS],
+        total("like_count").alias("total_likes"),
+        count_if(F.isnotnull("like_count")).alias("known_likes"),
+        total("reply_count").alias("total_replies"),
+        count_if(F.isnotnull("reply_count")).alias("known_replies"),
+        total("engagement_score").alias("total_score"),
+        count_if(F.isnotnull("engagement_score")).alias("known_scores"),
+        total("comment_length").alias("total_length"),
+        total("emoji_count").alias("total_emojis"),
     )
 
 

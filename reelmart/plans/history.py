@@ -27,7 +27,7 @@ def snapshot_videos(
     data = Dataset(spark, data_dir, run_time)
     table = Store(spark, output).table("snapshot_videos")
     if not table.exists():
-        table.replace(snapshots.versions_from_loads(_earlier_videos(data), snapshots.VIDEOS))
+        snapshots.start_snapshot(table, _earlier_videos(data), snapshots.VIDEOS)
     snapshots.merge_load(table, data.stats, snapshots.VIDEOS, run_time)
     return table.read()
 
@@ -40,7 +40,7 @@ def snapshot_playlists(
     table = Store(spark, output).table("snapshot_playlists")
     if not table.exists():
         loads = bronze.bronze_playlists(_past_loads(data, "playlist_loads"), "loaded_at")
-        table.replace(snapshots.versions_from_loads(loads, snapshots.PLAYLISTS))
+        snapshots.start_snapshot(table, loads, snapshots.PLAYLISTS)
     snapshots.merge_load(table, data.playlists, snapshots.PLAYLISTS, run_time)
     return table.read()
 
@@ -51,13 +51,16 @@ def snapshot_comments(
     output: str | None = None,
     since: datetime = PREVIOUS_LOAD_TIME,
 ) -> DataFrame:
-    """Merge the comments updated `since` a time into the history of their edits."""
+    """Merge every comment that is not stored yet, however old, into the history of their edits.
+
+    A first run starts the history from the comments that were not updated `since` a time.
+    """
     raw = read_input(spark, data_dir, "video_comments")
-    earlier, batch = _split_at(bronze.with_comment_times(bronze.bronze_comments(raw)), since)
+    comments = bronze.with_comment_times(bronze.bronze_comments(raw))
     table = Store(spark, output).table("snapshot_comments")
     if not table.exists():
-        snapshots.merge_updates(table, earlier, snapshots.COMMENTS, "updated_at")
-    snapshots.merge_updates(table, batch, snapshots.COMMENTS, "updated_at")
+        snapshots.merge_updates(table, _before(comments, since), snapshots.COMMENTS, "updated_at")
+    snapshots.merge_updates(table, comments, snapshots.COMMENTS, "updated_at")
     return table.read().select(
         "comment_id",
         "video_id",
@@ -146,15 +149,16 @@ def incremental_comment_timeline(
     output: str | None = None,
     since: datetime = PREVIOUS_LOAD_TIME,
 ) -> DataFrame:
-    """Add the comments updated `since` a time to the stored timeline, day by touched day.
+    """Add the comments that the stored timeline has not counted yet, day by touched day.
 
-    The first run also stores all other comments. Each later run must have a `since` that lies
-    after all updates that were added before; repeating a run changes nothing.
+    The inputs of different runs may overlap, and repeating a run changes nothing. A first run
+    starts the timeline from the comments that were not updated `since` a time.
     """
-    earlier, batch = _split_at(Dataset(spark, data_dir).comments, since)
+    comments = Dataset(spark, data_dir).comments
     timeline = StoredTimeline(Store(spark, output).within("incremental_timeline"))
-    timeline.apply(earlier, batch_id=0)
-    timeline.apply(batch, batch_id=(utc_wall_time(since) - datetime.min) // timedelta.resolution)
+    if not timeline.received.exists():
+        timeline.add_unseen(_before(comments, since), run="start")
+    timeline.add_unseen(comments, run=utc_wall_time(since).isoformat())
     return timeline.read()
 
 
@@ -171,6 +175,5 @@ def _all_video_loads(data: Dataset) -> DataFrame:
     return _earlier_videos(data).unionByName(current)
 
 
-def _split_at(comments: DataFrame, since: datetime) -> tuple[DataFrame, DataFrame]:
-    is_new = (F.col("updated_at") >= time_literal(since)).eqNullSafe(True)
-    return comments.where(~is_new), comments.where(is_new)
+def _before(comments: DataFrame, since: datetime) -> DataFrame:
+    return comments.where(F.isnull("updated_at") | (F.col("updated_at") < time_literal(since)))

@@ -1,17 +1,24 @@
 """Stored Parquet tables that can be replaced, appended to and upserted, each all or nothing."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelmart.operators.joins import rows_with_keys, rows_without_keys
 from reelmart.operators.merging import greatest_rows
-from reelmart.sources.files import scratch_folder
+from reelmart.sources.files import Files, scratch_folder
 from reelmart.sources.versions import VERSION, Versions
 
-# Upserts are resolved when the table is read. After this many, they are folded into one version.
-MAX_PENDING_UPSERTS = 64
+PARTITION = "table_partition"
+# When more writes than this have added to one partition, the newest of them are merged.
+MAX_FRAGMENTS = 16
+KEY_BUCKETS = 16
+
+# For each partition's folder name, the versions that hold its rows. Without partitions, it is "".
+Fragments = dict[str, list[int]]
 
 
 class MissingTableError(LookupError):
@@ -25,11 +32,23 @@ class Table:
     Jobs use them to record which run or batch the table reflects.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, partitioning: Column | None = None):
         self.spark = spark
         self.path = path
+        self.partitioning = partitioning
         self.versions = Versions(spark, path)
 
+    def partitioned(self, partitioning: Column) -> "Table":
+        """The same table, written to one Parquet partition per value of an integer expression.
+
+        All rows of a key must get the same value, and the values must be few, such as months.
+        """
+        return Table(self.spark, self.path, partitioning)
+
+    def partitions_of(self, rows: DataFrame) -> list[int]:
+        """The partitions that some rows belong to."""
+        return rows.select(F.collect_set(self.partitioning)).first()[0]
+
     def exists(self) -> bool:
         """Whether any write has finished."""
         return self.versions.current() is not None
@@ -42,20 +61,25 @@ class Table:
         """Whether a write labelled with this batch number or a later one has finished."""
         return self.labels().get("batch_id", -1) >= batch_id
 
-    def read(self) -> DataFrame:
-        """The current rows. Later writes do not affect the returned DataFrame."""
+    def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
+        """The current rows of all or some partitions. Later writes do not affect the result."""
         record = self.versions.current()
         if record is None:
             raise MissingTableError(f"No table has been published at {self.path}")
-        return self._rows(record)
+        fragments = record["fragments"]
+        if partitions is not None:
+            wanted = {f"{PARTITION}={value}" for value in partitions}
+            fragments = {name: fragments[name] for name in wanted & fragments.keys()}
+        return self._rows(record, fragments)
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), **labels) -> DataFrame:
         """Replace all rows and return them as stored."""
-        return self._rows(self._write(rows, None, {"labels": labels}, partition_by))
+        record = self._write(rows, None, {"labels": labels}, partition_by)
+        return self._rows(record, record["fragments"])
 
     def append(self, rows: DataFrame, **labels) -> None:
-        """Add rows without rewriting the earlier ones."""
-        self._write(rows, self.versions.current(), {"labels": labels})
+        """Add rows, writing only those."""
+        self._compact(self._write(rows, self.versions.current(), {"labels": labels}))
 
     def upsert(
         self, rows: DataFrame, key: Sequence[str], precedence: Sequence[str] = (), **labels
@@ -65,9 +89,7 @@ class Table:
         With `precedence`, a row replaces the stored one only if it is greater in those columns.
         """
         details = {"labels": labels, "key": list(key), "precedence": list(precedence)}
-        record = self._write(rows, self.versions.current(), details)
-        if len(record["live"]) > MAX_PENDING_UPSERTS:
-            self._write(self._rows(record), None, details)
+        self._compact(self._write(rows, self.versions.current(), details))
 
     def _write(
         self, rows: DataFrame, onto: dict | None, details: dict, partition_by: Sequence[str] = ()
@@ -76,27 +98,62 @@ class Table:
         if onto and onto["columns"] != columns:
             raise ValueError(f"{self.path} has columns {onto['columns']}, not {columns}")
         base = onto or {
-            "live": [],
+            "fragments": {},
             "columns": columns,
             "schema": rows.schema.jsonValue(),
-            "partition_by": list(partition_by),
+            "partition_by": list(partition_by) if self.partitioning is None else [PARTITION],
         }
         number = self.versions.next_number()
-        rows.write.parquet(self.versions.folder(number), partitionBy=base["partition_by"])
-        return self.versions.finish(number, {**base, **details, "live": [*base["live"], number]})
+        fragments = dict(base["fragments"])
+        for name in self._write_files(rows, self.versions.folder(number), base["partition_by"]):
+            fragments[name] = [*fragments.get(name, []), number]
+        live = sorted({number, *chain(*fragments.values())})
+        return self.versions.finish(number, base | details | {"fragments": fragments, "live": live})
+
+    def _write_files(self, rows: DataFrame, folder: str, partition_by: list[str]) -> list[str]:
+        if self.partitioning is None:
+            rows.write.parquet(folder, partitionBy=partition_by)
+            return [""]
+        placed = rows.withColumn(PARTITION, self.partitioning).hint("rebalance", PARTITION)
+        placed.write.parquet(folder, partitionBy=partition_by)
+        names = Files(self.spark, folder).names_in(folder)
+        return [name for name in names if name.startswith(PARTITION)]
+
+    def _compact(self, record: dict) -> None:
+        fragments = record["fragments"]
+        crowded = [name for name, numbers in fragments.items() if len(numbers) > MAX_FRAGMENTS]
+        if starts := {name: self._first_to_merge(name, fragments[name]) for name in crowded}:
+            kept = {name: fragments[name][:start] for name, start in starts.items()}
+            merged = {name: fragments[name][start:] for name, start in starts.items()}
+            self._write(self._rows(record, merged), record | {"fragments": fragments | kept}, {})
+
+    def _first_to_merge(self, name: str, numbers: list[int]) -> int:
+        """A fragment is rewritten only when those after it have reached half its size.
+
+        So a small batch never pays for a large history, and a row is rewritten only a few times.
+        """
+        files = Files(self.spark, self.path)
+        sizes = [files.bytes_in(f"{self.versions.folder(number)}/{name}") for number in numbers]
+        due = (place for place, size in enumerate(sizes) if size <= 2 * sum(sizes[place + 1 :]))
+        return next(due, len(sizes) - 2)
 
-    def _rows(self, record: dict) -> DataFrame:
+    def _rows(self, record: dict, fragments: Fragments) -> DataFrame:
         schema = StructType.fromJson(record["schema"])
 
-        def scan(numbers: list[int]) -> DataFrame:
+        def scan(chosen: slice) -> DataFrame:
+            folders = [
+                f"{self.versions.folder(number)}/{name}"
+                for name, numbers in fragments.items()
+                for number in numbers[chosen]
+            ]
             reader = self.spark.read.schema(StructType([*schema]).add(VERSION, "integer"))
-            return reader.option("basePath", self.path).parquet(*map(self.versions.folder, numbers))
+            return reader.option("basePath", self.path).parquet(*folders)
 
-        live, key = record["live"], record.get("key")
-        if not key or len(live) == 1:
-            return scan(live).select(schema.names)
+        key = record.get("key")
+        if not key or all(len(numbers) == 1 for numbers in fragments.values()):
+            return scan(slice(None)).select(schema.names)
 
-        base, changes = scan(live[:1]), scan(live[1:])
+        base, changes = scan(slice(1)), scan(slice(1, None))
         contenders = changes
         if record["precedence"]:
             contenders = changes.unionByName(rows_with_keys(base, changes, key))
@@ -126,3 +183,8 @@ class Store:
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table and return it as stored."""
         return self.table(name).replace(rows)
+
+
+def bucket_of(key: str) -> Column:
+    """A partitioning for tables whose key says nothing about time."""
+    return F.pmod(F.xxhash64(key), F.lit(KEY_BUCKETS))

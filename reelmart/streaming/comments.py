@@ -8,8 +8,10 @@ from reelmart.functions.sentiment import NEGATIVE, SENTIMENTS, sentiment_counts
 from reelmart.history.timeline import StoredTimeline
 from reelmart.layers.bronze import bronze_comments, with_comment_times
 from reelmart.layers.silver import dated, silver_comments
-from reelmart.operators.lineage import materialize
+from reelmart.operators.joins import lookup, rows_without_keys
+from reelmart.operators.lineage import materialize, release
 from reelmart.operators.merging import greatest_rows
+from reelmart.sources.tables import bucket_of
 from reelmart.streaming.base import AggregateStream, Stream
 
 BURST_WINDOW = "1 hour"
@@ -52,7 +54,8 @@ class LatestComments(Stream):
 
     def _merge(self, comments: DataFrame, _: int) -> None:
         newest = greatest_rows(comments, ["comment_id"], self.precedence)
-        self.table.upsert(newest, ["comment_id"], self.precedence)
+        table = self.table.partitioned(bucket_of("comment_id"))
+        table.upsert(newest, ["comment_id"], self.precedence)
 
 
 class CommentTimeline(Stream):
@@ -89,23 +92,26 @@ class ChannelSentiment(Stream):
         if self.table.has_batch(batch_id):
             return
         # Counting per video first keeps a video of many channels from multiplying its comments.
-        tallies = (
-            comments.groupBy("video_id")
-            .agg(
+        # Stored counts have a true size, so a small batch is broadcast and the pairs stay put.
+        videos = materialize(
+            comments.groupBy("video_id").agg(
                 F.count("*").alias("n_comments"),
                 *sentiment_counts(*SENTIMENTS),
                 F.max("published_at").alias("last_comment_at"),
             )
-            .join(self.channel_videos, "video_id", "left")
-            .drop("video_id")
         )
+        listed = materialize(lookup(self.channel_videos, videos, ["video_id"]))
+        unlisted = rows_without_keys(videos, listed.select("video_id").distinct(), ["video_id"])
+        tallies = listed.unionByName(unlisted, allowMissingColumns=True).drop("video_id")
         if self.table.exists():
-            tallies = tallies.unionByName(self.table.read())
+            touched = tallies.select("channel_id").distinct()
+            tallies = tallies.unionByName(lookup(self.table.read(), touched, ["channel_id"]))
         totals = tallies.groupBy("channel_id").agg(
             *[F.sum(name).alias(name) for name in self.counts],
             F.max("last_comment_at").alias("last_comment_at"),
         )
-        self.table.replace(totals, batch_id=batch_id)
+        self.table.upsert(totals, ["channel_id"], batch_id=batch_id)
+        release(videos, listed)
 
 
 class CommentBursts(AggregateStream):

@@ -4,13 +4,17 @@ Spark's session window cannot take late rows without keeping and re-emitting eve
 sends all rows of an author to one task. Here time is cut into slots as long as the allowed
 silence. An author's comments in one slot always belong to the same session, so sessions are made
 by chaining slots, of which even the busiest author has only two per hour.
+
+Events and sessions are partitioned by month, and a session is stored in every month it reaches
+into. A batch therefore opens only the months around its own comments, however late they are.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from reelmart.functions.dates import period_number
+from reelmart.functions.columns import ColumnOrName
+from reelmart.functions.dates import month_number, period_number
 from reelmart.layers.bronze import with_comment_times
 from reelmart.layers.silver import authored, dated, valid_comments
 from reelmart.operators.lineage import cached
@@ -34,28 +38,30 @@ class CommenterSessions(Stream):
         return events.writeStream.foreachBatch(self._add)
 
     def read(self) -> DataFrame:
-        # A session that has become part of an earlier one is overwritten by a row without counts.
-        return self.table.read().where(F.isnotnull("n_comments"))
+        begins_here = F.col("month") == month_number("first_comment_at")
+        return _unabsorbed(self.table.read()).where(begins_here).drop("month")
 
     def _add(self, batch: DataFrame, batch_id: int) -> None:
         if self.table.has_batch(batch_id):
             return
-        log = self.store.table("events")
-        if not log.has_batch(batch_id):
-            numbered = batch.withColumn("batch_id", F.lit(batch_id))
-            log.append(numbered.sortWithinPartitions("slot"), batch_id=batch_id)
-        events = log.read()
-
-        with cached(_chain(self._spans(events.where(F.col("batch_id") == batch_id)))) as spans:
+        log = self.store.table("events").partitioned(month_number("published_at"))
+        with cached(batch), cached(_chain(self._spans(batch))) as spans:
+            if not log.has_batch(batch_id):
+                log.append(batch, batch_id=batch_id)
             # Most visits are a single comment, and need no counting.
-            sessions = _count_sessions(spans.where("NOT single"), events).union(
+            longer = spans.where("NOT single")
+            sessions = _count_sessions(longer, log.read(_months_of(longer, "start", "end"))).union(
                 spans.where("single").select(*SESSION, F.lit(1), F.lit(1))
             )
             absorbed = spans.where("new_events = 0 AND start > first_comment_at").select(
-                AUTHOR, F.col("start").alias("first_comment_at")
+                AUTHOR, "start", "end"
+            )
+            changes = sessions.unionByName(absorbed.toDF(*SESSION), allowMissingColumns=True)
+            self.table.partitioned(F.col("month")).upsert(
+                changes.withColumn("month", _each_month("first_comment_at", "last_comment_at")),
+                [AUTHOR, "first_comment_at", "month"],
+                batch_id=batch_id,
             )
-            changes = sessions.unionByName(absorbed, allowMissingColumns=True)
-            self.table.upsert(changes, [AUTHOR, "first_comment_at"], batch_id=batch_id)
 
     def _spans(self, arrived: DataFrame) -> DataFrame:
         """The time that new events span in each slot, and the stored sessions of their authors."""
@@ -70,10 +76,30 @@ class CommenterSessions(Stream):
         )
         if not self.table.exists():
             return new
-        stored = self.read().join(arrived.select(AUTHOR).distinct(), AUTHOR, "left_semi")
+        time = F.col("published_at")
+        nearby = self.table.read(_months_of(arrived, time - _silence(), time + _silence()))
+        stored = _unabsorbed(nearby).join(arrived.select(AUTHOR).distinct(), AUTHOR, "left_semi")
         return new.union(stored.select(*SESSION, F.lit(0)))
 
 
+def _unabsorbed(sessions: DataFrame) -> DataFrame:
+    """A session that has become part of an earlier one is overwritten by a row without counts."""
+    return sessions.where(F.isnotnull("n_comments"))
+
+
+def _silence() -> Column:
+    return F.make_dt_interval(secs=F.lit(MAX_SILENCE_SECONDS))
+
+
+def _each_month(start: ColumnOrName, end: ColumnOrName) -> Column:
+    return F.explode(F.sequence(month_number(start), month_number(end)))
+
+
+def _months_of(rows: DataFrame, start: ColumnOrName, end: ColumnOrName) -> list[int]:
+    months = rows.select(_each_month(start, end).alias("month"))
+    return months.select(F.collect_set("month")).first()[0]
+
+
 def _slot(time: str) -> Column:
     return period_number(time, MAX_SILENCE_SECONDS)
 
@@ -82,10 +108,9 @@ def _chain(spans: DataFrame) -> DataFrame:
     """Give each span the bounds of its session, keeping only the sessions that have a new span."""
     in_order = Window.partitionBy(AUTHOR).orderBy("start", "new_events")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    silence = F.make_dt_interval(secs=F.lit(MAX_SILENCE_SECONDS))
     session = Window.partitionBy(AUTHOR, "session_no")
     return (
-        spans.withColumn("opens", F.col("start") - reached > silence)
+        spans.withColumn("opens", F.col("start") - reached > _silence())
         .withColumn("session_no", F.count_if("opens").over(in_order))
         .withColumns(
             {
@@ -102,12 +127,10 @@ def _chain(spans: DataFrame) -> DataFrame:
 
 def _count_sessions(spans: DataFrame, events: DataFrame) -> DataFrame:
     """Count the events of the spans' sessions, finding them by slot instead of by a range join."""
-    earliest = spans.select(F.min(_slot("start"))).first()[0]
     covered = F.explode(F.sequence(_slot("start"), _slot("end"))).alias("slot")
     slots = spans.select(*SESSION, covered).distinct()
     return (
-        events.where(F.col("slot") >= F.lit(earliest))
-        .join(slots, [AUTHOR, "slot"])
+        events.join(slots, [AUTHOR, "slot"])
         .groupBy(*SESSION)
         .agg(
             F.count_distinct("comment_id").alias("n_comments"),

@@ -1,16 +1,16 @@
 """State between runs: merging, repeating a run, and stopping halfway."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 
 from reelmart.history import snapshots
 from reelmart.history.snapshots import Snapshot
-from reelmart.plans import history, history_sql
+from reelmart.plans import history, history_sql, streams_sql
 from reelmart.sources.tables import Store, Table
 from reelmart.sources.versions import Versions
 from tests.comparison import assert_matches_sql, assert_rows
-from tests.inputs import comment, frame
+from tests.inputs import comment, frame, video
 
 VIEWS = Snapshot("key", ("views",))
 T1, T2, T3, T4 = (datetime(2025, 1, day) for day in (1, 2, 3, 4))
@@ -124,3 +124,46 @@ def test_the_timeline_survives_a_stop_between_its_writes(spark, odd_dir, output,
         history.incremental_comment_timeline(spark, odd_dir, output)
     timeline = history.incremental_comment_timeline(spark, odd_dir, output)
     assert_matches_sql(timeline, history_sql.TIMELINE_AFTER_BATCH, odd_dir)
+
+
+def test_overlapping_late_and_edited_rows_count_as_in_one_full_run(spark, make_input, output):
+    old, new = comment("m1", at="2024-06-01T00:00:00Z"), comment("m2", at="2024-12-26T00:00:00Z")
+    late = comment("m3", author="a2", at="2023-02-01T00:00:00Z")
+    edited = old | {"comment_text": "great", "updated_at": "2024-12-30T00:00:00Z"}
+    everything = [old, new, new, late, edited]
+    for day, rows in ((25, [old, new]), (25, [new, late]), (24, everything)):
+        data_dir, since = make_input(video_comments=rows), datetime(2024, 12, day)
+        timeline = history.incremental_comment_timeline(spark, data_dir, output, since)
+        versions = history.snapshot_comments(spark, data_dir, output, since)
+    assert_matches_sql(timeline.drop("refreshed"), streams_sql.DAILY_COMMENTS, data_dir)
+    assert_rows(timeline.select("daily_comments", "refreshed"), [(1, False), (2, True), (2, True)])
+    assert_matches_sql(versions, history_sql.COMMENT_VERSIONS, data_dir)
+
+
+def test_a_merge_does_not_open_the_closed_versions(table, unreadable):
+    merge(table, T1, T2)
+    with unreadable(table.path, snapshots.CLOSED):
+        merge(table, T4)
+    assert_rows(table.read(), VERSIONS)
+
+
+def test_a_run_opens_only_its_own_day_of_the_history(spark, make_input, output, unreadable):
+    data_dir = make_input(video_stats=[video("v1")])
+    history.append_video_history(spark, data_dir, output, T1)
+    with unreadable(output, 20250101):
+        for _ in range(2):
+            readings = history.append_video_history(spark, data_dir, output, T2)
+    assert_rows(readings.select("snapshot_at"), [(T1,), (T2,)])
+
+
+def test_comments_go_to_the_version_that_began_last(spark, make_input, capsys):
+    starts = [T1 - timedelta(days=age, hours=6) for age in range(2000, 0, -1)]
+    loads = [video("v1", views=str(n), loaded_at=start) for n, start in enumerate(starts)]
+    times = [*starts, *(start - timedelta.resolution for start in starts[:3])]
+    comments = [comment("m", at=f"{time.isoformat()}Z") for time in times]
+    data_dir = make_input(video_loads=loads, video_comments=[*comments, comment("m")])
+    counts = history.comments_by_video_version(spark, data_dir).select("view_count", "n_comments")
+    assert_rows(counts, [(n, 2 if n < 2 else 1) for n in range(2000)])
+    counts.explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join" in line]
+    assert joins and not any("<" in line for line in joins)

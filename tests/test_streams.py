@@ -11,7 +11,7 @@ from reelmart.sources.versions import Versions
 from reelmart.streaming.pages import LandedComments
 from tests import odd_rows
 from tests.comparison import assert_matches_sql, assert_rows
-from tests.inputs import comment, page, thread, write_table
+from tests.inputs import comment, item, page, thread, write_table
 from tests.test_jobs_match_sql import SQL_OF_JOB
 
 SOURCE_OF_JOB = {
@@ -105,6 +105,31 @@ def test_a_late_comment_joins_two_sessions(spark, land, output):
     assert_rows(sessions_after("10:30:00", "09:45:00"), [(9, 4), (11, 1)])
 
 
+@pytest.mark.parametrize(
+    "job", [streams.stream_commenter_sessions, streams.stream_comment_timeline]
+)
+def test_a_batch_opens_only_the_months_it_touches(spark, land, output, unreadable, job):
+    def arrive(*times: str) -> str:
+        return land("video_comments", [comment(time, at=f"1970-{time}:00Z") for time in times])
+
+    job(spark, arrive("01-31T23:50", "02-01T00:10", "06-15T12:00", "10-01T00:10"), output)
+    with unreadable(output, 5):
+        data_dir = arrive("02-01T00:35", "09-30T23:55")
+        result = job(spark, data_dir, output)
+    assert_matches_sql(result, SQL_OF_JOB[job], data_dir)
+
+
+def test_a_batch_rewrites_only_the_channels_it_touches(spark, land, output):
+    land("playlists", [{"playlist_id": name, "channel_id": name} for name in ("c1", "c2")])
+    land("playlist_items", [item("c1", "v1"), item("c2", "v2")])
+    for batch in (["v1", "v2", "unlisted"], ["v1"]):
+        data_dir = land("video_comments", [comment("m", video_id) for video_id in batch])
+        tally = streams.stream_channel_sentiment(spark, data_dir, output)
+    assert_rows(tally.select("channel_id", "n_comments"), [("c1", 2), ("c2", 1), (None, 1)])
+    written = spark.read.parquet(f"{output}/streams/channel_sentiment/table/table_version=2")
+    assert_rows(written.select("channel_id"), [("c1",)])
+
+
 def test_a_broken_refetch_replaces_a_page_and_an_older_fetch_does_not(spark, land, output):
     def fetch(page_id, video_id, body):
         return page(page_id, "comment_threads", video_id, body)

@@ -2,12 +2,14 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
+from reelmart.operators.lineage import materialize, release
 from reelmart.sources import tables
-from reelmart.sources.files import shared_folder
+from reelmart.sources.files import Files, shared_folder
 from reelmart.sources.tables import MissingTableError, Store
 from reelmart.sources.versions import superseded_under
 from tests.comparison import assert_rows
@@ -70,13 +72,46 @@ def test_the_last_upsert_of_a_key_wins(table, rows):
 
 
 def test_precedence_outweighs_arrival_also_across_compaction(table, rows, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_PENDING_UPSERTS", 2)
+    monkeypatch.setattr(tables, "MAX_FRAGMENTS", 2)
     for batch in ([("a", 5), ("b", 1)], [("a", 3), ("b", 2)], [("b", None)], [("a", 4), ("c", 0)]):
         table.upsert(rows(*batch), ["key"], precedence=["score"])
     assert_rows(table.read(), [("a", 5), ("b", 2), ("c", 0)])
     assert len(table.versions.current()["live"]) <= 2
 
 
+def test_only_touched_partitions_are_read_and_compacted(table, rows, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_FRAGMENTS", 2)
+    by_length = table.partitioned(F.length("key"))
+    by_length.upsert(rows(("a", 0), ("bb", 0)), ["key"])
+    untouched = table.read([2]).inputFiles()
+    for score in range(1, 4):
+        by_length.upsert(rows(("a", score)), ["key"])
+    assert_rows(table.read(), [("a", 3), ("bb", 0)])
+    assert table.read([2]).inputFiles() == untouched
+    assert len(table.read([1]).inputFiles()) == 2
+    assert table.read([3]).isEmpty()
+
+
+def test_small_batches_never_rewrite_a_large_base(spark, table, rows, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_FRAGMENTS", 2)
+    table.upsert(spark.range(50_000).selectExpr("string(id) key", "id score"), ["key"])
+    for score in range(3):
+        table.upsert(rows(("7", score)), ["key"])
+    assert table.versions.current()["live"][0] == 1
+    assert_rows(table.read().where("key = '7'"), [("7", 2)])
+
+
+def test_only_materialized_results_are_released(table, rows):
+    published = table.replace(rows(("a", 1)))
+    scratch = materialize(published)
+    [file] = scratch.inputFiles()
+    release(scratch, published)
+    assert not Path(urlparse(file).path).exists()
+    assert_rows(published, [("a", 1)])
+    with pytest.raises(ValueError, match="not a scratch folder"):
+        Files(table.spark, table.path).remove_scratch(table.path)
+
+
 def test_superseded_versions_are_listed_but_kept(spark, table, rows, output):
     table.replace(rows(("a", 1)))
     table.replace(rows(("a", 2)))
