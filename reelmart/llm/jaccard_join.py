@@ -75,9 +75,10 @@ def jaccard_classes(
     threshold = threshold_of(similarity)
     to_sets = partial(shingle_sets, words=words)
     packed = pack_sets(texts_of(docs), to_sets, threshold, SUBSET_SIZE, stars=not count_links)
+    lists = store(_inverted_lists(packed.packs))
     if boundary is None:
-        boundary = cheapest_boundary(packed.packs)
-    light, heavy = _by_subsets(packed.packs, boundary), _by_lists(packed.packs, boundary)
+        boundary = cheapest_boundary(lists)
+    light, heavy = _by_subsets(packed.packs, boundary), _by_lists(lists, boundary)
     links = store(_verify(packed.pairs(light.union(heavy)), threshold))
     classes = packed.classes(links).withColumnRenamed("size", "n_shingles")
     if not count_links:
@@ -107,14 +108,19 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.
     return kept.select("text", "rest.*").to(docs.schema)
 
 
-def cheapest_boundary(packs: DataFrame) -> int:
-    """The prefix length up to which enumerating subsets saves most over scanning lists."""
-    length = F.size("prefix")
+def cheapest_boundary(lists: DataFrame) -> int:
+    """The prefix length up to which enumerating subsets saves most over scanning lists.
+
+    `lists` has a row per `token` and unit, with the `length` of the longest prefix that holds it.
+    Scanning costs a row its whole list. Enumerating costs it half the other tokens of its prefix,
+    times the units that hold such a pair, which are taken to be the root of those in the list.
+    """
+    units = lists.groupBy("token").agg(F.count("*").alias("units"))
+    length = F.col("length")
     savings = (
-        packs.select(F.inline("sets"))
-        .where(length <= MAX_BOUNDARY)
+        lookup(lists.where(length <= MAX_BOUNDARY), units, ["token"])
         .groupBy(length)
-        .agg(F.sum(F.col("list_lengths") - length * (length - 1) / 2))
+        .agg(F.sum(F.col("units") - (length - 1) / 2 * F.sqrt("units")))
     )
     by_length = np.zeros(MAX_BOUNDARY + 1)
     for prefix_length, saving in savings.take(MAX_BOUNDARY):
@@ -143,18 +149,21 @@ def _by_subsets(packs: DataFrame, boundary: int) -> DataFrame:
     return met.select("unit", "other")
 
 
-def _by_lists(packs: DataFrame, boundary: int) -> DataFrame:
-    """The pairs of units in which large sets meet any others in enough inverted lists."""
-    lists = (
+def _inverted_lists(packs: DataFrame) -> DataFrame:
+    return (
         packs.select("unit", F.explode("sets.prefix").alias("prefix"))
-        .withColumn("large", F.size("prefix") > boundary)
-        .select("unit", "large", F.explode("prefix").alias("token"))
+        .withColumn("length", F.size("prefix"))
+        .select("unit", "length", F.explode("prefix").alias("token"))
         .groupBy("token", "unit")
-        .agg(F.bool_or("large").alias("large"), F.count("*").alias("holders"))
+        .agg(F.max("length").alias("length"), F.count("*").alias("holders"))
     )
+
+
+def _by_lists(lists: DataFrame, boundary: int) -> DataFrame:
+    """The pairs of units in which large sets meet any others in enough inverted lists."""
     entries = lists.select("token", F.col("unit").alias("other"))
     return (
-        lists.where("large")
+        lists.where(F.col("length") > boundary)
         .join(entries, "token")
         .where((F.col("unit") != F.col("other")) | (F.col("holders") > 1))
         .groupBy("unit", "other")

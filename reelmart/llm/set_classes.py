@@ -64,9 +64,8 @@ class PackedSets(NamedTuple):
 
     `members` has a row per document and `sets` one per distinct set that has copies or may match.
     `packs` has a `unit` and a list of `sets`, each with its `node`, `label`, `copies`, `size`,
-    shared `tokens`, `prefix`, and the `list_lengths` of the prefix's tokens in all. Sets with one
-    label are known to be connected. A pack is a unit of its own, except that the packs of a star
-    share a negative unit.
+    shared `tokens` and `prefix`. Sets with one label are known to be connected. A pack is a unit
+    of its own, except that the packs of a star share a negative unit.
     """
 
     members: DataFrame
@@ -211,7 +210,6 @@ def _with_prefixes(
             "size",
             F.col("ranked.token").alias("tokens"),
             F.slice(F.concat("ranked.token", fillers), 1, length).alias("prefix"),
-            array_sum(F.slice("ranked.holders", 1, length)).alias("list_lengths"),
             (array_sum(F.col("ranked.holders")) / F.col("size")).alias("centrality"),
             commonest[0]["token"].alias("group"),
             F.lit(None).cast("long").alias("star"),
@@ -235,7 +233,7 @@ def _pack(sets: DataFrame) -> DataFrame:
     needed = F.ceil(F.greatest(F.count("*") / PACK_SETS, F.sum("size") / PACK_TOKENS))
     counts = sets.groupBy("group", "star").agg(needed.alias("packs"))
     label = F.coalesce("star", "node").alias("label")
-    entry = F.struct("node", label, "copies", "size", "tokens", "prefix", "list_lengths")
+    entry = F.struct("node", label, "copies", "size", "tokens", "prefix")
     return (
         lookup(sets, counts, ["group", "star"])
         .groupBy("group", "star", F.pmod(F.xxhash64("node"), F.col("packs")))
