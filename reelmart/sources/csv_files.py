@@ -89,29 +89,6 @@ def rejected_records(records: DataFrame) -> DataFrame:
     return records.where(F.col("rejected_record").isNotNull()).drop("values")
 
 
-def _records_of_lines(lines: DataFrame) -> DataFrame:
-    """Join lines into records: a line begins one if an even number of quotes comes before it."""
-    file, order = ["file_id", "table_name"], ["split", "place"]
-    quotes = F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"')))
-    placed = lines.withColumns({"place": F.monotonically_increasing_id(), "quotes": quotes})
-    begins = (F.col("quotes_so_far") - F.col("quotes")) % 2 == 0
-    ends = F.col("quotes_so_far") % 2 == 0
-    marked = (
-        running_totals(placed, file, order, ["quotes"])
-        .withColumn("line", F.when(ends, F.rtrim("line", F.lit("\r"))).otherwise(F.col("line")))
-        .where(~begins | (F.col("line") != ""))
-        .select(*file, *order, "line", begins.cast("int").alias("records"))
-    )
-    own_lines = F.sort_array(F.collect_list(F.struct(*order, "line")))["line"]
-    records = (
-        running_totals(marked, file, order, ["records"])
-        .groupBy(*file, (F.col("records_so_far") - 1).alias("record_no"))
-        .agg(F.array_join(own_lines, "\n").alias("record"))
-    )
-    layouts = _with_layout(records.where("record_no = 0"), F.col("record"))
-    return _bind(records.join(materialize(layouts.drop("record_no", "record")), file))
-
-
 def _with_layout(files: DataFrame, header: Column) -> DataFrame:
     """Add the header's number of fields and the place in it of each of the table's columns."""
     columns_of = F.create_map(
