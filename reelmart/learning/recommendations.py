@@ -8,7 +8,7 @@ popularity. So the exact best videos are found at the heads of a few charts, and
 paired with all videos.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.metrics import ratio
@@ -18,11 +18,13 @@ from reelmart.operators.graphs import apply_labels
 from reelmart.operators.joins import lookup
 from reelmart.operators.lineage import materialize, materialize_with_totals
 from reelmart.operators.ranking import running_totals, top_per_group
+from reelmart.session import shuffle_partitions
 
 AUTHOR = "author_channel_id"
 MIN_REGULAR_VIDEOS = 3
 LIST_LENGTH = 10
 POPULARITY_WEIGHT = 0.3
+PLACES_PER_BLOCK = 1024
 
 
 def hold_out(comments: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -82,12 +84,12 @@ class Recommender:
             [AUTHOR],
         )
         # However many of a chart's leaders an author knows, enough new ones follow by this place.
-        places = F.explode(F.sequence(F.lit(1), F.col("known") + length))
+        places = _with_places(interests, F.col("known") + length)
         nearby = F.when(F.isnotnull("chart"), F.expr("known / known_in_all * chart_share"))
         score = (1 - POPULARITY_WEIGHT) * F.zeroifnull(nearby)
         score += POPULARITY_WEIGHT * F.col("overall_share")
         candidates = (
-            lookup(interests.withColumn("place", places), self.charts, ["chart", "place"])
+            lookup(places, self.charts, ["chart", "place"])
             .groupBy(AUTHOR, "video_id")
             .agg(F.max(score).alias("score"))
             .join(own, [AUTHOR, "video_id"], "left_anti")
@@ -119,6 +121,15 @@ class Recommender:
         return regulars.select(F.count("*").alias("regulars")).select("regulars", *rates)
 
 
+def _with_places(interests: DataFrame, last: Column) -> DataFrame:
+    """Each row once per `place` from 1 to the last, in blocks that different tasks expand."""
+    firsts = F.sequence(F.lit(1), last, F.lit(PLACES_PER_BLOCK))
+    blocks = interests.withColumn("first", F.explode(firsts))
+    spread = blocks.repartition(shuffle_partitions(blocks.sparkSession), AUTHOR, "chart", "first")
+    places = F.sequence("first", F.least(last, F.col("first") + PLACES_PER_BLOCK - 1))
+    return spread.withColumn("place", F.explode(places))
+
+
 def _in_both_charts(videos: DataFrame) -> DataFrame:
     """Each row once for its neighbourhood's chart and once for the overall one, which is null."""
     return videos.withColumn("chart", F.explode(F.array("chart", F.lit(None))))

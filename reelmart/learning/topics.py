@@ -15,16 +15,14 @@ from pyspark.sql.types import StructType
 
 from reelmart.operators.joins import lookup
 from reelmart.operators.ranking import number_rows
+from reelmart.session import shuffle_partitions
 
 TOPICS = 12
-# The size of the model. Beyond this many terms, rarer ones share the dimensions of others.
-MAX_DIMENSIONS = 2**17
 TERMS_SHOWN = 8
 MIN_TERM_COMMENTS = 5
 # How many times likelier than by chance two comments with a term must be on the same video.
 MIN_CONCENTRATION = 2.5
-MAX_ITERATIONS = 20
-DOCUMENTS_PER_ITERATION = 20_000
+PASSES = 20
 
 NOT_PROSE_PATTERN = r"https?://\S+|<[^<>]*>|&#?\w+;|@\w+"
 WORD_PATTERN = r"\p{L}[\p{L}\p{M}]+"
@@ -55,12 +53,12 @@ def vocabulary(counts: DataFrame) -> DataFrame:
         .agg(F.sum(uses).alias("uses"), F.sum("pairs").alias("pairs"))
         .where((uses >= MIN_TERM_COMMENTS) & (concentration >= MIN_CONCENTRATION))
     )
-    index = F.pmod(F.col("rank") - 1, F.lit(MAX_DIMENSIONS)).cast("int").alias("index")
+    index = (F.col("rank") - 1).cast("int").alias("index")
     return number_rows(chosen, [F.desc("uses"), "term"], "rank").select("term", "rank", index)
 
 
 def documents(counts: DataFrame, terms: DataFrame, n_terms: int) -> DataFrame:
-    """One sparse vector per video that uses any term, no longer than the model has dimensions.
+    """One sparse vector per video that uses any term. Every term has a dimension of its own.
 
     Counts are damped, so that a video with a third of all comments does not set the themes alone.
     """
@@ -68,34 +66,24 @@ def documents(counts: DataFrame, terms: DataFrame, n_terms: int) -> DataFrame:
     # The stored form of a sparse vector, which lets Spark build it without a Python function.
     stored = F.struct(
         F.lit(0).alias("type"),
-        F.lit(min(n_terms, MAX_DIMENSIONS)).alias("size"),
+        F.lit(n_terms).alias("size"),
         F.col("entries.index").alias("indices"),
         F.col("entries.weight").alias("values"),
     )
     vector = F.from_json(F.to_json(F.struct(stored.alias("v"))), StructType().add("v", VectorUDT()))
     return (
-        counts.join(terms, "term")
-        .groupBy("video_id", "index")
-        .agg(F.sum("uses").alias("uses"))
+        lookup(counts, terms, ["term"])
         .groupBy("video_id")
         .agg(entries.alias("entries"))
         .select("video_id", vector["v"].alias("features"))
     )
 
 
-def fit(vectors: DataFrame, n_documents: int, topics: int = TOPICS) -> PipelineModel:
-    """Fit the topics by online variational Bayes, which learns from one mini-batch at a time."""
-    lda = LDA(
-        k=topics,
-        maxIter=MAX_ITERATIONS,
-        subsamplingRate=min(1.0, DOCUMENTS_PER_ITERATION / n_documents),
-        learningOffset=1.0,
-        seed=0,
-    )
-    if n_documents <= DOCUMENTS_PER_ITERATION:
-        # So few documents are stored as one file, and would be left to a single core.
-        vectors = vectors.repartition(vectors.sparkSession.sparkContext.defaultParallelism)
-    return Pipeline(stages=[lda]).fit(vectors)
+def fit(vectors: DataFrame, topics: int = TOPICS) -> PipelineModel:
+    """Fit the topics by variational Bayes. Every pass draws as many documents as there are."""
+    lda = LDA(k=topics, maxIter=PASSES, subsamplingRate=1.0, learningOffset=1.0, seed=0)
+    spread = vectors.repartition(shuffle_partitions(vectors.sparkSession), "video_id")
+    return Pipeline(stages=[lda]).fit(spread.sortWithinPartitions("video_id"))
 
 
 def describe(model: PipelineModel, terms: DataFrame) -> DataFrame:
@@ -104,19 +92,21 @@ def describe(model: PipelineModel, terms: DataFrame) -> DataFrame:
     words = F.sort_array(F.collect_list(F.struct("place", "term")))["term"]
     return (
         leading.select("topic", F.posexplode("termIndices").alias("place", "index"))
-        .join(terms.where(F.col("rank") <= MAX_DIMENSIONS), "index")
+        .join(terms, "index")
         .groupBy("topic")
         .agg(F.array_join(words, " ").alias("top_terms"))
     )
 
 
 def video_mixes(model: PipelineModel, vectors: DataFrame, videos: DataFrame) -> DataFrame:
-    """Each video's `share` of every `topic`. A video without a vector gets the model's prior."""
+    """Each video's `share` of every `topic`. Unless it `has_terms`, that is the model's prior."""
     prior = model.stages[0].estimatedDocConcentration().toArray()
     inferred = model.transform(vectors).select(
         "video_id", vector_to_array(F.col("topicDistribution")).alias("shares")
     )
     shares = F.coalesce("shares", F.lit((prior / prior.sum()).tolist()))
     return videos.join(inferred, "video_id", "left").select(
-        "video_id", F.posexplode(shares).alias("topic", "share")
+        "video_id",
+        F.posexplode(shares).alias("topic", "share"),
+        F.isnotnull("shares").alias("has_terms"),
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.operators.joins import lookup
-from reelmart.operators.lineage import cached, materialize, materialize_with_totals
+from reelmart.operators.lineage import cached, materialize, materialize_with_totals, release
 from reelmart.session import shuffle_partitions
 
 LINKS_PER_BLOCK = 4096
@@ -28,7 +28,9 @@ def pagerank(nodes: DataFrame, links: DataFrame, iterations: int, damping: float
     with cached(_in_blocks(links, out_links)) as placed:
         for _ in range(iterations):
             received = _pass_on(placed, inflow, base, damping)
-            inflow, totals = materialize_with_totals(received, passed=F.sum("inflow"))
+            received, totals = materialize_with_totals(received, passed=F.sum("inflow"))
+            release(inflow)
+            inflow = received
             base = (1 - (totals["passed"] or 0)) / n_nodes
 
     return (

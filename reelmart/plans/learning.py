@@ -78,7 +78,8 @@ def comment_topics(
 ) -> DataFrame:
     """Each commented video's share of every theme in the comments, with the theme's main words.
 
-    A video's shares add up to 1. If no word marks any theme, there is a single one without words.
+    A video's shares add up to 1. Unless it `has_terms` that mark a theme, they are only the overall
+    mix. If no word marks any theme, there is a single one without words.
     """
     store = Store(spark, output).within("comment_topics")
     comments = Dataset(spark, data_dir).comments
@@ -86,11 +87,12 @@ def comment_topics(
     counts = materialize(topics.term_counts(comments))
     terms = store.publish("vocabulary", topics.vocabulary(counts))
     vectors = materialize(topics.documents(counts, terms, terms.count()))
-    if n_documents := vectors.count():
-        models.save_model(topics.fit(vectors, n_documents, n_topics), store)
+    if not vectors.isEmpty():
+        models.save_model(topics.fit(vectors, n_topics), store)
         model = models.load_model(store)
         themes = store.publish("topics", topics.describe(model, terms))
         mixes = topics.video_mixes(model, vectors, videos).join(themes, "topic")
     else:
-        mixes = videos.withColumns({"topic": F.lit(0), "share": F.lit(1.0), "top_terms": F.lit("")})
-    return store.publish("video_topics", mixes.select("video_id", "topic", "share", "top_terms"))
+        mixes = videos.selectExpr("*", "0 topic", "1D share", "'' top_terms", "false has_terms")
+    columns = ["video_id", "topic", "share", "top_terms", "has_terms"]
+    return store.publish("video_topics", mixes.select(columns))

@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from reelmart.learning import models, recommendations
+from reelmart.learning import models, recommendations, topics
 from reelmart.plans import learning
 from reelmart.plans.dataset import Dataset
 from reelmart.sources.tables import Store
@@ -108,7 +108,8 @@ def test_recommendations_beat_popularity(spark, medium_dir, output):
     )
 
 
-def test_recommendations_are_the_exact_best_under_the_model(spark, odd_dir):
+def test_recommendations_are_the_exact_best_under_the_model(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(recommendations, "PLACES_PER_BLOCK", 4)
     pairs, regulars = recommendations.hold_out(Dataset(spark, odd_dir).comments)
     model = recommendations.Recommender(pairs)
     videos = model.videos.toPandas().set_index("video_id")
@@ -150,6 +151,23 @@ def test_topics_follow_the_planted_themes_and_not_the_languages(spark, make_inpu
         assert set(terms.split()[:4]) == set(themes[video_id.split("-")[0]])
 
 
+def test_topics_use_every_document_and_term_and_mark_videos_without_any(spark):
+    n_videos, n_terms = 21_000, 135_000
+    counts = spark.range(n_terms).selectExpr(
+        f"string(id % {n_videos}) AS video_id", "string(id) AS term", "5D AS uses"
+    )
+    terms = topics.vocabulary(counts)
+    vectors = topics.documents(counts, terms, n_terms)
+    assert terms.select("index").distinct().count() == n_terms
+
+    model = topics.fit(vectors, topics=2)
+    assert model.stages[0].vocabSize() == n_terms
+    assert model.stages[0].getSubsamplingRate() == 1
+    videos = spark.range(n_videos - 1, n_videos + 1).selectExpr("string(id) AS video_id")
+    marks = topics.video_mixes(model, vectors, videos).select("video_id", "has_terms").distinct()
+    assert sorted(marks.collect()) == [("20999", True), ("21000", False)]
+
+
 @pytest.mark.parametrize(
     "job",
     [
