@@ -11,6 +11,7 @@ from reelmart.functions.text import HANDLE_PATTERN
 from reelmart.layers.comment_marts import AUTHOR, MIN_AUTHOR_COMMENTS, TOP_AUTHORS, author_order
 from reelmart.layers.silver import authored, dated
 from reelmart.operators.joins import lookup
+from reelmart.operators.lineage import materialize
 from reelmart.operators.pagerank import pagerank
 from reelmart.operators.ranking import top_per_group
 from reelmart.operators.similarity import similar_sets
@@ -29,12 +30,13 @@ def channel_top_commenters(
 
     Comments on viral videos are counted once per lineup (see `Lineups`). An author with no other
     comment on a channel can make its chart only by making the lineup's, so the contenders are the
-    lineup's leaders and the authors on the channel's remaining videos.
+    lineup's leaders and the authors on the channel's remaining videos. Comments are reduced to
+    one row per video and author before they meet any channel.
     """
 
     def activity(rows: DataFrame, key: list[str], comment_id: Column) -> DataFrame:
         return rows.groupBy(*key, *AUTHOR).agg(
-            F.count_distinct(comment_id).alias("total_comments"),
+            (F.count_distinct(comment_id) + F.zeroifnull(F.sum("own"))).alias("total_comments"),
             F.count_distinct("video_id").alias("videos_commented"),
             F.max("published_at").alias("last_comment_at"),
         )
@@ -42,7 +44,7 @@ def channel_top_commenters(
     def with_pool(name: str) -> Column:
         return (F.col(name) + F.zeroifnull(f"pool.{name}")).alias(name)
 
-    lineups, comment_id = Lineups(channel_videos, comments), F.col("comment_id")
+    lineups, comment_id = Lineups(channel_videos, _by_video(comments)), F.col("comment_id")
     pooled = activity(lineups.pooled_rows, ["lineup"], comment_id)
     pooled_leaders = top_per_group(pooled, ["lineup"], author_order(), limit, "place")
     contenders = lineups.direct_rows([*AUTHOR, "comment_id"]).unionByName(
@@ -71,9 +73,24 @@ def channel_audience_overlap(
     min_shared: int = 5,
     min_jaccard: Fraction = Fraction(1, 20),
 ) -> DataFrame:
-    """Every pair of channels that share a notable part of their commenters.
+    """Every pair of channels that share a notable part of their commenters."""
+    members, parts = audiences(channel_videos, comments)
+    pairs = similar_sets(members, min_shared, min_jaccard, parts)
+    return pairs.toDF(
+        "channel_a", "channel_b", "audience_a", "audience_b", "shared_authors", "jaccard"
+    )
+
 
-    An audience is given as two disjoint parts: that of the channel's lineup, and the rest.
+def audience_sizes(members: DataFrame, parts: DataFrame) -> DataFrame:
+    """From the result of `audiences`, the `commenters` of each `channel_id` that has any."""
+    sized = lookup(parts, members.groupBy("part").count(), ["part"])
+    return sized.groupBy("channel_id").agg(F.sum("count").alias("commenters"))
+
+
+def audiences(channel_videos: DataFrame, comments: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The authors in every `part`, and the parts of every channel.
+
+    An audience is two disjoint parts: that of the channel's lineup, and the rest.
     """
     author = "author_channel_id"
     lineups = Lineups(channel_videos, authored(comments).select("video_id", author).distinct())
@@ -88,10 +105,7 @@ def channel_audience_overlap(
     parts = lineups.channels.select("channel_id", part("lineup")).union(
         channel_videos.select("channel_id", part("channel_id")).distinct()
     )
-    pairs = similar_sets(members, min_shared, min_jaccard, parts)
-    return pairs.toDF(
-        "channel_a", "channel_b", "audience_a", "audience_b", "shared_authors", "jaccard"
-    )
+    return members, parts
 
 
 def commenter_retention(comments: DataFrame) -> DataFrame:
@@ -123,3 +137,20 @@ def mention_influence(comments: DataFrame) -> DataFrame:
     )
     scores = pagerank(nodes, mentions, INFLUENCE_ITERATIONS, INFLUENCE_DAMPING)
     return scores.toDF("handle", "mentioned_by", "mentions", "influence")
+
+
+def _by_video(comments: DataFrame) -> DataFrame:
+    """Each author's number of comments that are a video's `own`, and the time of the last one.
+
+    An id that occurs on several videos must count once in a channel that lists two of them. Such
+    a comment keeps its `comment_id` and a row for each video.
+    """
+    identity, last = [*AUTHOR, "comment_id"], F.max("published_at").alias("published_at")
+    distinct = materialize(comments.groupBy(*identity, "video_id").agg(last))
+    wandering = distinct.groupBy(identity).agg(F.count("*").alias("videos")).where("videos > 1")
+    kept_id = F.when(F.isnotnull("videos"), F.col("comment_id"))
+    return (
+        lookup(distinct, wandering, identity, "left")
+        .groupBy("video_id", *AUTHOR, kept_id.alias("comment_id"))
+        .agg(F.count_if(F.isnull("videos") & F.isnotnull("comment_id")).alias("own"), last)
+    )

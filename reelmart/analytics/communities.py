@@ -1,15 +1,22 @@
 """Communities of channels that share many commenters with each other and few with the rest.
 
-A video's commenters count for its home: the channel that listed it first. Channels are then tied
-by the authors who comment on both. They are also tied by a video that both list, more weakly the
-more channels do: that everyone lists a hit says nothing about who belongs together.
+A channel's audience is the commenters on all the videos it lists, and two channels are tied by the
+size of their common audience. That graph is quadratic, so a first split is found on a sparse one.
+There, a video's commenters count for its home, the channel that listed it first, and the other
+channels that list it are tied to that home, more weakly the more of them there are. The split is
+then improved on the true audiences.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.analytics.audience import audience_sizes, audiences
 from reelmart.layers.silver import authored
-from reelmart.operators.communities import find_communities, links_by_common_visitors
+from reelmart.operators.communities import (
+    find_communities,
+    links_by_common_visitors,
+    refine_by_overlap,
+)
 from reelmart.operators.graphs import apply_labels
 from reelmart.operators.joins import lookup
 from reelmart.operators.lineage import materialize
@@ -38,8 +45,11 @@ def audience_communities(entries: DataFrame, comments: DataFrame) -> DataFrame:
     links = links_by_common_visitors(visits).unionByName(
         _links_by_shared_videos(listings, homes, commenters)
     )
-    channels = listings.selectExpr("channel_id AS place", "channel_id AS label").distinct()
-    return _describe(materialize(apply_labels(channels, "label", find_communities(links))), visits)
+    channels = listings.selectExpr("channel_id AS node", "channel_id AS label").distinct()
+    rough = materialize(apply_labels(channels, "label", find_communities(links)))
+    members, parts = map(materialize, audiences(listings.drop("added"), commenters))
+    labels = refine_by_overlap(rough, members.toDF("part", "member"), parts.toDF("node", "part"))
+    return _describe(materialize(labels.toDF("channel_id", "label")), members, parts)
 
 
 def _links_by_shared_videos(
@@ -54,21 +64,21 @@ def _links_by_shared_videos(
     )
 
 
-def _describe(channels: DataFrame, visits: DataFrame) -> DataFrame:
+def _describe(channels: DataFrame, members: DataFrame, parts: DataFrame) -> DataFrame:
     communities = channels.groupBy("label").agg(
-        F.min("place").alias("community_id"), F.count("*").alias("community_channels")
+        F.min("channel_id").alias("community_id"), F.count("*").alias("community_channels")
     )
+    own_parts = lookup(parts, channels, ["channel_id"]).select("label", "part").distinct()
     reach = (
-        visits.join(channels, "place")
+        lookup(members, own_parts, ["part"])
         .groupBy("label")
-        .agg(F.count_distinct("visitor").alias("community_commenters"))
+        .agg(F.count_distinct("author_channel_id").alias("community_commenters"))
     )
-    own_reach = visits.groupBy("place").agg(F.count("*").alias("commenters"))
     return (
         lookup(channels, communities.join(reach, "label", "left"), ["label"])
-        .join(own_reach, "place", "left")
+        .join(audience_sizes(members, parts), "channel_id", "left")
         .select(
-            F.col("place").alias("channel_id"),
+            "channel_id",
             "community_id",
             "community_channels",
             F.zeroifnull("commenters").alias("commenters"),

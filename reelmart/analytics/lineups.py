@@ -1,10 +1,10 @@
 """Bringing commenters to channels without repeating a viral video's audience for each channel.
 
 A video with a million commenters that ten thousand channels list would put ten billion rows
-into a plain join. So the few videos that cost most are pooled: each gets one bit, and a
-channel's lineup is the bits of the pooled videos it lists. What a lineup contributes is computed
-once for all channels that have it. All other videos are joined in the ordinary way, so the
-choice of pooled videos never affects a result.
+into a plain join. So every video that costs much is pooled, and a channel's lineup is the set of
+pooled videos that it lists. What a lineup contributes is computed once for all channels that have
+it. There are never more lineups than channels, so pooling never costs more than the plain join,
+and it never affects a result. Both joins run in blocks, so no task expands a whole video.
 """
 
 from collections.abc import Sequence
@@ -12,11 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.operators.joins import lookup
+from reelmart.operators.joins import join_in_blocks, lookup, rows_with_keys, rows_without_keys
 from reelmart.operators.lineage import materialize
 
-# There are then at most 2^14 lineups, and 14 × 2^13 pairs of a lineup and a video to broadcast.
-MAX_POOLED_VIDEOS = 14
 # A video that adds fewer rows than this to a plain join is not worth pooling.
 MIN_ADDED_ROWS = 100_000
 
@@ -29,18 +27,21 @@ class Lineups:
     """
 
     def __init__(self, channel_videos: DataFrame, rows: DataFrame):
-        listings = materialize(channel_videos)
-        pooled = _videos_to_pool(listings, rows)
-        is_pooled = F.col("video_id").isin(pooled) if pooled else F.lit(False)
-        place = F.array_position(F.lit(pooled).cast("array<string>"), F.col("video_id"))
-        bit = F.call_function("shiftleft", F.lit(1).cast("long"), place.cast("int"))
-
-        lineup = F.sum(bit).alias("lineup")
-        self.channels = listings.where(is_pooled).groupBy("channel_id").agg(lineup)
+        listings, rows = materialize(channel_videos), materialize(rows)
+        sizes = materialize(rows.groupBy("video_id").agg(F.count("*").alias("video_rows")))
+        pooled = materialize(_videos_to_pool(listings, sizes))
+
+        # 128 bits of combined hashes name a set of videos of any size without gathering it.
+        halves = [F.bit_xor(F.xxhash64(F.lit(seed), "video_id")) for seed in (0, 1)]
+        lineup = F.concat_ws(" ", *halves).alias("lineup")
+        viral = rows_with_keys(listings, pooled, ["video_id"])
+        self.channels = materialize(viral.groupBy("channel_id").agg(lineup))
+        lineup_videos = lookup(viral, self.channels, ["channel_id"]).drop("channel_id").distinct()
+        self.pooled_rows = materialize(_fan_out(lineup_videos, rows, pooled))
+
+        ordinary = rows_without_keys(sizes, pooled, ["video_id"])
         listings = lookup(listings, self.channels, ["channel_id"], "left")
-        lineup_videos = listings.where(is_pooled).select("lineup", "video_id").distinct()
-        self.pooled_rows = rows.where(is_pooled).join(F.broadcast(lineup_videos), "video_id")
-        self._direct_rows = lookup(rows.where(~is_pooled), listings.where(~is_pooled), ["video_id"])
+        self._direct_rows = _fan_out(listings, rows, ordinary)
 
     def direct_rows(self, identity: Sequence[str]) -> DataFrame:
         """The rows of all other videos, once per `channel_id` that lists the video.
@@ -52,23 +53,14 @@ class Lineups:
         return lookup(self._direct_rows, pooled, key, "left").fillna({"pooled_too": False})
 
 
-def _videos_to_pool(listings: DataFrame, rows: DataFrame) -> list[str]:
-    """The costliest videos, as many as pay off: each one more may double the lineups."""
+def _videos_to_pool(listings: DataFrame, sizes: DataFrame) -> DataFrame:
     channels = listings.groupBy("video_id").agg(F.count("*").alias("channels"))
-    added_rows = F.col("rows") * (F.col("channels") - 1.0)
-    costliest = (
-        rows.groupBy("video_id")
-        .agg(F.count("*").alias("rows"))
-        .join(channels.where("channels > 1"), "video_id")
-        .where(added_rows >= MIN_ADDED_ROWS)
-        .orderBy(added_rows.desc(), "video_id")
-        .take(MAX_POOLED_VIDEOS)
-    )
-
-    def rows_at_worst(n_pooled: int) -> int:
-        lineups = 2 ** (n_pooled - 1)
-        pooled = sum(video.rows * min(video.channels, lineups) for video in costliest[:n_pooled])
-        return pooled + sum(video.rows * video.channels for video in costliest[n_pooled:])
-
-    n_pooled = min(range(len(costliest) + 1), key=rows_at_worst)
-    return [video.video_id for video in costliest[:n_pooled]]
+    added_rows = F.col("video_rows") * (F.col("channels") - 1.0)
+    shared = sizes.join(channels.where("channels > 1"), "video_id")
+    return shared.where(added_rows >= MIN_ADDED_ROWS).drop("channels")
+
+
+def _fan_out(holders: DataFrame, rows: DataFrame, videos: DataFrame) -> DataFrame:
+    """The rows of some videos, once for each holder of the video."""
+    sides = (lookup(side, videos, ["video_id"]) for side in (holders, rows))
+    return join_in_blocks(*sides, "video_id", "video_rows").drop("video_rows")

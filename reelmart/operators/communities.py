@@ -1,11 +1,32 @@
 """Community detection by modularity: a parallel form of the method of Blondel et al. (2008)."""
 
+from collections.abc import Callable
+from functools import partial
+from itertools import count
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.operators.graphs import both_directions, relabel, resolve
+from reelmart.operators.graphs import apply_labels, both_directions, relabel, resolve
 from reelmart.operators.joins import lookup
-from reelmart.operators.lineage import materialize, materialize_with_totals
+from reelmart.operators.lineage import materialize, materialize_with_totals, release
+
+# Passes and levels go on for as long as they can raise modularity by this much.
+MIN_GAIN = 1e-3
+MIN_REFINEMENT = 1e-4
+
+# From the nodes' labels to rows whose `weight` adds up to what ties each `node` to each `label`.
+Ties = Callable[[DataFrame], DataFrame]
+
+
+class _Split(NamedTuple):
+    """Each `node`'s `label` and `best` move, and what the moves down and up the labels promise."""
+
+    nodes: DataFrame
+    modularity: float
+    downwards: float
+    upwards: float
 
 
 def links_by_common_visitors(visits: DataFrame) -> DataFrame:
@@ -27,45 +48,99 @@ def links_by_common_visitors(visits: DataFrame) -> DataFrame:
     )
 
 
-def find_communities(links: DataFrame, levels: int = 2, passes: int = 4) -> DataFrame:
+def find_communities(links: DataFrame, min_gain: float = MIN_GAIN) -> DataFrame:
     """A community `label` for every `node` on an undirected link (`src`, `dst`, `weight`).
 
-    On each level, nodes repeatedly move to the neighbouring community that raises modularity
-    most. The communities then become the nodes of the next level.
+    On each level, nodes move to the neighbouring community that raises modularity most, until it
+    stops rising. The communities then become the nodes of the next level, until a level adds none.
     """
     steps: list[DataFrame] = []
-    edges = both_directions(links)
-    for level in range(levels):
-        if level:
-            edges = relabel(edges, steps[-1])
-        summed = edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
-        edges, totals = materialize_with_totals(summed, weight=F.sum("weight"))
-        steps.append(_move_nodes(edges, totals["weight"] or 1.0, passes))
-    return resolve(steps)
-
-
-def _move_nodes(edges: DataFrame, total_weight: float, passes: int) -> DataFrame:
-    degrees = edges.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("degree"))
-    labels = materialize(degrees.withColumn("label", F.col("node")))
-    idle_passes = 0
-    for number in range(passes):
-        # Moves go only down or only up the labels in one pass, or two nodes would swap forever.
-        moved = _best_moves(edges, labels, total_weight, downwards=number % 2 == 0)
-        labels, totals = materialize_with_totals(moved, moves=F.count_if("moved"))
-        idle_passes = 0 if totals["moves"] else idle_passes + 1
-        if idle_passes == 2:
-            break
-    return labels
+    edges = _summed(both_directions(links))
+    while True:
+        degrees = edges.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("degree"))
+        alone = degrees.withColumn("label", F.col("node"))
+        labels, gain = _move_nodes(alone, partial(_ties_by_edges, edges), min_gain)
+        steps.append(labels)
+        if gain < min_gain:
+            release(edges)
+            return resolve(steps)
+        coarser = _summed(relabel(edges, labels))
+        release(edges)
+        edges = coarser
 
 
-def _best_moves(
-    edges: DataFrame, labels: DataFrame, total_weight: float, downwards: bool
+def refine_by_overlap(
+    labels: DataFrame, members: DataFrame, parts: DataFrame, min_gain: float = MIN_REFINEMENT
 ) -> DataFrame:
-    neighbours = lookup(
-        edges.where("src != dst"), labels.selectExpr("node AS dst", "label"), ["dst"]
-    )
+    """Improve a split on the graph in which nodes are tied by the number of their common members.
+
+    `parts` pairs a `node` with each disjoint `part` of its set, and `members` a `part` with each
+    `member`. The pairs of nodes are never built: a member counts its holders in each community.
+    Single nodes move first, and then whole communities merge, unless all would become one, as they
+    do when most members are common to all nodes.
+    """
+    part_sizes = members.groupBy("part").agg(F.count("*").alias("size"))
+    sizes = materialize(lookup(parts, part_sizes, ["part"]).drop("part"))
+
+    def summed(rows: DataFrame, key: str) -> DataFrame:
+        return rows.groupBy(key, "label").agg(F.sum("weight").alias("weight"))
+
+    def ties(nodes: DataFrame) -> DataFrame:
+        nodes = nodes.select("node", "label", F.lit(1.0).alias("weight"))
+        holders = summed(lookup(parts, nodes, ["node"]), "part")
+        per_member = summed(lookup(members, holders, ["part"]), "member")
+        per_part = summed(lookup(members, per_member, ["member"]), "part")
+        with_itself = nodes.join(sizes, "node").select("node", "label", -F.col("size"))
+        return lookup(parts, per_part, ["part"]).drop("part").union(with_itself)
+
+    degrees = ties(labels).groupBy("node").agg(F.sum("weight").alias("degree"))
+    nodes = labels.join(degrees, "node", "left").fillna({"degree": 0.0})
+    moved, _ = _move_nodes(nodes, ties, min_gain)
+    between = apply_labels(ties(moved).toDF("src", "dst", "weight"), "src", moved)
+    merged = find_communities(between, min_gain)
+    return resolve([moved, merged] if merged.select("label").distinct().count() > 1 else [moved])
+
+
+def _summed(edges: DataFrame) -> DataFrame:
+    return materialize(edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
+
+
+def _ties_by_edges(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    ends = lookup(edges.where("src != dst"), labels.selectExpr("node AS dst", "label"), ["dst"])
+    return ends.selectExpr("src AS node", "label", "weight")
+
+
+def _move_nodes(nodes: DataFrame, ties: Ties, min_gain: float) -> tuple[DataFrame, float]:
+    """The labels at which nodes with a `degree` come to rest, and the modularity that they gained.
+
+    Simultaneous moves can undo each other. A pass that loses modularity is therefore discarded,
+    and after one that gains too little, only half as many nodes move at once.
+    """
+    nodes, totals = materialize_with_totals(nodes, weight=F.sum("degree"))
+    total_weight = totals["weight"] or 1.0
+    split = _assess(nodes, ties, total_weight)
+    release(nodes)
+    at_first, one_in = split.modularity, 1
+    for number in count():
+        if (split.downwards + split.upwards) / one_in < min_gain:
+            return split.nodes, split.modularity - at_first
+        # Moves go only down or only up the labels in one pass, or two nodes would swap forever.
+        label, best = F.col("label"), F.col("best")
+        allowed = best < label if split.downwards >= split.upwards else best > label
+        drawn = F.pmod(F.xxhash64(F.lit(number), "node"), F.lit(one_in)) == 0
+        moved = split.nodes.withColumn("label", F.when(allowed & drawn, best).otherwise(label))
+        trial = _assess(moved, ties, total_weight)
+        if trial.modularity < split.modularity + min_gain / 2:
+            one_in *= 2
+        if trial.modularity > split.modularity:
+            split, trial = trial, split
+        release(trial.nodes)
+
+
+def _assess(labels: DataFrame, ties: Ties, total_weight: float) -> _Split:
+    """The modularity leaves out each node's term with itself, which no move changes."""
     pulls = (
-        neighbours.selectExpr("src AS node", "label", "weight")
+        ties(labels)
         .unionByName(labels.select("node", "label", F.lit(0.0).alias("weight")))
         .groupBy("node", "label")
         .agg(F.sum("weight").alias("pull"))
@@ -73,16 +148,30 @@ def _best_moves(
     volumes = labels.groupBy("label").agg(F.sum("degree").alias("volume"))
     nodes = labels.selectExpr("node", "degree", "label AS own")
 
-    label, own, degree = F.col("label"), F.col("own"), F.col("degree")
-    stays = label == own
+    own, degree, best = F.col("own"), F.col("degree"), F.col("best")
+    stays = F.col("label") == own
     others = F.col("volume") - F.when(stays, degree).otherwise(0.0)
-    gain = F.round(F.col("pull") - degree * others / total_weight, 9)
-    best = F.col("best")
-    moved = best < own if downwards else best > own
-    return (
+    fit = F.round(F.col("pull") - degree * others / total_weight, 9).alias("fit")
+    assessed = (
         lookup(lookup(pulls, volumes, ["label"]), nodes, ["node"])
         .groupBy("node", "degree", "own")
-        .agg(F.max(F.struct(gain, stays, "label"))["label"].alias("best"))
-        .withColumns({"label": F.when(moved, best).otherwise(own), "moved": moved})
-        .drop("own", "best")
+        .agg(
+            F.max(F.struct(fit, stays, "label")).alias("best"),
+            F.max(F.when(stays, fit)).alias("fit"),
+        )
+        .select(
+            "node",
+            "degree",
+            own.alias("label"),
+            best["label"].alias("best"),
+            (F.col("fit") / total_weight).alias("fit"),
+            (2 * (best["fit"] - F.col("fit")) / total_weight).alias("promise"),
+        )
+    )
+    stored, totals = materialize_with_totals(
+        assessed,
+        modularity=F.sum("fit"),
+        downwards=F.sum(F.when(best < F.col("label"), F.col("promise"))),
+        upwards=F.sum(F.when(best > F.col("label"), F.col("promise"))),
     )
+    return _Split(stored, **{name: round(total or 0.0, 12) for name, total in totals.items()})

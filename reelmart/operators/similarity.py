@@ -46,15 +46,12 @@ def similar_sets(
         F.count("*").alias("holders"),
         F.min("size").alias("smallest"),
         F.max("size").alias("largest"),
-        *[F.expr(f"min(spare_{side} div n_parts) AS spare_{side}") for side in SIDES],
     )
     spread = members.groupBy("member").agg(F.count("*").alias("spread")).where("spread > 1")
     common = materialize(lookup(lookup(members, spread, ["member"]), bounds, ["part"]))
 
     widespread = common.where(F.col("spread") > WIDESPREAD_ABOVE)
-    widest_first = [F.desc("spread"), "member"]
-    ranked = materialize(top_per_group(widespread, ["part"], widest_first, MAX_HELD_BACK, "place"))
-    held_back = {side: ranked.where(f"place <= spare_{side}") for side in SIDES}
+    held_back = _held_back(widespread, sets)
     offered = {
         side: rows_without_keys(common, held_back[side], ["part", "member"]) for side in SIDES
     }
@@ -82,19 +79,35 @@ def _sized_sets(
 
     part_sizes = members.groupBy("part").agg(F.count("*").alias("part_size"))
     if parts is None:
-        sized = part_sizes.selectExpr("*", "part AS set", "part_size AS size", "1 AS n_parts")
-        spare_b = too_few(2 * min_jaccard / (1 + min_jaccard))
+        sized = part_sizes.selectExpr("*", "part AS set", "part_size AS size")
     else:
-        whole = Window.partitionBy("set")
-        sized = lookup(parts.toDF("set", "part"), part_sizes, ["part"]).withColumns(
-            {"size": F.sum("part_size").over(whole), "n_parts": F.count("*").over(whole)}
-        )
-        # Both sides may hold back only if they do so in one order, which parts would break.
-        spare_b = F.lit(0)
-    spares = {"spare_a": too_few(min_jaccard), "spare_b": spare_b}
+        size = F.sum("part_size").over(Window.partitionBy("set"))
+        sized = lookup(parts.toDF("set", "part"), part_sizes, ["part"]).withColumn("size", size)
+    shares = {"spare_a": min_jaccard, "spare_b": 2 * min_jaccard / (1 + min_jaccard)}
+    spares = {name: too_few(share) for name, share in shares.items()}
     return sized.where(F.col("size") >= min_shared).withColumns(spares)
 
 
+def _held_back(widespread: DataFrame, sets: DataFrame) -> dict[str, DataFrame]:
+    """For either side, the members of each part that every set with that part can spare.
+
+    Both sides may hold back only because they do so in one order, which runs across a set's parts.
+    """
+    widest_first = [F.desc("spread"), "member"]
+    leading = top_per_group(widespread, ["part"], widest_first, MAX_HELD_BACK, "in_part")
+    so_far = Window.partitionBy("set").orderBy(*widest_first)
+    # Beyond the last member that was taken from any of its parts, a set's places are unknown.
+    known = F.max("in_part").over(so_far) < MAX_HELD_BACK
+    within = {side: known & (F.rank().over(so_far) <= F.col(f"spare_{side}")) for side in SIDES}
+    spared = materialize(
+        lookup(sets, leading.select("part", "member", "spread", "in_part"), ["part"])
+        .withColumns(within)
+        .groupBy("part", "member")
+        .agg(*[F.bool_and(side).alias(side) for side in SIDES])
+    )
+    return {side: spared.where(F.col(side)).select("part", "member") for side in SIDES}
+
+
 def _part_overlaps(
     offered: dict[str, DataFrame], bounds: DataFrame, min_jaccard: Fraction
 ) -> DataFrame:

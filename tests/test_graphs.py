@@ -6,16 +6,20 @@ from fractions import Fraction
 from itertools import combinations
 from random import Random
 
+import numpy as np
 import pytest
 
-from reelmart.analytics import lineups
+from reelmart.analytics import audience, lineups
+from reelmart.layers.silver import authored
 from reelmart.operators import joins, pagerank, similarity
+from reelmart.operators.communities import find_communities
 from reelmart.operators.components import connected_components
 from reelmart.operators.similarity import similar_sets
 from reelmart.plans import reports, reports_sql
 from reelmart.plans.dataset import Dataset
 from tests.comparison import assert_matches_sql, assert_rows
 from tests.inputs import comment, frame, item
+from tests.louvain import louvain, modularity
 
 
 @pytest.fixture
@@ -145,3 +149,58 @@ def test_audience_communities_are_recovered_despite_a_viral_video_and_a_bot(spar
         found.select("channel_id", "community_id", "community_channels"),
         [*expected, ("quiet", "quiet", 1)],
     )
+
+
+def test_communities_have_their_true_audiences_and_a_good_modularity(spark, samples):
+    data, audiences = Dataset(spark, str(samples / "sf0.1")), defaultdict(set)
+    visits = data.channel_videos.join(authored(data.comments), "video_id")
+    for channel, author in visits.select("channel_id", "author_channel_id").distinct().collect():
+        audiences[channel].add(author)
+    found = reports.audience_communities(spark, data.data_dir).collect()
+    for row in found:
+        peers = [audiences[one.channel_id] for one in found if one.community_id == row.community_id]
+        assert row.commenters == len(audiences[row.channel_id])
+        assert row.community_commenters == len(set().union(*peers))
+
+    sets = [audiences[row.channel_id] for row in found]
+    shared = np.array([[len(a & b) * (a is not b) for a in sets] for b in sets])
+    labels = np.array([row.community_id for row in found])
+    assert modularity(shared, labels) > 0.9 * modularity(shared, louvain(shared))
+
+
+def test_parallel_moves_come_close_to_sequential_ones(spark):
+    random, nodes = np.random.default_rng(4), np.arange(600)
+    chance = np.where(nodes[:, None] % 6 == nodes % 6, 0.08, 0.006)
+    links = np.triu(random.random(chance.shape) < chance, 1)
+    rows = [(src, dst, 1.0) for src, dst in np.argwhere(links).tolist()]
+    edges = frame(spark, "src long, dst long, weight double", rows)
+    found = dict(find_communities(edges).collect())
+    weights, labels = (links | links.T) * 1.0, np.array([found.get(n, n) for n in nodes])
+    assert modularity(weights, labels) > 0.95 * modularity(weights, louvain(weights))
+
+
+def test_a_few_bots_do_not_pair_all_channels(spark, monkeypatch):
+    joined, join = [], similarity.join_in_blocks
+    monkeypatch.setattr(
+        similarity, "join_in_blocks", lambda *sides: joined.append(join(*sides)) or joined[-1]
+    )
+    listings = spark.range(300).selectExpr("string(id) AS channel_id", "string(id) AS video_id")
+    comments = spark.range(300 * 100).selectExpr(
+        "string(id div 100) AS video_id",
+        "if(id % 100 < 6, 'bot' || (id % 100), string(id)) AS author_channel_id",
+    )
+    assert audience.channel_audience_overlap(listings, comments).isEmpty()
+    assert max(rows.count() for rows in joined) < 300
+
+
+def test_any_number_of_viral_videos_is_pooled_and_spread(spark, many_partitions):
+    listings = spark.range(400 * 50).selectExpr(
+        "string(id div 50) AS channel_id", "string(id % 50) AS video_id"
+    )
+    rows = spark.range(50 * 600).selectExpr("string(id % 50) AS video_id", "id")
+    pooling = lineups.Lineups(listings, rows)
+    assert pooling.direct_rows(["id"]).isEmpty()
+    by_task = pooling.pooled_rows.groupBy("_metadata.file_name").count()
+    tasks = [count for _, count in by_task.collect()]
+    assert sum(tasks) == rows.count()
+    assert max(tasks) < 0.25 * sum(tasks)
