@@ -19,7 +19,7 @@ EDIT_LENGTHS = (5, 9)
 MAX_TERM_LENGTH = 28
 # Digits that are written for the letters they resemble.
 LOOKALIKES = bytes.maketrans(b"013457", b"oieast")
-MAX_MASK_CELLS = 2**22
+MAX_MASK_CELLS = 2**23
 
 
 class _Node:
@@ -28,6 +28,8 @@ class _Node:
         self.term = -1
         self.edits_here = 0
         self.edits_below = 0
+        # Bit n is set if a word of n letters can be close enough to a term below.
+        self.lengths_below = 0
 
 
 class FuzzyTrie:
@@ -45,10 +47,12 @@ class FuzzyTrie:
         self._root = _Node()
         for index, spelling in enumerate(spellings):
             edits = sum(len(spelling) >= length for length in EDIT_LENGTHS)
+            lengths = ((2 << 2 * edits) - 1) << (len(spelling) - edits)
             node = self._root
             for letter in spelling:
                 node = node.children.setdefault(int(self._symbols[ord(letter)]), _Node())
                 node.edits_below = max(node.edits_below, edits)
+                node.lengths_below |= lengths
             if node.term < 0:
                 node.term, node.edits_here = index, edits
 
@@ -77,15 +81,16 @@ class FuzzyTrie:
             pending.append((symbol, child, alive, np.repeat(skipped[:, None], len(alive), 1)))
         while pending:
             symbol, node, alive, before = pending.pop()
-            states = _step(before[: node.edits_below + 1], masks[symbol, alive])
-            states &= 2 * accepting[alive] - 1
-            surviving = np.flatnonzero(states[-1])
+            ends = accepting.take(alive)
+            states = _step(before[: node.edits_below + 1], masks[symbol].take(alive))
+            states &= 2 * ends - 1
+            (surviving,) = ((states[-1] != 0) & (ends & node.lengths_below != 0)).nonzero()
             if not len(surviving):
                 continue
-            alive, states = alive[surviving], states[:, surviving]
             for edits in range(node.edits_here + 1 if node.term >= 0 else 0):
-                rows = alive[states[edits] & accepting[alive] != 0]
+                rows = alive[states[edits] & ends != 0]
                 best[rows] = np.minimum(best[rows], edits << 32 | node.term)
+            alive, states = alive.take(surviving), states.take(surviving, axis=1)
             pending += [(*branch, alive, states) for branch in node.children.items()]
         return best
 

@@ -49,6 +49,9 @@ REPORTING, ADDRESSING = (
 HALF_SCORE_EVIDENCE = 1.4
 SHORT_TEXT_WORDS = 300
 
+# The automata run once for each distinct word in this much text.
+VOCABULARY_BYTES = 2**23
+
 VERDICT_SCHEMA = "score double, n_matches long, n_misspelled long, n_quoted long"
 
 
@@ -123,7 +126,8 @@ def _verdict(lexicon: Lexicon) -> Column:
     def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         scorer = _Scorer(lexicon)
         for texts in batches:
-            yield pa.concat_arrays([scorer.verdicts(texts[part]) for part in slices(texts)])
+            parts = slices(texts, VOCABULARY_BYTES)
+            yield pa.concat_arrays([scorer.verdicts(texts[part]) for part in parts])
 
     return judge(or_empty("text"))
 
@@ -131,27 +135,29 @@ def _verdict(lexicon: Lexicon) -> Column:
 class _Scorer:
     def __init__(self, lexicon: Lexicon):
         self._trie = FuzzyTrie([term.word for term in lexicon.terms])
-        self._harmless = frozenset(lexicon.harmless)
+        self._harmless = pa.array(lexicon.harmless, pa.large_string())
         # The last row is for the words that match no term.
         self._weights = np.array([*(term[1:] for term in lexicon.terms), (0.0, 0.0)])
 
     def verdicts(self, texts: pa.Array) -> pa.StructArray:
-        words = letter_words(texts)
-        encoded = words.strings().dictionary_encode()
+        parts = [letter_words(texts[part]) for part in slices(texts)]
+        encoded = pa.concat_arrays([words.strings() for words in parts]).dictionary_encode()
         terms, edits = self._trie.nearest(encoded.dictionary)
         weights = self._weights[terms, np.minimum(edits, 1)]
-        near = np.flatnonzero(weights)
-        spelled = encoded.dictionary.take(near).to_pylist()
-        weights[near] *= [word not in self._harmless for word in spelled]
+        weights[pc.is_in(encoded.dictionary, self._harmless).to_numpy(zero_copy_only=False)] = 0
+        ids = np.split(encoded.indices.to_numpy(), np.cumsum([len(part.starts) for part in parts]))
+        return pa.concat_arrays([self._judge(*part, weights, edits) for part in zip(parts, ids)])
 
-        ids = encoded.indices.to_numpy()
+    @staticmethod
+    def _judge(words: Words, ids: np.ndarray, weights: np.ndarray, edits: np.ndarray) -> pa.Array:
+        n_texts = len(words.bounds) - 1
         places = np.flatnonzero((weights > 0)[ids])
         owners = np.searchsorted(words.bounds, places, "right") - 1
         factors = np.array([_context_factor(*window) for window in _windows(words, places, owners)])
-        evidence = np.bincount(owners, weights[ids[places]] * factors, len(texts))
+        evidence = np.bincount(owners, weights[ids[places]] * factors, n_texts)
         needed = HALF_SCORE_EVIDENCE**2 * (1 + np.diff(words.bounds) / SHORT_TEXT_WORDS)
         counts = [
-            np.bincount(matched, minlength=len(texts))
+            np.bincount(matched, minlength=n_texts)
             for matched in (owners, owners[edits[ids[places]] > 0], owners[factors < PLAIN])
         ]
         return pa.StructArray.from_arrays(

@@ -94,11 +94,11 @@ def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def slices(texts: pa.Array) -> Iterator[slice]:
-    """Consecutive stretches of about `SLICE_BYTES`. A longer text is a stretch of its own."""
+def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
+    """Consecutive stretches of at most so many bytes. A longer text is a stretch of its own."""
     bounds, start = utf8_bytes(texts)[1], 0
     while start < len(texts):
-        fitting = int(np.searchsorted(bounds, bounds[start] + SLICE_BYTES, "right")) - 1
+        fitting = int(np.searchsorted(bounds, bounds[start] + max_bytes, "right")) - 1
         stop = max(fitting, start + 1)
         yield slice(start, stop)
         start = stop

@@ -38,10 +38,9 @@ def test_runs_of_words_have_equal_hashes_only_if_they_are_equal(texts, n):
     assert len(set(zip(runs, hashes, strict=True))) == len(set(runs)) == len(set(hashes))
 
 
-def test_slices_are_small_and_lose_no_text(monkeypatch):
-    monkeypatch.setattr(words, "SLICE_BYTES", 4)
+def test_slices_are_small_and_lose_no_text():
     texts = pa.array(["ab", "", "cd", "a long one", "e"])
-    parts = [texts[part].to_pylist() for part in words.slices(texts)]
+    parts = [texts[part].to_pylist() for part in words.slices(texts, 4)]
     assert parts == [["ab", "", "cd"], ["a long one"], ["e"]]
 
 
