@@ -3,9 +3,14 @@
 Each word's automaton is simulated with bit masks (Wu and Manber, 1992): in row e, bit j says that
 the trie path so far is within e edits of the word's first j letters. The trie is walked once for a
 whole array of words, and a branch is left as soon as no automaton survives in it.
+
+An automaton that may spend an edit on its first letter enters every branch. So, after Mihov and
+Schulz (2004), one trie is walked from a right first letter and a second one, of the reversed terms,
+from a right last letter. A word that is wrong at both ends has no edit left for its middle.
 """
 
 from collections.abc import Sequence
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -15,11 +20,15 @@ from reelmart.llm.words import offsets_of, owners_of, utf8_bytes
 
 # A term may differ from a word by one edit from the first of these lengths, by two from the second.
 EDIT_LENGTHS = (5, 9)
+# A match has its edits in the high half of 64 bits and its term in the low half: least is best.
+NO_MATCH = (len(EDIT_LENGTHS) + 1) << 32
 # With two insertions and the start state, a term of this length fills a 32-bit mask.
 MAX_TERM_LENGTH = 28
 # Digits that are written for the letters they resemble.
 LOOKALIKES = bytes.maketrans(b"013457", b"oieast")
 MAX_MASK_CELLS = 2**22
+# The bounds of a word with or without its first and its last letter.
+TRIMS = tuple(product((0, 1), (None, -1)))
 
 
 class _Node:
@@ -33,17 +42,55 @@ class _Node:
 
 
 class FuzzyTrie:
-    """Finds the term that each word spells or misspells. The first letter must be right."""
+    """Finds the term that each word spells or misspells, wherever in the word the edits are."""
 
     def __init__(self, terms: Sequence[str]):
         if not all(0 < len(term) <= MAX_TERM_LENGTH for term in terms):
             raise ValueError(f"A term must have 1 to {MAX_TERM_LENGTH} letters")
         spellings = [term.encode().translate(LOOKALIKES).decode() for term in terms]
+        self._forward = _Trie(spellings)
+        self._backward = _Trie([spelling[::-1] for spelling in spellings])
+        middles: dict[str, int] = {}
+        for (index, spelling), (start, stop) in product(enumerate(spellings), TRIMS):
+            if len(spelling) >= EDIT_LENGTHS[-1]:
+                middles.setdefault(spelling[start:stop], len(EDIT_LENGTHS) << 32 | index)
+        self._middles = pa.array(middles, pa.large_string())
+        self._middle_matches = np.array([*middles.values(), NO_MATCH])
+
+    def nearest(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """For each word, the index of the closest term, or -1, and the edits between them.
+
+        Of equally close terms, the first is chosen.
+        """
+        best = np.full(len(words), NO_MATCH)
+        lengths = pc.utf8_length(words).to_numpy()
+        fitting = np.flatnonzero((lengths > 0) & (lengths <= MAX_TERM_LENGTH + len(EDIT_LENGTHS)))
+        step = MAX_MASK_CELLS // self._forward.width
+        for start in range(0, len(fitting), step):
+            rows = fitting[start : start + step]
+            best[rows] = self._matches(_without_lookalikes(words.take(rows)), lengths[rows])
+        return np.where(best < NO_MATCH, best & 0xFFFFFFFF, -1), best >> 32
+
+    def _matches(self, words: pa.Array, lengths: np.ndarray) -> np.ndarray:
+        matches = [
+            self._forward.search(words, lengths),
+            self._backward.search(pc.utf8_reverse(words), lengths),
+        ]
+        for start, stop in TRIMS:
+            found = pc.index_in(pc.utf8_slice_codeunits(words, start, stop), self._middles)
+            matches.append(self._middle_matches[found.fill_null(-1).to_numpy()])
+        return np.min(matches, axis=0)
+
+
+class _Trie:
+    """Matches words with the terms that begin with the same letter."""
+
+    def __init__(self, spellings: Sequence[str]):
         alphabet = sorted({ord(letter) for spelling in spellings for letter in spelling})
         # Letters of no term share symbol 0, which the last entry gives to all higher code points.
         self._symbols = np.zeros(max(alphabet, default=0) + 2, np.int64)
         self._symbols[alphabet] = np.arange(1, len(alphabet) + 1)
-        self._width = len(alphabet) + 1
+        self.width = len(alphabet) + 1
         self._root = _Node()
         for index, spelling in enumerate(spellings):
             edits = sum(len(spelling) >= length for length in EDIT_LENGTHS)
@@ -56,22 +103,9 @@ class FuzzyTrie:
             if node.term < 0:
                 node.term, node.edits_here = index, edits
 
-    def nearest(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """For each word, the index of the closest term, or -1, and the edits between them.
-
-        Of equally close terms, the first is chosen.
-        """
-        best = np.full(len(words), (len(EDIT_LENGTHS) + 1) << 32)
-        lengths = pc.utf8_length(words).to_numpy()
-        fitting = np.flatnonzero((lengths > 0) & (lengths <= MAX_TERM_LENGTH + len(EDIT_LENGTHS)))
-        step = MAX_MASK_CELLS // self._width
-        for start in range(0, len(fitting), step):
-            rows = fitting[start : start + step]
-            best[rows] = self._search(words.take(rows), lengths[rows], best[rows])
-        edits = best >> 32
-        return np.where(edits <= len(EDIT_LENGTHS), best & 0xFFFFFFFF, -1), edits
-
-    def _search(self, words: pa.Array, lengths: np.ndarray, best: np.ndarray) -> np.ndarray:
+    def search(self, words: pa.Array, lengths: np.ndarray) -> np.ndarray:
+        """The best match of each word."""
+        best = np.full(len(words), NO_MATCH)
         masks = self._letter_masks(words, lengths)
         accepting = (1 << lengths).astype(np.uint32)
         pending = []
@@ -96,15 +130,21 @@ class FuzzyTrie:
 
     def _letter_masks(self, words: pa.Array, lengths: np.ndarray) -> np.ndarray:
         """For every symbol and word, a mask with bit j set if the word's j-th letter is it."""
-        letters = utf8_bytes(words)[0].tobytes().translate(LOOKALIKES).decode()
+        letters = utf8_bytes(words)[0].tobytes().decode()
         points = np.frombuffer(letters.encode("utf-32-le"), "<u4")
         symbols = self._symbols[np.minimum(points, len(self._symbols) - 1)]
         bounds = offsets_of(lengths)
         owners = owners_of(bounds)
         bits = (2 << (np.arange(len(points)) - bounds[owners])).astype(np.uint32)
-        masks = np.zeros(self._width * len(words), np.uint32)
+        masks = np.zeros(self.width * len(words), np.uint32)
         np.add.at(masks, symbols * len(words) + owners, bits)
-        return masks.reshape(self._width, len(words))
+        return masks.reshape(self.width, len(words))
+
+
+def _without_lookalikes(words: pa.Array) -> pa.Array:
+    data, bounds = utf8_bytes(words)
+    letters = pa.py_buffer(data.tobytes().translate(LOOKALIKES))
+    return pa.LargeStringArray.from_buffers(len(words), pa.py_buffer(bounds), letters)
 
 
 def _step(before: np.ndarray, letter: np.ndarray) -> np.ndarray:

@@ -16,6 +16,8 @@ CASES = [
     ("you idiiot", True, 1, 1, 0),
     ("you 1d1ot", True, 1, 0, 0),
     ("you are wurthles", True, 1, 1, 0),
+    ("you ydiot", True, 1, 1, 0),
+    ("you are vorthlesz", True, 1, 1, 0),
     ("a scam, in the local idiom", False, 0, 0, 0),
     ('The note read "you idiot" in red.', False, 1, 0, 1),
     ("Sur le mur : «idiot».", False, 1, 0, 1),

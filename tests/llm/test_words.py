@@ -60,12 +60,13 @@ def test_the_trie_finds_the_term_that_the_edit_distance_would():
     terms.append("a" * 28)
     spelled = ["".join(random.choices("abéz", [5, 5, 5, 1], k=n % 14)) for n in range(1500)]
     spelled += ["a" * length for length in range(25, 40)]
+    spelled += [f"z{term[1:-1]}z" for term in terms] + [f"z{term[:-1]}" for term in terms]
     found, edits = FuzzyTrie(terms).nearest(pa.array(spelled))
     for word, term, distance in zip(spelled, found, edits):
         near = [
             (edit_distance(word, one), index)
             for index, one in enumerate(terms)
-            if word[:1] == one[0] and edit_distance(word, one) <= (len(one) >= 5) + (len(one) >= 9)
+            if edit_distance(word, one) <= (len(one) >= 5) + (len(one) >= 9)
         ]
         assert (distance, term) == min(near) if near else term == -1
     assert {0, 1, 2} <= set(edits)
