@@ -1,8 +1,8 @@
 """Intersecting the Levenshtein automata of many words with one trie of terms.
 
 Each word's automaton is simulated with bit masks (Wu and Manber, 1992): in row e, bit j says that
-the trie path so far is within e edits of the word's first j letters. The trie is walked once for a
-whole array of words, and a branch is left as soon as no automaton survives in it.
+the trie path so far is within e edits of the word's first j letters. The trie is walked a level at a
+time for a whole array of words, and an automaton leaves a branch as soon as it has no state left.
 
 An automaton that may spend an edit on its first letter enters every branch. So, after Mihov and
 Schulz (2004), one trie is walked from a right first letter and a second one, of the reversed terms,
@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from reelmart.llm.words import offsets_of, owners_of, utf8_bytes
+from reelmart.llm.words import offsets_of, owners_of, ranges, utf8_bytes
 
 # A term may differ from a word by one edit from the first of these lengths, by two from the second.
 EDIT_LENGTHS = (5, 9)
@@ -26,7 +26,9 @@ NO_MATCH = (len(EDIT_LENGTHS) + 1) << 32
 MAX_TERM_LENGTH = 28
 # Digits that are written for the letters they resemble.
 LOOKALIKES = bytes.maketrans(b"013457", b"oieast")
-MAX_MASK_CELLS = 2**22
+WORDS_AT_ONCE = 1024
+# The matches of so many words are kept for later calls. Further words are searched every time.
+REMEMBERED_WORDS = 2**18
 # The bounds of a word with or without its first and its last letter.
 TRIMS = tuple(product((0, 1), (None, -1)))
 
@@ -35,7 +37,7 @@ class _Node:
     def __init__(self):
         self.children: dict[int, _Node] = {}
         self.term = -1
-        self.edits_here = 0
+        self.edits_here = -1
         self.edits_below = 0
         # Bit n is set if a word of n letters can be close enough to a term below.
         self.lengths_below = 0
@@ -56,19 +58,26 @@ class FuzzyTrie:
                 middles.setdefault(spelling[start:stop], len(EDIT_LENGTHS) << 32 | index)
         self._middles = pa.array(middles, pa.large_string())
         self._middle_matches = np.array([*middles.values(), NO_MATCH])
+        self._seen = pa.array([], pa.large_string())
+        self._seen_matches = np.array([NO_MATCH])
 
     def nearest(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """For each word, the index of the closest term, or -1, and the edits between them.
 
         Of equally close terms, the first is chosen.
         """
-        best = np.full(len(words), NO_MATCH)
+        words = words.cast(pa.large_string())
+        places = pc.index_in(words, self._seen).fill_null(-1).to_numpy()
+        best = self._seen_matches[places]
         lengths = pc.utf8_length(words).to_numpy()
-        fitting = np.flatnonzero((lengths > 0) & (lengths <= MAX_TERM_LENGTH + len(EDIT_LENGTHS)))
-        step = MAX_MASK_CELLS // self._forward.width
-        for start in range(0, len(fitting), step):
-            rows = fitting[start : start + step]
+        fitting = (lengths > 0) & (lengths <= MAX_TERM_LENGTH + len(EDIT_LENGTHS))
+        new = np.flatnonzero(fitting & (places < 0))
+        for start in range(0, len(new), WORDS_AT_ONCE):
+            rows = new[start : start + WORDS_AT_ONCE]
             best[rows] = self._matches(_without_lookalikes(words.take(rows)), lengths[rows])
+        kept = new[: REMEMBERED_WORDS - len(self._seen)]
+        self._seen = pa.concat_arrays([words.take(kept), self._seen])
+        self._seen_matches = np.concatenate([best[kept], self._seen_matches])
         return np.where(best < NO_MATCH, best & 0xFFFFFFFF, -1), best >> 32
 
     def _matches(self, words: pa.Array, lengths: np.ndarray) -> np.ndarray:
@@ -90,12 +99,12 @@ class _Trie:
         # Letters of no term share symbol 0, which the last entry gives to all higher code points.
         self._symbols = np.zeros(max(alphabet, default=0) + 2, np.int64)
         self._symbols[alphabet] = np.arange(1, len(alphabet) + 1)
-        self.width = len(alphabet) + 1
-        self._root = _Node()
+        self._width = len(alphabet) + 1
+        root = _Node()
         for index, spelling in enumerate(spellings):
             edits = sum(len(spelling) >= length for length in EDIT_LENGTHS)
             lengths = ((2 << 2 * edits) - 1) << (len(spelling) - edits)
-            node = self._root
+            node = root
             for letter in spelling:
                 node = node.children.setdefault(int(self._symbols[ord(letter)]), _Node())
                 node.edits_below = max(node.edits_below, edits)
@@ -103,29 +112,42 @@ class _Trie:
             if node.term < 0:
                 node.term, node.edits_here = index, edits
 
+        # Nodes are numbered level by level, so the children of each are consecutive.
+        queue = [(0, root)]
+        for _, node in queue:
+            queue.extend(node.children.items())
+        self._symbol = np.array([symbol for symbol, _ in queue])
+        self._term = np.array([node.term for _, node in queue])
+        self._edits_here = np.array([node.edits_here for _, node in queue], np.int8)
+        self._edits_below = np.array([node.edits_below for _, node in queue], np.int8)
+        self._lengths_below = np.array([node.lengths_below for _, node in queue], np.uint32)
+        self._n_children = np.array([len(node.children) for _, node in queue])
+        self._first_child = 1 + offsets_of(self._n_children)
+
     def search(self, words: pa.Array, lengths: np.ndarray) -> np.ndarray:
         """The best match of each word."""
         best = np.full(len(words), NO_MATCH)
         masks = self._letter_masks(words, lengths)
         accepting = (1 << lengths).astype(np.uint32)
-        pending = []
-        for symbol, child in self._root.children.items():
-            alive = np.flatnonzero(masks[symbol] & 2)
-            skipped = (2 << np.arange(child.edits_below + 1, dtype=np.uint32)) - 1
-            pending.append((symbol, child, alive, np.repeat(skipped[:, None], len(alive), 1)))
-        while pending:
-            symbol, node, alive, before = pending.pop()
-            ends = accepting.take(alive)
-            states = _step(before[: node.edits_below + 1], masks[symbol].take(alive))
-            states &= 2 * ends - 1
-            (surviving,) = ((states[-1] != 0) & (ends & node.lengths_below != 0)).nonzero()
-            if not len(surviving):
-                continue
-            for edits in range(node.edits_here + 1 if node.term >= 0 else 0):
-                rows = alive[states[edits] & ends != 0]
-                best[rows] = np.minimum(best[rows], edits << 32 | node.term)
-            alive, states = alive.take(surviving), states.take(surviving, axis=1)
-            pending += [(*branch, alive, states) for branch in node.children.items()]
+        branches, alive = np.nonzero(masks[self._symbol[1 : self._first_child[1]]] & 2)
+        skipped = (2 << np.arange(len(EDIT_LENGTHS) + 1, dtype=np.uint32)) - 1
+        nodes, states = branches + 1, np.repeat(skipped[:, None], len(alive), 1)
+        while len(alive):
+            ends = accepting[alive]
+            states = _step(states, masks[self._symbol[nodes], alive]) & (2 * ends - 1)
+            # Each row includes the one before it, so the rows that fail count the edits.
+            edits = (states & ends == 0).sum(0, np.int8)
+            found = np.flatnonzero(edits <= self._edits_here[nodes])
+            matches = edits[found].astype(np.int64) << 32 | self._term[nodes[found]]
+            np.minimum.at(best, alive[found], matches)
+
+            going = np.flatnonzero((states == 0).sum(0, np.int8) <= self._edits_below[nodes])
+            counts = self._n_children[nodes[going]]
+            parents = np.repeat(going, counts)
+            children = ranges(self._first_child[nodes[going]], counts)
+            in_reach = np.flatnonzero(ends[parents] & self._lengths_below[children] != 0)
+            parents, nodes = parents[in_reach], children[in_reach]
+            alive, states = alive[parents], states.take(parents, axis=1)
         return best
 
     def _letter_masks(self, words: pa.Array, lengths: np.ndarray) -> np.ndarray:
@@ -136,9 +158,9 @@ class _Trie:
         bounds = offsets_of(lengths)
         owners = owners_of(bounds)
         bits = (2 << (np.arange(len(points)) - bounds[owners])).astype(np.uint32)
-        masks = np.zeros(self.width * len(words), np.uint32)
+        masks = np.zeros(self._width * len(words), np.uint32)
         np.add.at(masks, symbols * len(words) + owners, bits)
-        return masks.reshape(self.width, len(words))
+        return masks.reshape(self._width, len(words))
 
 
 def _without_lookalikes(words: pa.Array) -> pa.Array:

@@ -72,6 +72,15 @@ def test_the_trie_finds_the_term_that_the_edit_distance_would():
     assert {0, 1, 2} <= set(edits)
 
 
+def test_matches_do_not_depend_on_which_words_the_trie_remembers(monkeypatch):
+    monkeypatch.setattr("reelmart.llm.fuzzy_trie.REMEMBERED_WORDS", 3)
+    trie = FuzzyTrie(["apple", "tangerine"])
+    expected = {"": -1, "pple": 0, "pear": -1, "mangerina": 1, "4pple": 0, "tangerine": 1}
+    for spelled in (["pear"], [], list(expected), list(expected)[::-1]):
+        found, _ = trie.nearest(pa.array(spelled, pa.string()))
+        assert list(found) == [expected[word] for word in spelled]
+
+
 @pytest.mark.parametrize("threshold", [0.01, 1.0, 2.5])
 def test_block_max_wand_returns_what_scoring_every_item_would(threshold):
     random = np.random.default_rng(2)
