@@ -8,6 +8,7 @@ from reelmart.functions.metrics import percent
 from reelmart.functions.sentiment import SENTIMENTS, sentiment_counts
 from reelmart.layers.silver import dated
 from reelmart.operators.joins import rows_with_keys
+from reelmart.operators.lineage import materialize
 from reelmart.operators.ranking import number_rows, with_sort_position
 
 AUTHOR = ("author_name", "author_channel_id")
@@ -97,7 +98,11 @@ def top_commented_videos(videos: DataFrame, comments: DataFrame, fan_out: bool =
         F.col("comment_count").alias("api_comment_count"),
         F.col("video_age_days").alias("days_since_published"),
     )
-    return number_rows(commented, [F.desc("total_comments"), "video_id"], "sort_position")
+    # Stored first, or sampling the ranges of the sort would aggregate the comments a second time.
+    stored = materialize(commented)
+    counts = stored.select("video_id", "total_comments")
+    places = number_rows(counts, [F.desc("total_comments"), "video_id"], "sort_position")
+    return stored.join(places.drop("total_comments"), "video_id")
 
 
 def author_order() -> list[Column]:
