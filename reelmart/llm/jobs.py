@@ -94,7 +94,7 @@ def archive_pages(spark: SparkSession, data_dir: str, output: str | None = None)
     """Write all pages to WARC archives, read these back, and list what they hold."""
     folder = output or scratch_folder(spark)
     write_warc(read_table(spark, data_dir, "pages"), folder, CRAWL_TIME)
-    return resolve_revisits(read_warc(spark, folder))
+    return resolve_revisits(read_warc(spark, folder, payloads=False))
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:

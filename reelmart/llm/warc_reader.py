@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from reelmart.llm.frames import store
-from reelmart.operators.joins import lookup
+from reelmart.operators.joins import lookup, rows_with_keys
 from reelmart.operators.lineage import release
 
 MAGIC = b"WARC/1."
@@ -29,6 +29,7 @@ CONTENT_LENGTH = re.compile(rb"\r\ncontent-length:[ \t]*(\d{1,15})[ \t]*\r\n", r
 # The pieces of a record that holds the magic are looked up in stretches of this many bytes.
 STRETCH_BYTES = 2**16
 ROWS_AT_ONCE = 512
+RUN_KEY = ["file", "split", "run"]
 
 RECORD_TYPE = pa.struct(
     {
@@ -49,13 +50,19 @@ class BrokenArchiveError(ValueError):
     """The chain of records does not lead to the end of a file."""
 
 
-def read_warc(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
+def read_warc(
+    spark: SparkSession, path: str, strict: bool = True, payloads: bool = True
+) -> DataFrame:
     """Every record of the archives at a path, on any file system that Spark reads.
 
     The columns are `file`, `offset`, `headers` with names in lower case, and the `payload` with its
     `payload_bytes` and base-32 SHA-1 `payload_digest`. The payload of an HTTP message is its body.
     If a file is cut off or damaged, an error is raised; without `strict`, the records before the
-    damage are returned. Files must be uncompressed, and empty ones hold no records.
+    damage are returned. Empty files hold no records. A `.gz` file, packed whole or record by
+    record, is read by one task, and its offsets count unpacked bytes.
+
+    Without `payloads`, that column is left out and no copy of the archives is stored. Sizes and
+    digests stay; records that quote the magic then cost a second scan.
     """
     lines = spark.read.text(path, lineSep=f"\n{MAGIC.decode()}").select(
         "_metadata.file_path",
@@ -63,30 +70,34 @@ def read_warc(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
         "_metadata.file_block_start",
         F.col("value").cast("binary"),
     )
-    # The archives are read only once, because a second scan might cut them into other splits.
-    candidates = store(lines.mapInArrow(_candidates, from_arrow_type(CANDIDATE_TYPE)))
+    scan = lines.mapInArrow(_candidates, from_arrow_type(CANDIDATE_TYPE))
+    # Each scan is stored, because the next one might cut the archives into other splits.
+    candidates = store(scan if payloads else scan.withColumn("bytes", F.lit(b"")))
     runs = store(_runs(candidates))
-    run_key = ["file", "split", "run"]
-    offset = F.col("base") + F.col("at")
-    placed = lookup(candidates, runs.select(*run_key, "base"), run_key).withColumn("offset", offset)
+    placed = _with_offsets(candidates, runs)
     reached = store(runs.join(_entries(runs, placed), ["file", "start"]))
     if strict:
         _check_complete(runs, reached)
 
     records = (
-        lookup(candidates, reached.select(*run_key, "base", "entry"), run_key)
-        .withColumn("offset", offset)
+        _with_offsets(candidates.drop("file_size"), reached, "entry", "file_size")
         .where(F.col("offset") >= F.col("entry"))
         .where(F.col("offset") + F.col("length") <= F.col("file_size"))
     )
     in_one_piece = F.col("length") <= F.col("size")
     whole = records.where(in_one_piece).select("file", "offset", "bytes", "record")
+    cut = store(records.where(~in_one_piece).select("file", "offset", "length"))
+    if not cut.isEmpty():
+        if not payloads:
+            again = store(rows_with_keys(scan, store(cut.select("file").distinct()), ["file"]))
+            placed = _with_offsets(again, store(_runs(again)))
+        whole = whole.unionByName(_reassemble(cut, placed))
     payload = F.substring("bytes", F.col("record.payload_start") + 1, "record.payload_bytes")
-    return whole.unionByName(_reassemble(records.where(~in_one_piece), placed)).select(
+    return whole.select(
         "file",
         "offset",
         "record.headers",
-        payload.alias("payload"),
+        *([payload.alias("payload")] if payloads else []),
         F.col("record.payload_bytes").cast("long").alias("payload_bytes"),
         "record.payload_digest",
     )
@@ -169,16 +180,29 @@ def _runs(candidates: DataFrame) -> DataFrame:
         F.sum("size").alias("size"), F.max_by(F.col("at") + F.col("length"), "at").alias("exit")
     )
     so_far = F.sum("size").over(Window.partitionBy("file").orderBy("split"))
+    # The last piece of a file was given a line break that the file does not have.
+    unpacked = F.sum("size").over(Window.partitionBy("file")) - 1
     bases = (
         runs.groupBy("file", "split")
         .agg(F.sum("size").alias("size"))
-        .select("file", "split", (so_far - F.col("size")).alias("base"))
+        .select("file", "split", (so_far - F.col("size")).alias("base"), unpacked.alias("unpacked"))
     )
+    packed = F.col("file").endswith(".gz")
     return lookup(runs, bases, ["file", "split"]).withColumns(
-        {"start": F.col("base") + F.col("run"), "exit": F.col("base") + F.col("exit")}
+        {
+            "start": F.col("base") + F.col("run"),
+            "exit": F.col("base") + F.col("exit"),
+            "file_size": F.when(packed, F.col("unpacked")).otherwise(F.col("file_size")),
+        }
     )
 
 
+def _with_offsets(candidates: DataFrame, runs: DataFrame, *facts: str) -> DataFrame:
+    """The candidates of some runs, with their `offset` in the file and further facts of the run."""
+    placed = lookup(candidates, runs.select(*RUN_KEY, "base", *facts), RUN_KEY)
+    return placed.withColumn("offset", F.col("base") + F.col("at"))
+
+
 def _entries(runs: DataFrame, placed: DataFrame) -> DataFrame:
     """The `start` of every run that the chain reaches, and the offset of its `entry` into it."""
     landings = placed.select(

@@ -1,5 +1,6 @@
 """Archives come back exactly, however they are split. The nested and cut records are made up."""
 
+import gzip
 from base64 import b32encode
 from datetime import datetime
 from hashlib import sha1
@@ -44,6 +45,15 @@ def test_only_the_records_on_the_chain_are_read(spark, tmp_path, split_bytes):
     assert_rows(found.select("offset", "payload"), zip(offsets, blocks))
 
 
+def test_packed_archives_are_read_like_plain_ones(spark, tmp_path):
+    blocks = [b"one", b"x\n" + record(b"inner") * 2, b"", b"last\n"]
+    records = list(map(record, blocks))
+    (tmp_path / "whole.warc.gz").write_bytes(gzip.compress(b"".join(records)))
+    (tmp_path / "by_record.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
+    expected = list(zip(accumulate(map(len, records), initial=0), blocks))
+    assert_rows(read_warc(spark, str(tmp_path)).select("offset", "payload"), expected * 2)
+
+
 def test_a_cut_file_is_reported_or_read_up_to_the_cut(spark, tmp_path):
     (tmp_path / "cut.warc").write_bytes(record(b"one") + record(b"two")[:-1])
     with pytest.raises(BrokenArchiveError, match="cut.warc"):
