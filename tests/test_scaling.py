@@ -7,7 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.layers import comment_marts, video_marts
+from reelmart.learning import recommendations
+from reelmart.operators import communities
 from reelmart.operators.joins import join_in_blocks, lookup
+from reelmart.operators.lineage import materialize_with_totals
 from reelmart.operators.ranking import running_totals
 from reelmart.plans import ingest, reports
 from reelmart.plans.dataset import Dataset
@@ -25,6 +28,20 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def shuffles_of(plan_of):
+    """Compute rows, and tell how many went through each shuffle that carries a column."""
+
+    def run(rows: DataFrame, column: str) -> list[float]:
+        rows.collect()
+        plan = plan_of(rows)
+        sizes = dict(re.findall(r"ShuffleQueryStage \((\d+)\).*rowCount=([^,)]+)", plan))
+        stages = re.findall(rf"\((\d+)\) ShuffleQueryStage\nOutput.*\b{column}#", plan)
+        return [float(sizes[stage]) for stage in stages]
+
+    return run
+
+
 @pytest.fixture
 def skewed(spark):
     """Rows of which every other one has the key 0."""
@@ -98,3 +115,43 @@ def test_a_join_in_blocks_spreads_a_single_key(spark, many_partitions):
         joined = join_in_blocks(left, right, "key", "matches")
         assert joined.distinct().count() == joined.count() == 200_000
         assert largest_task_share(joined) < 0.3
+
+
+def test_a_community_pass_shuffles_its_ties_once(spark, many_partitions, shuffles_of, monkeypatch):
+    cliques = [{f"{side}{i}" for i in range(16)} for side in "ab"]
+    links = [(a, b, 1.0) for clique in cliques for a in clique for b in clique if a < b]
+    links += [("a0", "b0", 1.0), ("a0", None, 1.0)]
+    large_shuffles = []
+
+    def watched(rows, **totals):
+        if "modularity" in totals:
+            large_shuffles.append(sum(size > len(links) for size in shuffles_of(rows, "label")))
+        return materialize_with_totals(rows, **totals)
+
+    monkeypatch.setattr(communities, "materialize_with_totals", watched)
+    monkeypatch.setattr(communities, "NEIGHBOURS_PER_PART", 6, raising=False)
+    edges = spark.createDataFrame(links, "src string, dst string, weight double")
+    found = communities.find_communities(edges).collect()
+    members = {frozenset(node for node, other in found if other == label) for _, label in found}
+    assert members == set(map(frozenset, [*cliques, {None}]))
+    assert large_shuffles[0] == max(large_shuffles) == 1
+
+
+def test_candidate_videos_are_shuffled_once(spark, many_partitions, shuffles_of, monkeypatch):
+    videos = [(f"v{i}", f"v{i % 4}") for i in range(80)]
+    charts = spark.createDataFrame(videos, "node string, label string")
+    monkeypatch.setattr(recommendations, "find_communities", lambda links: charts)
+    rows = [(f"a{i}", f"v{(i + step) % 80}") for i in range(100) for step in range(5)]
+    pairs = spark.createDataFrame(rows, "author_channel_id string, video_id string")
+    model = recommendations.Recommender(pairs)
+    authors = pairs.select("author_channel_id").distinct()
+
+    # Each author has over 50 candidates, from four neighbourhoods and the overall chart.
+    lists = model.recommend(authors)
+    sizes = shuffles_of(lists, "author_channel_id")
+    assert sum(size > 100 * recommendations.LIST_LENGTH for size in sizes) == 1
+
+    monkeypatch.setattr(recommendations, "PLACES_PER_BLOCK", 2)
+    monkeypatch.setattr(recommendations, "READERS_PER_COPY", 16)
+    assert sorted(model.recommend(authors).collect()) == sorted(lists.collect())
+    assert len(lists.collect()) == 100 * recommendations.LIST_LENGTH
