@@ -13,14 +13,17 @@ from pyspark.sql import functions as F
 from reelmart.llm import decontamination, jaccard_join, mixing, pii, toxicity
 from reelmart.llm.frames import store
 from reelmart.llm.jobs import read_table
-from reelmart.operators.lineage import release
+from reelmart.operators.lineage import is_materialized, release
 from reelmart.session import build_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn a lexicon from the labelled documents, and drop the documents that it rejects."""
+    """Learn a lexicon from the labelled documents, and drop the documents that it rejects.
+
+    The result is stored, so that the texts reach Python in small batches whoever writes it.
+    """
     lexicon = toxicity.learn_lexicon(docs, read_table(spark, sf_dir, "labels"))
-    return toxicity.drop_toxic(docs, lexicon)
+    return store(toxicity.drop_toxic(docs, lexicon))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,7 +64,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     *cleaning, (_, last) = STAGES
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in cleaning:
-        kept = store(stage(spark, docs, sf_dir))
+        result = stage(spark, docs, sf_dir)
+        kept = result if is_materialized(result) else store(result)
         release(docs)
         docs = kept
     return last(spark, docs, sf_dir)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from reelmart.llm.frames import store, texts_of
+from reelmart.llm.memory import returning_memory
 from reelmart.llm.set_classes import Threshold, pack_sets, threshold_of
 from reelmart.llm.words import offsets_of, owners_of, small_batches, spaced_words
 from reelmart.operators.joins import lookup, rows_with_keys, rows_without_keys
@@ -35,6 +36,7 @@ def shingle_sets(docs: DataFrame, words: int = 5) -> DataFrame:
     white space and ignore the case of A to Z. A shorter text has one token; a blank one has none.
     """
 
+    @returning_memory
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             hashes, bounds = spaced_words(batch["text"]).ngram_hashes(words)
@@ -186,6 +188,7 @@ def _verify(pairs: DataFrame, threshold: Threshold) -> DataFrame:
     """For each linked set of each pair of packs, one edge of a spanning forest and its partners."""
     names = ["node", "src", "dst", "partners"]
 
+    @returning_memory
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = zip(_unpack(batch["left"]), _unpack(batch["right"]), batch["same"].to_pylist())
