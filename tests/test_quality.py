@@ -77,3 +77,20 @@ def test_strict_mode_of_single_relations(spark, odd_dir, example_dir, output, jo
         job(spark, odd_dir, output, strict=True)
     errors = Store(spark, output).table(f"quality/{table}/strict_cast_errors").read()
     assert_rows(errors.select("table_name").distinct(), [(table,)])
+
+
+def test_two_names_of_one_relation_share_a_scan(spark, make_input, capsys):
+    data_dir = make_input(channels=[{"channel_id": name} for name in ("c1", "c1", None)])
+    channels = spark.read.parquet(f"{data_dir}/channels.parquet")
+    checks = [
+        Check("first", "unique", "channel_id"),
+        Check("second", "not_null", "channel_id"),
+        Check("second", "relationships", "channel_id", parent="first"),
+    ]
+    report = run_checks(lambda _: channels, checks)
+    report.explain()
+    assert capsys.readouterr().out.count("FileScan") == 1
+    assert_rows(
+        report.select("check_name", "n_rows", "failures"),
+        [("unique", 3, 1), ("not_null", 3, 1), ("relationships", 3, 0)],
+    )

@@ -8,16 +8,18 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from reelmart.defaults import LOAD_TIME
 from reelmart.plans import warehouse_sql
 from reelmart.plans import warehouse as jobs
 from reelmart.plans.daily import daily_run
 from reelmart.plans.daily_sql import DAILY_SUMMARY
+from reelmart.plans.dataset import Dataset
 from reelmart.quality.casts import StrictCastError
 from reelmart.sources.inputs import LayoutError
 from reelmart.warehouse.catalog import Warehouse
-from reelmart.warehouse.relations import RELATIONS
+from reelmart.warehouse.relations import RELATIONS, Run, Upstream
 from tests.comparison import assert_matches_sql, assert_rows
-from tests.inputs import EXAMPLE
+from tests.inputs import EXAMPLE, comment
 
 
 def files_in(folder: str) -> set[Path]:
@@ -180,3 +182,28 @@ def test_a_catalog_table_holds_only_the_current_mart(spark, example_dir, make_in
         jobs.refresh_warehouse(spark, data_dir, output, database="marts")
         assert_rows(spark.sql("SELECT sum(videos_count) FROM marts.content_mix"), [(videos,)])
     assert spark.catalog.getTable("marts.content_mix").tableType == "EXTERNAL"
+
+
+# Comments made up for the test: repeated, without ids, undated, without counts and without text.
+ODD_COMMENTS = [
+    *[comment("m1", text="love it", likes=3, at="2024-02-01T10:00:00Z")] * 2,
+    comment("m1", text="bad", replies=2, at="2024-02-01T11:00:00Z"),
+    comment("m2", "NEUTRAL", author_name="NEUTRAL", at="2024-02-01T12:00:00Z"),
+    comment(None, None, author_name=None, likes="n/a", replies="", at="2024-02-02T00:00:00Z"),
+    comment("m3", text="hate", likes=7, at="oops"),
+    comment("m4", text=None, at="2024-02-03T00:00:00Z"),
+]
+
+
+@pytest.mark.parametrize("rows", [ODD_COMMENTS, []], ids=["odd", "empty"])
+def test_sentiment_and_timeline_share_one_scan_of_the_comments(spark, make_input, rows):
+    data_dir = make_input(video_comments=rows)
+    published = {"silver_comments": Dataset(spark, data_dir).comments}
+    upstream = Upstream(spark, Run.of(spark, data_dir, LOAD_TIME), published.get)
+    sources = []
+    for name in ("comment_sentiment", "comment_timeline"):
+        mart = RELATIONS[name].build(upstream)
+        assert_matches_sql(mart, warehouse_sql.DEFINITIONS[name], data_dir)
+        sources.append(set(mart.inputFiles()))
+    assert sources[0] == sources[1]
+    assert sources[0].isdisjoint(published["silver_comments"].inputFiles())
