@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from reelmart.plans import streams
 from reelmart.sources.inputs import LayoutError
+from reelmart.sources.tables import Table
 from reelmart.sources.versions import Versions
 from reelmart.streaming.pages import LandedComments
 from tests import odd_rows
@@ -119,6 +120,44 @@ def test_a_batch_opens_only_the_months_it_touches(spark, land, output, unreadabl
     assert_matches_sql(result, SQL_OF_JOB[job], data_dir)
 
 
+def test_new_visits_are_counted_without_the_event_log(spark, land, output, unreadable):
+    def arrive(*times: str) -> str:
+        return land("video_comments", [comment(time, at=f"1970-{time}:00Z") for time in times])
+
+    streams.stream_commenter_sessions(spark, arrive("01-01T10:00"), output)
+    with unreadable(f"{output}/streams/commenter_sessions/events", 0):
+        data_dir = arrive("01-02T10:00", "01-02T10:20")
+        sessions = streams.stream_commenter_sessions(spark, data_dir, output)
+    assert_rows(sessions.select("n_comments"), [(1,), (2,)])
+
+
+def test_sessions_grow_without_merging_the_stored_rows(spark, land, output, monkeypatch):
+    def at(time: str, comment_id: str | None, *more, **fields) -> dict:
+        return comment(comment_id, *more, at=f"2024-{time}:00Z", **fields)
+
+    # Made up for the test: two visits grow and join at the turn of a month, among odd rows.
+    batches = [
+        [at("01-31T23:00", "m1"), at("01-31T23:55", "m2"), at("01-31T23:30", "m3", author=None)],
+        [at("02-01T00:20", "m2", "v2"), at("02-01T00:20", "m2", "v2"), at("01-31T23:00", "m1")],
+        [at("01-31T23:30", "m4", text=None), comment("m5", at="oops")],
+        [at("01-31T23:28", None, None), at("03-01T12:00", "m6")],
+        [at("02-01T00:45", "m7"), at("01-31T22:40", "m1")],
+    ]
+    job, read, merged = streams.stream_commenter_sessions, Table.read, []
+
+    def watched(table, *partitions):
+        merged.append(Path(table.path).name)
+        return read(table, *partitions)
+
+    monkeypatch.setattr(Table, "read", watched)
+    for rows in batches:
+        data_dir = land("video_comments", rows)
+        sessions = job(spark, data_dir, output)
+        assert_matches_sql(sessions, SQL_OF_JOB[job], data_dir)
+    assert_rows(sessions.select("n_comments", "n_videos"), [(3, 2), (1, 1)])
+    assert merged.count("table") == len(batches), "only the result of each run needs merging"
+
+
 def test_a_batch_rewrites_only_the_channels_it_touches(spark, land, output):
     land("playlists", [{"playlist_id": name, "channel_id": name} for name in ("c1", "c2")])
     land("playlist_items", [item("c1", "v1"), item("c2", "v2")])
