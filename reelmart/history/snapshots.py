snapshot_videos: stop reshuffling whole versions

Symptom: snapshot_videos shuffled 130 MB for about 11 MB of input.
Evidence: Whole rows went through three shuffles to store the earlier loads (72 MB), one more to write the merge (10 MB), and the whole history was shuffled again on reading (35 MB).
Fix: The loads take one shuffle by video unless a video is hot, tasks write their open and closed versions directly, and a read merges only the open ones.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 268 -> 270 s, shuffle 1.37 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.36 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 302 -> 84 MB; at 6 GB of input CPU 664 -> 630 s, shuffle 8.38 -> 2.24 GB, spill 0.00 -> 0.00 GB, read 2.10 -> 2.13 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 403 -> 302 MB; with hot keys, at 1 GB of input CPU 287 -> 290 s, shuffle 1.46 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.39 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 302 -> 75 MB.

@@ -14,9 +14,12 @@ from reelmart.functions.dates import date_of, time_literal
 from reelmart.operators.joins import rows_with_keys, rows_without_keys
 from reelmart.operators.lineage import materialize, release
 from reelmart.operators.merging import differs, greatest_rows
+from reelmart.session import shuffle_partitions
 from reelmart.sources.tables import Table, bucket_of
 
 OPEN, CLOSED = 0, 1
+# A key is hot if it alone fills more than this part of an average shuffle partition.
+HOT_SHARE = 0.25
 
 
 @dataclass(frozen=True)
@@ -77,8 +80,16 @@ def versions_from_loads(loads: DataFrame, snapshot: Snapshot) -> DataFrame:
     )
 
 
-def start_snapshot(table: Table, loads: DataFrame, snapshot: Snapshot) -> None:
-    """Store the versions of some loads, each with its `loaded_at`, as a table's first content."""
+def start_snapshot(
+    table: Table, loads: DataFrame, snapshot: Snapshot, single_load: bool = False
+) -> None:
+    """Store the versions of some loads, each with its `loaded_at`, as a table's first content.
+
+    One shuffle by key serves both to collapse repeats and to chain the loads. It is left out for
+    a `single_load`, and if a key is hot, whose repeats must collapse before they meet in one task.
+    """
+    if not single_load and not _has_hot_key(loads, snapshot.key):
+        loads = loads.repartition(snapshot.key)
     _by_openness(table).replace(versions_from_loads(loads, snapshot))
 
 
@@ -90,7 +101,7 @@ def merge_load(table: Table, load: DataFrame, snapshot: Snapshot, run_time: date
     """
     key, now = snapshot.key, time_literal(run_time)
     if not table.exists():
-        start_snapshot(table, load.withColumn("loaded_at", now), snapshot)
+        start_snapshot(table, load.withColumn("loaded_at", now), snapshot, single_load=True)
         return
 
     current = table.read([OPEN]).select(
@@ -110,6 +121,11 @@ def merge_load(table: Table, load: DataFrame, snapshot: Snapshot, run_time: date
     _by_openness(table).upsert(changes, [key, "valid_to"])
 
 
+def read_snapshot(table: Table) -> DataFrame:
+    """All versions that loads have left. Closed ones are never replaced, and so need no merging."""
+    return table.read([OPEN]).unionByName(table.read_unmerged([CLOSED]))
+
+
 def versions_from_updates(rows: DataFrame, snapshot: Snapshot, time: str) -> DataFrame:
     """One version for each distinct update time of a key. Rows without a time are left out.
 
@@ -192,8 +208,13 @@ def change_feed(loads: DataFrame, load_times: DataFrame, snapshot: Snapshot) ->
     return present.select(key, F.inline(events)).where(F.col("change_type").isNotNull())
 
 
+def _has_hot_key(rows: DataFrame, key: str) -> bool:
+    limit = HOT_SHARE * F.sum("count") / shuffle_partitions(rows.sparkSession)
+    return bool(rows.groupBy(key).count().select(F.max("count") > limit).first()[0])
+
+
 def _by_openness(table: Table) -> Table:
-    return table.partitioned(F.when(F.isnull("valid_to"), OPEN).otherwise(CLOSED))
+    return table.partitioned(F.when(F.isnull("valid_to"), OPEN).otherwise(CLOSED), rebalance=False)
 
 
 def _version(state: Column, valid_from: Column, valid_to: Column) -> Column:

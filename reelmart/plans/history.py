@@ -29,7 +29,7 @@ def snapshot_videos(
     if not table.exists():
         snapshots.start_snapshot(table, _earlier_videos(data), snapshots.VIDEOS)
     snapshots.merge_load(table, data.stats, snapshots.VIDEOS, run_time)
-    return table.read()
+    return snapshots.read_snapshot(table)
 
 
 def snapshot_playlists(

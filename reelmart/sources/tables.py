@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from reelmart.operators.joins import rows_with_keys, rows_without_keys
 from reelmart.operators.merging import greatest_rows
+from reelmart.session import temporary_settings
 from reelmart.sources.files import Files, scratch_folder
 from reelmart.sources.versions import VERSION, Versions
 
@@ -16,6 +17,8 @@ PARTITION = "table_partition"
 # When more writes than this have added to one partition, the newest of them are merged.
 MAX_FRAGMENTS = 16
 KEY_BUCKETS = 16
+# A task writes two partitions side by side, and sorts its rows only if it meets a third.
+DIRECT_WRITE_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
 
 # For each partition's folder name, the versions that hold its rows. Without partitions, it is "".
 Fragments = dict[str, list[int]]
@@ -32,18 +35,26 @@ class Table:
     Jobs use them to record which run or batch the table reflects.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partitioning: Column | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partitioning: Column | None = None,
+        rebalance: bool = True,
+    ):
         self.spark = spark
         self.path = path
         self.partitioning = partitioning
+        self.rebalance = rebalance
         self.versions = Versions(spark, path)
 
-    def partitioned(self, partitioning: Column) -> "Table":
+    def partitioned(self, partitioning: Column, rebalance: bool = True) -> "Table":
         """The same table, written to one Parquet partition per value of an integer expression.
 
         All rows of a key must get the same value, and the values must be few, such as months.
+        Without `rebalance`, a write needs no shuffle, but each task adds a file to each partition.
         """
-        return Table(self.spark, self.path, partitioning)
+        return Table(self.spark, self.path, partitioning, rebalance)
 
     def partitions_of(self, rows: DataFrame) -> list[int]:
         """The partitions that some rows belong to."""
@@ -124,8 +135,12 @@ class Table:
         if self.partitioning is None:
             rows.write.parquet(folder, partitionBy=partition_by)
             return [""]
-        placed = rows.withColumn(PARTITION, self.partitioning).hint("rebalance", PARTITION)
-        placed.write.parquet(folder, partitionBy=partition_by)
+        placed = rows.withColumn(PARTITION, self.partitioning)
+        if self.rebalance:
+            placed.hint("rebalance", PARTITION).write.parquet(folder, partitionBy=partition_by)
+        else:
+            with temporary_settings(self.spark, DIRECT_WRITE_SETTINGS):
+                placed.write.parquet(folder, partitionBy=partition_by)
         names = Files(self.spark, folder).names_in(folder)
         return [name for name in names if name.startswith(PARTITION)]
 

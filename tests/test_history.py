@@ -1,12 +1,15 @@
 """State between runs: merging, repeating a run, and stopping halfway."""
 
+import re
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from reelmart.history import snapshots
 from reelmart.history.snapshots import Snapshot
 from reelmart.plans import history, history_sql, streams_sql
+from reelmart.sources import tables
 from reelmart.sources.tables import Store, Table
 from reelmart.sources.versions import Versions
 from tests.comparison import assert_matches_sql, assert_rows
@@ -147,6 +150,69 @@ def test_a_merge_does_not_open_the_closed_versions(table, unreadable):
     assert_rows(table.read(), VERSIONS)
 
 
+@pytest.fixture
+def shuffles_of_writes(monkeypatch, capsys):
+    """For each write, the columns that each of its shuffles goes by."""
+    writes, parquet = [], DataFrameWriter.parquet
+
+    def watched(writer, *args, **options):
+        writer._df.explain()
+        keys = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", capsys.readouterr().out)
+        writes.append([re.sub(r"#\d+", "", key) for key in keys])
+        parquet(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    return writes
+
+
+def test_each_input_of_a_snapshot_is_shuffled_once(
+    spark, make_input, many_partitions, shuffles_of_writes, capsys
+):
+    days = [datetime(2024, 12, day) for day in (1, 2)]
+    loads = [video(f"v{n}", views=str(day.day), loaded_at=day) for n in range(100) for day in days]
+    data_dir = make_input(video_loads=loads, video_stats=[video("v0", views="3")])
+    versions = history.snapshot_videos(spark, data_dir)
+    assert shuffles_of_writes == [["video_id"], ["video_id", "video_id"]]
+
+    assert len(versions.collect()) == 201
+    versions.explain("formatted")
+    sizes = re.findall(r"ShuffleQueryStage \(\d+\).*rowCount=([^,)]+)", capsys.readouterr().out)
+    assert max(map(float, sizes)) == 100, "only the open versions are merged"
+
+
+def test_the_repeats_of_a_hot_key_collapse_before_they_meet(spark, table, shuffles_of_writes):
+    rows = [("hot", 1, T1), ("hot", 2, T2)] * 15 + [(str(n), n, T1) for n in range(120)]
+    loads = frame(spark, "key string, views long, loaded_at timestamp_ntz", rows)
+    snapshots.start_snapshot(table, loads, VIEWS)
+    assert shuffles_of_writes == [["key", "key, loaded_at"]]
+    assert_rows(table.read().where("key = 'hot'"), [("hot", 1, T1, T2), ("hot", 2, T2, None)])
+
+
+def test_snapshots_of_null_repeated_and_missing_rows(spark, make_input, output, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_FRAGMENTS", 2)
+    assert history.snapshot_videos(spark, make_input()).isEmpty()
+
+    odd = [(None, "1", T1), (None, "2", T2), ("a", None, T1), ("a", "4", T2), ("a", "5", T2)]
+    plain = [(f"v{n}", "0", T1) for n in range(300)]
+    loads = [video(key, views=views, loaded_at=time) for key, views, time in odd * 2 + plain]
+    for time, views in ((T3, "6"), (T4, None), (T4, None), (T3, "6")):
+        stats = [video(key, views=views) for key in ("a", "a")]
+        data_dir = make_input(video_loads=loads, video_stats=stats)
+        versions = history.snapshot_videos(spark, data_dir, output, time)
+    assert_rows(
+        versions.select("video_id", "view_count", "valid_from", "valid_to"),
+        [
+            (None, 1, T1, T2),
+            (None, 2, T2, None),
+            ("a", None, T1, T2),
+            ("a", 5, T2, T3),
+            ("a", 6, T3, T4),
+            ("a", None, T4, None),
+            *((key, 0, T1, None) for key, _, _ in plain),
+        ],
+    )
+
+
 def test_a_run_opens_only_its_own_day_of_the_history(spark, make_input, output, unreadable):
     data_dir = make_input(video_stats=[video("v1")])
     history.append_video_history(spark, data_dir, output, T1)
